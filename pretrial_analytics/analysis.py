@@ -24,7 +24,7 @@ from pretrial_analytics.plans import cohort as R
 from pretrial_analytics.plans import liberty as L
 from pretrial_analytics.schemas import LIBERTY_CASES, REPEAT_DETAIL, VIOLENT_ARRESTS
 from pretrial_analytics.sources import Sources, materialize
-from pretrial_analytics.sources.sinks import table_root
+from pretrial_analytics.sources.sinks import checkpoint_root, table_root
 
 # Largest catalog or label list that is broadcast; both are fixed reference
 # lists of a few thousand rows at most.
@@ -34,13 +34,35 @@ DIMENSION_MAX_ROWS = 200_000
 class Analysis:
     """Frames of one run over ``sources`` with ``config``."""
 
-    def __init__(self, sources: Sources, config: RunConfig | None = None):
+    def __init__(self, sources: Sources, config: RunConfig | None = None, cut_lineage: bool = True):
         self.sources = sources
         self.config = config or RunConfig()
+        self.cut_lineage = cut_lineage
 
     @classmethod
-    def load(cls, spark: SparkSession, location: str, config: RunConfig | None = None) -> Analysis:
-        return cls(Sources.load(spark, location), config)
+    def load(
+        cls,
+        spark: SparkSession,
+        location: str,
+        config: RunConfig | None = None,
+        cut_lineage: bool = True,
+    ) -> Analysis:
+        return cls(Sources.load(spark, location), config, cut_lineage)
+
+    def _cut(self, df: DataFrame) -> DataFrame:
+        """Checkpoint a frame that several later steps read.
+
+        The rows are written once to the session's checkpoint directory (a
+        shared folder on a cluster) and later plans start from them: the
+        feed is scanned once, each shared shuffle runs once, and a lost
+        executor costs a re-read instead of a recomputation. The
+        checkpoint keeps the frame's partitioning, so later joins on the
+        same key add no shuffle.
+        """
+        if not self.cut_lineage:
+            return df
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     # -- dimensions ------------------------------------------------------
     @cached_property
@@ -67,7 +89,9 @@ class Analysis:
     # -- arrests ---------------------------------------------------------
     @cached_property
     def eligible_full(self) -> DataFrame:
-        return A.eligible_versions(self.sources.arrest_feed, self.sources.arrest_current, self.config)
+        return self._cut(
+            A.eligible_versions(self.sources.arrest_feed, self.sources.arrest_current, self.config)
+        )
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -103,7 +127,7 @@ class Analysis:
     def violent_rows(self) -> DataFrame:
         # Matches are at most (distinct feed codes) x (catalog variants that
         # share a statute key): bounded by the catalog, not by the feed.
-        return A.violent_charge_rows(self.flagged_slots, self._dim(self.matches))
+        return self._cut(A.violent_charge_rows(self.flagged_slots, self._dim(self.matches)))
 
     @cached_property
     def duplicate_groups(self) -> DataFrame:
@@ -111,7 +135,9 @@ class Analysis:
 
     @cached_property
     def kept_rows(self) -> DataFrame:
-        return A.drop_duplicate_arrests(self.eligible, self.violent_rows, self.duplicate_groups)
+        return self._cut(
+            A.drop_duplicate_arrests(self.eligible, self.violent_rows, self.duplicate_groups)
+        )
 
     @cached_property
     def descriptions(self) -> DataFrame:
@@ -132,7 +158,7 @@ class Analysis:
 
     @cached_property
     def released_core(self) -> DataFrame:
-        return C.released_core(self.case_core, self.config)
+        return self._cut(C.released_core(self.case_core, self.config))
 
     @cached_property
     def released_cases(self) -> DataFrame:
@@ -170,7 +196,7 @@ class Analysis:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return L.arrest_case_pairs(self.pairing_arrests, self.case_spans, self.config)
+        return self._cut(L.arrest_case_pairs(self.pairing_arrests, self.case_spans, self.config))
 
     @cached_property
     def arrest_facts(self) -> DataFrame:
@@ -214,7 +240,7 @@ class Analysis:
             .join(self.descriptions, on="charge_code", how="left")
             .join(facts, on="arrest_id", how="left")
         )
-        return rows.select(
+        return self._cut(rows.select(
             "arrest_id",
             "person_id",
             "charge_order",
@@ -231,7 +257,7 @@ class Analysis:
             "pending_category",
             "pending_charge",
             "pending_text",
-        )
+        ))
 
     @cached_property
     def liberty_cases(self) -> DataFrame:
@@ -248,7 +274,7 @@ class Analysis:
             .join(self.case_charge_lists, on="case_id", how="left")
         )
         cases = salted_left_join(cases, history, "person_id", ["case_id"], cfg.salt_buckets)
-        return cases.select(
+        return self._cut(cases.select(
             "case_id",
             "person_id",
             "arraign_date",
@@ -265,7 +291,7 @@ class Analysis:
                 F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                 for c in R.HISTORY_COLUMNS
             ],
-        )
+        ))
 
     @cached_property
     def cohort(self) -> DataFrame:
