@@ -5,7 +5,6 @@ from pretrial_analytics.operators.joins import (
     bounded_broadcast,
     salted_left_join,
     salted_semi_join,
-    with_total,
 )
 from pretrial_analytics.operators.tabulate import (
     append_totals,
@@ -31,5 +30,4 @@ __all__ = [
     "group_total",
     "sort_rows",
     "top_n_with_ties",
-    "with_total",
 ]

@@ -1,5 +1,5 @@
-"""Join helpers that stay safe at scale: size-checked broadcasts, salted
-joins for hot keys, and attaching a one-row total."""
+"""Join helpers that stay safe at scale: size-checked broadcasts and salted
+joins for hot keys."""
 
 from __future__ import annotations
 
@@ -64,14 +64,3 @@ def salted_left_join(
         SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
     )
     return salted.join(replicated, on=[on, SALT], how="left").drop(SALT)
-
-
-def with_total(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach the columns of the one-row frame ``totals`` to every row of ``df``.
-
-    ``totals`` must be a global aggregate (exactly one row), so broadcasting
-    it is bounded whatever the data size.
-    """
-    return df.withColumn("_one", F.lit(1)).join(
-        F.broadcast(totals.withColumn("_one", F.lit(1))), on="_one", how="inner"
-    ).drop("_one")

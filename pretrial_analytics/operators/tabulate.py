@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pretrial_analytics.operators.joins import with_total
-
 
 def distinct_histogram(
     df: DataFrame,
@@ -35,11 +33,13 @@ def distinct_histogram(
 
 
 def group_total(value: str, group: Sequence[str]) -> Column:
-    """Sum of ``value`` over the rows of its ``group``, as a window column.
+    """Sum of ``value`` over the rows of its ``group`` (all rows when the
+    group is empty), as a window column.
 
-    Only for small, already aggregated frames (one row per report cell).
+    Only for small, already aggregated frames (one row per report cell):
+    the window gathers each group in one task.
     """
-    return F.sum(value).over(Window.partitionBy(*group))
+    return F.sum(value).over(Window.partitionBy(*group) if group else Window.partitionBy(F.lit(0)))
 
 
 def append_totals(
@@ -111,24 +111,34 @@ def profile_columns(
     the row count of text columns.
 
     Quartiles are exact, interpolating linearly between order statistics.
-    The columns are unpivoted into (column, value) pairs and profiled by one
-    grouped aggregation, so the table is scanned once.
+    Every column is unpivoted into (column, value) pairs and profiled by one
+    grouped aggregation, so the table is scanned once; text columns enter
+    with no value and only their row count is kept.
     """
-    values = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in numeric]
+    values = [
+        F.struct(F.lit(c).alias("column_name"), F.lit(False).alias("is_text"), F.col(c).cast("double").alias("v"))
+        for c in numeric
+    ]
     values += [
-        F.struct(F.lit(c).alias("column_name"), F.unix_date(F.col(c)).cast("double").alias("v"))
+        F.struct(F.lit(c).alias("column_name"), F.lit(False).alias("is_text"), F.unix_date(F.col(c)).cast("double").alias("v"))
         for c in dates
     ]
+    values += [
+        F.struct(F.lit(c).alias("column_name"), F.lit(True).alias("is_text"), F.lit(None).cast("double").alias("v"))
+        for c in text
+    ]
     long = df.select(F.inline(F.array(*values)))
     quart = F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    numeric_rows = long.groupBy("column_name").agg(
+    stats = long.groupBy("column_name", "is_text").agg(
         F.min("v").alias("min"),
         quart.alias("_q"),
         F.avg("v").alias("mean"),
         F.max("v").alias("max"),
         F.count_if(F.col("v").isNull()).cast("long").alias("missing"),
-        F.count(F.lit(1)).cast("long").alias("rows"),
-    ).select(
+        F.count(F.lit(1)).cast("long").alias("_rows"),
+    )
+    numeric_only = ~F.col("is_text")
+    return stats.select(
         "column_name",
         "min",
         F.col("_q")[0].alias("q1"),
@@ -136,17 +146,6 @@ def profile_columns(
         F.col("_q")[2].alias("q3"),
         "mean",
         "max",
-        "missing",
-        F.lit(None).cast("long").alias("rows"),
-    )
-    if not text:
-        return numeric_rows
-    n_rows = df.agg(F.count(F.lit(1)).cast("long").alias("rows"))
-    names = df.sparkSession.createDataFrame([(c,) for c in text], "column_name string")
-    text_rows = with_total(names, n_rows).select(
-        "column_name",
-        *[F.lit(None).cast("double").alias(c) for c in ("min", "q1", "median", "q3", "mean", "max")],
-        F.lit(None).cast("long").alias("missing"),
-        "rows",
+        F.when(numeric_only, F.col("missing")).alias("missing"),
+        F.when(F.col("is_text"), F.col("_rows")).alias("rows"),
     )
-    return numeric_rows.unionByName(text_rows)

@@ -26,7 +26,6 @@ from pretrial_analytics.operators import (
     group_total,
     sort_rows,
     top_n_with_ties,
-    with_total,
 )
 from pretrial_analytics.plans.cohort import HISTORY_COLUMNS, cohort_persons
 from pretrial_analytics.plans.liberty import at_liberty_pairs_for_report
@@ -216,28 +215,17 @@ def arrests_per_person(liberty_cases: DataFrame) -> DataFrame:
     """Released cases bucketed by their focus-borough violent arrests:
     distinct persons per bucket (NULL counted as one person) and share."""
     hist = distinct_histogram(liberty_cases, ["focus_arrests"], "person_id", "persons", null_is_value=True)
-    total = hist.agg(F.sum("persons").alias("_all"))
-    return (
-        with_total(hist, total)
-        .select("focus_arrests", "persons", percent_text(F.col("persons"), F.col("_all")).alias("pct"))
-        .orderBy("focus_arrests")
-    )
+    return hist.select(
+        "focus_arrests", "persons", percent_text(F.col("persons"), group_total("persons", [])).alias("pct")
+    ).orderBy("focus_arrests")
 
 
 def arrest_distribution(liberty_cases: DataFrame) -> DataFrame:
     """Persons per number of focus-borough violent arrests on a released
     case (NULL persons not counted), as an unrounded percentage."""
     hist = distinct_histogram(liberty_cases, ["focus_arrests"], "person_id", "persons")
-    total = hist.agg(F.sum("persons").alias("_all"))
-    return (
-        with_total(hist, total)
-        .select(
-            "focus_arrests",
-            "persons",
-            F.try_divide(F.col("persons").cast("double") * F.lit(100.0), F.col("_all")).alias("pct"),
-        )
-        .orderBy("focus_arrests")
-    )
+    share = F.try_divide(F.col("persons").cast("double") * F.lit(100.0), group_total("persons", []))
+    return hist.select("focus_arrests", "persons", share.alias("pct")).orderBy("focus_arrests")
 
 
 # -- top charges -------------------------------------------------------------
