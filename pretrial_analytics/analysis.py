@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +63,13 @@ class Analysis:
         if not self.cut_lineage:
             return df
         checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
+        # Persisting first lets the checkpoint write reuse the rows the
+        # eager count computed instead of computing them a second time.
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return df.checkpoint(eager=True)
+        finally:
+            df.unpersist(blocking=False)
 
     # -- dimensions ------------------------------------------------------
     @cached_property

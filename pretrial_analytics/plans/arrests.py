@@ -36,8 +36,9 @@ def current_versions(feed: DataFrame, current: DataFrame) -> DataFrame:
     The file name is the only key. Repeated copies of a file give one row,
     and ``top_class`` (trimmed, upper case) comes from the current record;
     should several current records name one file, the lowest class is kept.
-    Both inputs are shuffled once, on the file name, and the de-duplication
-    reuses that partitioning.
+    The feed is shuffled once, on the file name: copies are removed within
+    those partitions and the join reuses them, so the feed never crosses
+    the network twice.
     """
     named = (
         current.select(
@@ -47,7 +48,8 @@ def current_versions(feed: DataFrame, current: DataFrame) -> DataFrame:
         .groupBy("source_file")
         .agg(F.min("top_class").alias("top_class"))
     )
-    return feed.join(named, on="source_file", how="inner").dropDuplicates(["source_file"])
+    versions = feed.repartition("source_file").distinct()
+    return versions.join(named, on="source_file", how="inner")
 
 
 def current_feed_rows(feed: DataFrame, current: DataFrame) -> DataFrame:
