@@ -10,6 +10,8 @@ back from the files, which cuts the lineage for the reports.
 
 from __future__ import annotations
 
+import hashlib
+from dataclasses import fields
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,7 @@ from pretrial_analytics.plans import cohort as R
 from pretrial_analytics.plans import liberty as L
 from pretrial_analytics.schemas import LIBERTY_CASES, REPEAT_DETAIL, VIOLENT_ARRESTS
 from pretrial_analytics.sources import Sources, materialize
+from pretrial_analytics.sources.files import delete, read_text, size_and_mtime, write_text
 from pretrial_analytics.sources.sinks import checkpoint_root, table_root
 
 # Largest catalog or label list that is broadcast; both are fixed reference
@@ -55,9 +58,7 @@ class Analysis:
         The rows are written once to the session's checkpoint directory (a
         shared folder on a cluster) and later plans start from them: the
         feed is scanned once, each shared shuffle runs once, and a lost
-        executor costs a re-read instead of a recomputation. The
-        checkpoint keeps the frame's partitioning, so later joins on the
-        same key add no shuffle.
+        executor costs a re-read instead of a recomputation.
         """
         if not self.cut_lineage:
             return df
@@ -322,6 +323,55 @@ class Analysis:
         rd = materialize(self.repeat_detail, "repeat_detail", root)
         return Tables(va, lc, rd, self.config)
 
+    def fingerprint(self) -> str | None:
+        """Identity of the inputs: every source file with its size and
+        modification time, plus the parameters. None for in-memory sources."""
+        spark = self.sources.arrest_feed.sparkSession
+        entries = []
+        for f in fields(self.sources):
+            files = getattr(self.sources, f.name).inputFiles()
+            if not files:
+                return None
+            entries += [(f.name, path, *size_and_mtime(spark, path)) for path in sorted(files)]
+        return hashlib.sha1(repr((entries, self.config)).encode()).hexdigest()
+
+    def tables(self, location: str | None = None) -> Tables:
+        """The three published tables, reused from ``location`` when they
+        were built from the same source files with the same parameters,
+        else built and stored there.
+
+        The stamp naming the inputs is removed before a rebuild and written
+        after it, so a stopped build is never taken for a finished one.
+        """
+        spark = self.sources.arrest_feed.sparkSession
+        root = location or table_root(spark, _source_tag(self.sources))
+        stamp = f"{root}/_built_from"
+        mark = self.fingerprint()
+        if mark is not None and read_text(spark, stamp) == mark:
+            return Tables.read(spark, root, self.config)
+        delete(spark, stamp)
+        tables = self.materialize(root)
+        if mark is not None:
+            write_text(spark, stamp, mark)
+        return tables
+
+    def store(self, name: str, location: str) -> DataFrame:
+        """Rebuild and replace one published table under ``location``.
+
+        A valid stamp is lifted while the table is rewritten and put back
+        afterwards (the rebuilt table is identical), so a stopped rewrite
+        leaves the tables marked as needing a rebuild.
+        """
+        spark = self.sources.arrest_feed.sparkSession
+        stamp = f"{location.rstrip('/')}/_built_from"
+        mark = self.fingerprint()
+        was_fresh = mark is not None and read_text(spark, stamp) == mark
+        delete(spark, stamp)
+        table = materialize(getattr(self, name), name, location)
+        if was_fresh:
+            write_text(spark, stamp, mark)
+        return table
+
 
 def _source_tag(sources: Sources) -> str:
     files = sources.arrest_feed.inputFiles()

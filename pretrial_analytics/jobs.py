@@ -4,8 +4,10 @@ Each takes a ``SparkSession`` and the folder holding the ten source tables
 as Parquet, and returns a lazy ``DataFrame``. The three table jobs
 (``violent_arrests``, ``liberty_cases``, ``repeat_detail``) also replace
 their stored table under the session's checkpoint directory and return
-it as read back. ``report_run`` builds everything and publishes the
-report files in one run.
+it as read back. Reports read the stored tables when these were built from
+the current source files with the same parameters, and build them first
+otherwise. ``report_run`` builds everything and publishes the report files
+in one run.
 """
 
 from __future__ import annotations
@@ -29,6 +31,12 @@ def _run(spark: SparkSession, source_dir: str, config: RunConfig | None = None)
     return Analysis.load(spark, source_dir, config)
 
 
+def _tables(spark: SparkSession, source_dir: str) -> Tables:
+    """The published tables of ``source_dir``: read back when they are
+    stored and were built from the current source files, else built."""
+    return _run(spark, source_dir).tables(table_root(spark, source_dir))
+
+
 # -- arrests -----------------------------------------------------------------
 
 
@@ -240,26 +248,23 @@ def burglary_flag(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- published tables --------------------------------------------------------
 
 
-def _store(df: DataFrame, name: str, source_dir: str) -> DataFrame:
-    return materialize(df, name, table_root(df.sparkSession, source_dir))
+def _store(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return _run(spark, source_dir).store(name, table_root(spark, source_dir))
 
 
 def violent_arrests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the violent_arrests table; returns its published columns."""
-    run = _run(spark, source_dir)
-    return _store(run.violent_arrests, "violent_arrests", source_dir).select(*VIOLENT_ARRESTS_COLUMNS)
+    return _store(spark, source_dir, "violent_arrests").select(*VIOLENT_ARRESTS_COLUMNS)
 
 
 def liberty_cases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the liberty_cases table."""
-    run = _run(spark, source_dir)
-    return _store(run.liberty_cases, "liberty_cases", source_dir)
+    return _store(spark, source_dir, "liberty_cases")
 
 
 def repeat_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the repeat_detail table."""
-    run = _run(spark, source_dir)
-    return _store(run.repeat_detail, "repeat_detail", source_dir)
+    return _store(spark, source_dir, "repeat_detail")
 
 
 # -- the repeat cohort -------------------------------------------------------
@@ -267,8 +272,9 @@ def repeat_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeat_cohort_arrests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violent arrests of persons arrested four times in the focus borough during one case."""
-    run = _run(spark, source_dir)
-    rows = R.repeat_cohort_arrests(run.violent_arrests, run.cohort, run.config)
+    run = _tables(spark, source_dir)
+    cohort = R.cohort_persons(run.liberty_cases, run.config)
+    rows = R.repeat_cohort_arrests(run.violent_arrests, cohort, run.config)
     return rows.select(
         "arrest_id", "person_id", "charge_order", "charge_code", "offense_date", "borough",
         "at_liberty", "pending_category",
@@ -290,107 +296,107 @@ def gun_cases(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def yearly_arrests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violent top-charge arrests and persons per offense year."""
-    return P.yearly_arrests(_run(spark, source_dir).violent_arrests)
+    return P.yearly_arrests(_tables(spark, source_dir).violent_arrests)
 
 
 def yearly_at_liberty(spark: SparkSession, source_dir: str) -> DataFrame:
     """At-liberty arrests, persons and cases per offense year."""
-    run = _run(spark, source_dir)
+    run = _tables(spark, source_dir)
     return P.yearly_at_liberty(run.violent_arrests, run.liberty_cases, run.config)
 
 
 def citywide_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The yearly at-liberty summary with shares and a total row."""
-    run = _run(spark, source_dir)
+    run = _tables(spark, source_dir)
     return P.citywide_summary(run.violent_arrests, run.liberty_cases, run.config)
 
 
 def citywide_summary_zero_filled(spark: SparkSession, source_dir: str) -> DataFrame:
     """The yearly summary keeping years without at-liberty arrests."""
-    run = _run(spark, source_dir)
+    run = _tables(spark, source_dir)
     return P.citywide_summary_zero_filled(run.violent_arrests, run.liberty_cases, run.config)
 
 
 def borough_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The yearly summary of the focus borough."""
-    run = _run(spark, source_dir)
+    run = _tables(spark, source_dir)
     return P.borough_summary(run.violent_arrests, run.liberty_cases, run.config)
 
 
 def borough_summaries_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """The yearly summary of every borough."""
-    run = _run(spark, source_dir)
+    run = _tables(spark, source_dir)
     return P.borough_summaries_all(run.violent_arrests, run.liberty_cases, run.config)
 
 
 def audit_missing_pending(spark: SparkSession, source_dir: str) -> DataFrame:
     """At-liberty violent charges without a pending category."""
-    return P.audit_missing_pending(_run(spark, source_dir).violent_arrests)
+    return P.audit_missing_pending(_tables(spark, source_dir).violent_arrests)
 
 
 def profile_at_liberty(spark: SparkSession, source_dir: str) -> DataFrame:
     """Column profile of at-liberty violent top-charge arrests."""
-    return P.profile_at_liberty(_run(spark, source_dir).violent_arrests)
+    return P.profile_at_liberty(_tables(spark, source_dir).violent_arrests)
 
 
 def case_dump_sorted(spark: SparkSession, source_dir: str) -> DataFrame:
     """Released cases, most violent arrests first."""
-    return P.case_dump_sorted(_run(spark, source_dir).liberty_cases)
+    return P.case_dump_sorted(_tables(spark, source_dir).liberty_cases)
 
 
 def release_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Released cases by release status per arraignment year."""
-    run = _run(spark, source_dir)
+    run = _tables(spark, source_dir)
     return P.release_status_mix(run.liberty_cases, run.config)
 
 
 def pending_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """At-liberty arrests by pending category per offense year."""
-    run = _run(spark, source_dir)
+    run = _tables(spark, source_dir)
     return P.pending_category_mix(run.violent_arrests, run.config)
 
 
 def top_pending_charges(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five most frequent pending charges per year, ties kept."""
-    run = _run(spark, source_dir)
+    run = _tables(spark, source_dir)
     return P.top_pending_charges(run.violent_arrests, run.config)
 
 
 def top_pending_charges_text_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top pending charges cut on the share's text, as the original report did."""
-    run = _run(spark, source_dir)
+    run = _tables(spark, source_dir)
     return P.top_pending_charges(run.violent_arrests, run.config, by_pct_text=True)
 
 
 def arrests_per_person(spark: SparkSession, source_dir: str) -> DataFrame:
     """Persons per number of focus-borough arrests on one released case."""
-    return P.arrests_per_person(_run(spark, source_dir).liberty_cases)
+    return P.arrests_per_person(_tables(spark, source_dir).liberty_cases)
 
 
 def arrest_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """The same distribution as an unrounded percentage, NULL persons not counted."""
-    return P.arrest_distribution(_run(spark, source_dir).liberty_cases)
+    return P.arrest_distribution(_tables(spark, source_dir).liberty_cases)
 
 
 def top_repeat_charges(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five most frequent own top charges of the repeat cohort per year."""
-    run = _run(spark, source_dir)
+    run = _tables(spark, source_dir)
     return P.top_repeat_charges(run.violent_arrests, run.liberty_cases, run.config)
 
 
 def alert_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeat-cohort persons per alert label."""
-    return P.alert_counts(_run(spark, source_dir).repeat_detail)
+    return P.alert_counts(_tables(spark, source_dir).repeat_detail)
 
 
 def average_convictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean conviction counts of the repeat cohort."""
-    return P.average_convictions(_run(spark, source_dir).repeat_detail)
+    return P.average_convictions(_tables(spark, source_dir).repeat_detail)
 
 
 def gun_case_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeat-cohort persons per number of gun cases."""
-    return P.gun_case_distribution(_run(spark, source_dir).repeat_detail)
+    return P.gun_case_distribution(_tables(spark, source_dir).repeat_detail)
 
 
 # -- publishing --------------------------------------------------------------
@@ -434,11 +440,10 @@ def publish_reports(tables: Tables, output_dir: str, fmt: str = "parquet") -> Da
 def export_report_files(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """Build the tables and publish every report table as files."""
-    run = _run(spark, source_dir)
+    """Publish every report table as files, from the stored tables when they
+    are current, else after building them."""
     root = table_root(spark, source_dir)
-    tables = run.materialize(root)
-    return publish_reports(tables, output_dir or f"{root}/reports", fmt)
+    return publish_reports(_tables(spark, source_dir), output_dir or f"{root}/reports", fmt)
 
 
 def report_run(
@@ -448,8 +453,9 @@ def report_run(
     fmt: str = "parquet",
     config: RunConfig | None = None,
 ) -> DataFrame:
-    """The whole analysis in one run: build and store the three tables,
-    then compute every report from the stored tables and publish it."""
+    """The whole analysis in one run: build and store the three tables
+    (always, replacing earlier ones), then compute every report from the
+    stored tables and publish it."""
     run = Analysis(Sources.load(spark, source_dir), config)
     root = table_root(spark, source_dir)
     tables = run.materialize(root)

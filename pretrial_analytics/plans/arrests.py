@@ -215,8 +215,8 @@ def violent_charge_rows(flagged_slots: DataFrame, matches: DataFrame) -> DataFra
     The match is on code, attempt, sexual-motivation and terror flags only;
     neither the hate flag nor the slot's class is compared, so a non-felony
     slot with a matching code is kept. ``matches`` is small and broadcast by
-    the caller. The result is hash-partitioned by ``arrest_id``: the
-    de-duplication and every later per-arrest join reuse that partitioning.
+    the caller. The rows are shuffled once, by ``arrest_id``, and the
+    de-duplication reuses that partitioning.
     """
     joined = flagged_slots.join(
         matches.drop("is_hate"), on=["charge_code", "is_attempt", "is_smo", "is_terror"], how="inner"
