@@ -269,7 +269,8 @@ class Analysis:
         salted, because one person id can hold many cases.
         """
         cfg = self.config
-        history = self.conviction_counts
+        # Only persons with released cases are replicated by the salted join.
+        history = self.conviction_history
         cases = (
             self.released_cases.join(self.case_arrest_counts, on="case_id", how="left")
             .join(self.case_charge_lists, on="case_id", how="left")

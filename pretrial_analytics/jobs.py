@@ -399,6 +399,18 @@ def gun_case_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.gun_case_distribution(_tables(spark, source_dir).repeat_detail)
 
 
+def released_case_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of released cases with a violent arrest during the case, per year and status."""
+    run = _tables(spark, source_dir)
+    return P.released_case_outcomes(run.liberty_cases, run.config)
+
+
+def days_to_rearrest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from arraignment to the at-liberty violent arrest, per year and status."""
+    run = _tables(spark, source_dir)
+    return P.days_to_rearrest(run.violent_arrests, run.liberty_cases, run.config)
+
+
 # -- publishing --------------------------------------------------------------
 
 
@@ -420,6 +432,8 @@ def report_tables(tables: Tables) -> dict[str, DataFrame]:
         "arrest_distribution": P.arrest_distribution(lc),
         "audit_missing_pending": P.audit_missing_pending(va),
         "profile_at_liberty": P.profile_at_liberty(va),
+        "released_case_outcomes": P.released_case_outcomes(lc, cfg),
+        "days_to_rearrest": P.days_to_rearrest(va, lc, cfg),
     }
 
 

@@ -374,3 +374,80 @@ __all__ = [
     "yearly_at_liberty",
     "yearly_summary",
 ]
+
+
+# -- outcomes of release -------------------------------------------------------
+
+
+def released_case_outcomes(liberty_cases: DataFrame, config: RunConfig) -> DataFrame:
+    """Per arraignment year and release status: released cases, those with
+    at least one violent arrest of the person while the case was pending,
+    their share, and the violent arrests made during those cases.
+
+    A case with several closing dates is counted once.
+    """
+    cases = liberty_cases.select(
+        "case_id", F.year("arraign_date").alias("arraign_year"), "release_status", "violent_arrests"
+    ).distinct()
+    counts = cases.groupBy("arraign_year", "release_status").agg(
+        F.count(F.lit(1)).cast("long").alias("cases"),
+        F.count_if(F.col("violent_arrests") > 0).cast("long").alias("rearrested_cases"),
+        F.coalesce(F.sum("violent_arrests"), F.lit(0)).cast("long").alias("violent_arrests"),
+    )
+    statuses = F.array(*[F.lit(s) for s in config.release_statuses])
+    return counts.select(
+        "arraign_year",
+        year_label(F.col("arraign_year"), config.as_of).alias("year"),
+        "release_status",
+        F.array_position(statuses, F.col("release_status")).cast("int").alias("status_rank"),
+        "cases",
+        "rearrested_cases",
+        percent_text(F.col("rearrested_cases"), F.col("cases")).alias("rearrested_pct"),
+        "violent_arrests",
+    ).orderBy(_year_order("arraign_year"), "status_rank").drop("arraign_year")
+
+
+def days_to_rearrest(violent_arrests: DataFrame, liberty_cases: DataFrame, config: RunConfig) -> DataFrame:
+    """Days from arraignment to each violent top-charge arrest made at
+    liberty on the case, per offense year and release status: pairs, minimum,
+    exact quartiles, mean and maximum.
+
+    Only pairs after the arraignment day count, as for the at-liberty flag.
+    Exact quartiles keep one count per distinct day value, so their memory
+    is bounded by the span of days, not by the number of pairs.
+    """
+    pairs = at_liberty_pairs_for_report(violent_arrests, liberty_cases, config)
+    status = liberty_cases.select("case_id", "release_status").distinct()
+    days = (
+        pairs.filter(F.col("offense_date") > F.col("start_date"))
+        .select(
+            "arrest_id",
+            "case_id",
+            F.year("offense_date").alias("offense_year"),
+            F.date_diff("offense_date", "start_date").alias("days"),
+        )
+        .distinct()
+        .join(status, on="case_id", how="inner")
+    )
+    quart = F.percentile(F.col("days").cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    stats = days.groupBy("offense_year", "release_status").agg(
+        F.count(F.lit(1)).cast("long").alias("pairs"),
+        F.min("days").cast("int").alias("min_days"),
+        quart.alias("_q"),
+        F.avg("days").alias("mean_days"),
+        F.max("days").cast("int").alias("max_days"),
+    )
+    statuses = F.array(*[F.lit(s) for s in config.release_statuses])
+    return stats.select(
+        "offense_year",
+        year_label(F.col("offense_year"), config.as_of).alias("year"),
+        "release_status",
+        F.array_position(statuses, F.col("release_status")).cast("int").alias("status_rank"),
+        "pairs",
+        "min_days",
+        F.col("_q")[0].alias("q1_days"),
+        F.col("_q")[1].alias("median_days"),
+        F.col("_q")[2].alias("q3_days"),
+        "mean_days",
+        "max_days",
+    ).orderBy(_year_order(), "status_rank").drop("offense_year")
