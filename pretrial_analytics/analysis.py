@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pretrial_analytics.config import RunConfig
-from pretrial_analytics.operators import salted_left_join
+from pretrial_analytics.operators import bounded_broadcast, salted_left_join
 from pretrial_analytics.plans import arrests as A
 from pretrial_analytics.plans import cases as C
 from pretrial_analytics.plans import catalog as K
@@ -26,13 +26,16 @@ from pretrial_analytics.plans import cohort as R
 from pretrial_analytics.plans import liberty as L
 from pretrial_analytics.schemas import LIBERTY_CASES, REPEAT_DETAIL, VIOLENT_ARRESTS
 from pretrial_analytics.sources import Sources, materialize
-from pretrial_analytics.sources.files import delete, read_text, size_and_mtime, write_text
+from pretrial_analytics.sources.files import read_text, size_and_mtime, write_text
 from pretrial_analytics.sources.sinks import checkpoint_root, table_root
 
 # Largest catalog or label list that is broadcast; both are fixed reference
 # lists of a few thousand rows at most.
 DIMENSION_MAX_ROWS = 200_000
 
+# Stamp content while the stored tables are being rebuilt.
+BUILDING = "building"
+
 
 class Analysis:
     """Frames of one run over ``sources`` with ``config``."""
@@ -83,9 +86,7 @@ class Analysis:
 
     @cached_property
     def alert_levels(self) -> DataFrame:
-        levels = self.sources.alert_levels
-        small = levels.limit(DIMENSION_MAX_ROWS + 1).count() <= DIMENSION_MAX_ROWS
-        return F.broadcast(levels) if small else levels
+        return bounded_broadcast(self.sources.alert_levels, DIMENSION_MAX_ROWS)
 
     # -- arrests ---------------------------------------------------------
     @cached_property
@@ -341,8 +342,9 @@ class Analysis:
         were built from the same source files with the same parameters,
         else built and stored there.
 
-        The stamp naming the inputs is removed before a rebuild and written
-        after it, so a stopped build is never taken for a finished one.
+        The stamp naming the inputs is overwritten with a building marker
+        before a rebuild and with the inputs after it, so a stopped build is
+        never taken for a finished one.
         """
         spark = self.sources.arrest_feed.sparkSession
         root = location or table_root(spark, _source_tag(self.sources))
@@ -350,7 +352,7 @@ class Analysis:
         mark = self.fingerprint()
         if mark is not None and read_text(spark, stamp) == mark:
             return Tables.read(spark, root, self.config)
-        delete(spark, stamp)
+        write_text(spark, stamp, BUILDING)
         tables = self.materialize(root)
         if mark is not None:
             write_text(spark, stamp, mark)
@@ -359,15 +361,16 @@ class Analysis:
     def store(self, name: str, location: str) -> DataFrame:
         """Rebuild and replace one published table under ``location``.
 
-        A valid stamp is lifted while the table is rewritten and put back
-        afterwards (the rebuilt table is identical), so a stopped rewrite
-        leaves the tables marked as needing a rebuild.
+        A valid stamp is replaced by the building marker while the table is
+        rewritten and restored afterwards (the rebuilt table is identical),
+        so a stopped rewrite leaves the tables marked as needing a rebuild.
         """
         spark = self.sources.arrest_feed.sparkSession
         stamp = f"{location.rstrip('/')}/_built_from"
         mark = self.fingerprint()
         was_fresh = mark is not None and read_text(spark, stamp) == mark
-        delete(spark, stamp)
+        if was_fresh:
+            write_text(spark, stamp, BUILDING)
         table = materialize(getattr(self, name), name, location)
         if was_fresh:
             write_text(spark, stamp, mark)

@@ -24,7 +24,7 @@ from pretrial_analytics.plans import cohort as R
 from pretrial_analytics.plans import liberty as L
 from pretrial_analytics.plans import reports as P
 from pretrial_analytics.schemas import VIOLENT_ARRESTS_COLUMNS
-from pretrial_analytics.sources import Sources, materialize, read_source, table_root, write_report
+from pretrial_analytics.sources import Sources, read_source, table_root, write_report
 
 
 def _run(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> Analysis:

@@ -200,15 +200,10 @@ def pending_category_mix(violent_arrests: DataFrame, config: RunConfig) -> DataF
         "arrests",
         percent_text(F.col("arrests"), group_total("arrests", ["offense_year"])).alias("pct"),
     )
-    total = rows.agg(F.coalesce(F.sum("arrests"), F.lit(0)).cast("long").alias("arrests")).select(
-        F.lit(10**7).alias("_order"),
-        F.lit(0).alias("_rank"),
-        F.lit(TOTAL).alias("year"),
-        F.lit("-").alias("category"),
-        "arrests",
-        F.lit("-").alias("pct"),
+    with_total = append_totals(
+        rows, "year", TOTAL, ["arrests"], {"category": "-", "pct": "-", "_order": 10**7, "_rank": 0}
     )
-    return rows.unionByName(total).orderBy("_order", "_rank").drop("_order", "_rank")
+    return with_total.orderBy("_order", "_rank").drop("_order", "_rank")
 
 
 def arrests_per_person(liberty_cases: DataFrame) -> DataFrame:

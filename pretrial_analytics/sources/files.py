@@ -48,10 +48,3 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
-
-
-def delete(spark: SparkSession, path: str) -> None:
-    """Delete a file this library wrote (never a caller's path)."""
-    fs, p = _fs_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, False)
