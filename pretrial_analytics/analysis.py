@@ -220,8 +220,8 @@ class Analysis:
     @cached_property
     def violent_arrests(self) -> DataFrame:
         """Deduplicated violent charges with the facts of their arrest, as
-        stored: the published columns plus the charge and text of the most
-        serious pending case, which the pending-charge report needs.
+        stored: the published columns plus the charge, text and id of the
+        most serious pending case, which the pending-charge reports need.
 
         Charge rows, arrest attributes and arrest facts are all keyed by
         ``arrest_id``; the lookups of descriptions are broadcast.
@@ -234,7 +234,7 @@ class Analysis:
             "open_cases",
             *[
                 F.when((F.col("at_liberty") == 1) & (F.col("has_top") == 1), F.col(f"best.{c}")).alias(c)
-                for c in ("pending_category", "pending_charge", "pending_text")
+                for c in ("pending_category", "pending_charge", "pending_text", "pending_case_id")
             ],
         )
         rows = (
@@ -259,6 +259,7 @@ class Analysis:
             "pending_category",
             "pending_charge",
             "pending_text",
+            "pending_case_id",
         ))
 
     @cached_property
@@ -327,7 +328,8 @@ class Analysis:
 
     def fingerprint(self) -> str | None:
         """Identity of the inputs: every source file with its size and
-        modification time, plus the parameters. None for in-memory sources."""
+        modification time, the parameters and the stored tables' schemas.
+        None for in-memory sources."""
         spark = self.sources.arrest_feed.sparkSession
         entries = []
         for f in fields(self.sources):
@@ -335,7 +337,8 @@ class Analysis:
             if not files:
                 return None
             entries += [(f.name, path, *size_and_mtime(spark, path)) for path in sorted(files)]
-        return hashlib.sha1(repr((entries, self.config)).encode()).hexdigest()
+        layout = [schema.simpleString() for schema in (VIOLENT_ARRESTS, LIBERTY_CASES, REPEAT_DETAIL)]
+        return hashlib.sha1(repr((entries, self.config, layout)).encode()).hexdigest()
 
     def tables(self, location: str | None = None) -> Tables:
         """The three published tables, reused from ``location`` when they

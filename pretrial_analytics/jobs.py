@@ -117,9 +117,9 @@ def drop_duplicate_arrests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def describe_charges(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Violent charges with catalog description and category."""
-    run = _run(spark, source_dir)
-    return A.describe_charges(run.kept_rows, run.descriptions).select(
+    """Violent charges with catalog description and category, as stored in
+    violent_arrests (one row per kept charge row)."""
+    return _tables(spark, source_dir).violent_arrests.select(
         "arrest_id", "charge_order", "charge_code", "description", "category"
     )
 
@@ -161,10 +161,8 @@ def refine_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bail_bands(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bail band of each released case."""
-    return _run(spark, source_dir).released_cases.select(
-        "case_id", "bail_amount", C.bail_band(F.col("bail_amount")).alias("bail_band")
-    )
+    """Bail band of each released case, as stored in liberty_cases."""
+    return _tables(spark, source_dir).liberty_cases.select("case_id", "bail_amount", "bail_band")
 
 
 def other_case_convictions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -173,8 +171,14 @@ def other_case_convictions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def conviction_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Other-case conviction counts of released persons."""
-    return _run(spark, source_dir).conviction_history
+    """Other-case conviction counts of released persons with at least one,
+    as stored in liberty_cases."""
+    return (
+        _tables(spark, source_dir)
+        .liberty_cases.filter(F.col("person_id").isNotNull() & (F.col("convictions") > 0))
+        .select("person_id", *R.HISTORY_COLUMNS)
+        .distinct()
+    )
 
 
 # -- arrests during cases ----------------------------------------------------
@@ -185,27 +189,34 @@ def arrest_case_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return _run(spark, source_dir).pairs.select("arrest_id", "case_id", "strict")
 
 
-def _per_arrest(run: Analysis, cols: dict[str, object]) -> DataFrame:
-    facts = run.arrest_facts
-    base = run.pairing_arrests.select("arrest_id").join(facts, on="arrest_id", how="left")
-    return base.select(
-        "arrest_id", *[F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c) for c, t in cols.items()]
-    )
+def _per_arrest(spark: SparkSession, source_dir: str, cols: list[str]) -> DataFrame:
+    """Per-arrest facts as stored in violent_arrests (one value per arrest)."""
+    return _tables(spark, source_dir).violent_arrests.select("arrest_id", *cols).distinct()
 
 
 def flag_at_liberty(spark: SparkSession, source_dir: str) -> DataFrame:
     """At-liberty and out-on-bail flags of each violent arrest."""
-    return _per_arrest(_run(spark, source_dir), {"at_liberty": "int", "out_on_bail": "int"})
+    return _per_arrest(spark, source_dir, ["at_liberty", "out_on_bail"])
 
 
 def open_cases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Released cases pending on each violent arrest's offense date."""
-    return _per_arrest(_run(spark, source_dir), {"open_cases": "long"})
+    return _per_arrest(spark, source_dir, ["open_cases"])
+
+
+def _pending(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most serious pending case per arrest, as stored in violent_arrests."""
+    return (
+        _tables(spark, source_dir)
+        .violent_arrests.filter(F.col("pending_case_id").isNotNull())
+        .select("arrest_id", "pending_case_id", "pending_category", "pending_charge", "pending_text")
+        .distinct()
+    )
 
 
 def most_serious_pending(spark: SparkSession, source_dir: str) -> DataFrame:
     """The most serious pending case of at-liberty arrests with a violent top charge."""
-    return _run(spark, source_dir).most_serious_pending
+    return _pending(spark, source_dir)
 
 
 def next_pending_charge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -215,34 +226,27 @@ def next_pending_charge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def charge_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Printed label of each arrest's most serious pending charge."""
-    return P.charge_labels(_run(spark, source_dir).most_serious_pending)
+    return P.charge_labels(_pending(spark, source_dir))
 
 
-def _per_case(run: Analysis, facts: DataFrame) -> DataFrame:
-    return run.released_core.select("case_id").join(facts, on="case_id", how="left")
+def _per_case(spark: SparkSession, source_dir: str, cols: list[str]) -> DataFrame:
+    """Per-case facts as stored in liberty_cases (one value per case)."""
+    return _tables(spark, source_dir).liberty_cases.select("case_id", *cols).distinct()
 
 
 def arrests_per_case(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violent arrests during each released case, citywide and in the focus borough."""
-    run = _run(spark, source_dir)
-    return _per_case(run, run.case_arrest_counts).select(
-        "case_id",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("violent_arrests", "focus_arrests")],
-    )
+    return _per_case(spark, source_dir, ["violent_arrests", "focus_arrests"])
 
 
 def charge_list(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct violent codes of arrests during each released case."""
-    run = _run(spark, source_dir)
-    return _per_case(run, run.case_charge_lists)
+    return _per_case(spark, source_dir, ["charge_list"])
 
 
 def burglary_flag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Released cases whose charge list holds a burglary 2nd code."""
-    run = _run(spark, source_dir)
-    return _per_case(run, run.case_charge_lists).select(
-        "case_id", L.burglary_flag(F.col("charge_list"), run.config.burglary_pattern).alias("has_burglary")
-    )
+    return _per_case(spark, source_dir, ["has_burglary"])
 
 
 # -- published tables --------------------------------------------------------

@@ -129,10 +129,11 @@ VIOLENT_ARRESTS = _struct(
     ("pending_category", STRING),
     ("pending_charge", STRING),
     ("pending_text", STRING),
+    ("pending_case_id", BIGINT),
 )
 # Columns of the published violent_arrests table; the stored table adds the
-# pending case's charge and text.
-VIOLENT_ARRESTS_COLUMNS = [f.name for f in VIOLENT_ARRESTS.fields][:-2]
+# pending case's charge, text and id.
+VIOLENT_ARRESTS_COLUMNS = [f.name for f in VIOLENT_ARRESTS.fields][:-3]
 LIBERTY_CASES = _struct(
     ("case_id", BIGINT),
     ("person_id", STRING),
