@@ -49,6 +49,9 @@ BAIL_BANDS = (
 BAIL_OVER_LABEL = "Over 10000"
 BAIL_OVER_FROM = 10000
 NO_BAIL_LABEL = "No Bail Set"
+# Bail bands in the order the reports list them: dollar bands, the open top
+# band, then no bail set.
+BAND_ORDER = tuple(label for label, _, _ in BAIL_BANDS) + (BAIL_OVER_LABEL, NO_BAIL_LABEL)
 
 
 @dataclass(frozen=True)
@@ -81,6 +84,9 @@ class RunConfig:
     interval_bin_days: int = 0
     # Salt buckets for joins whose key can be very hot (one person id).
     salt_buckets: int = 16
+    # Arrests of one person in one time bin above which the interval join
+    # spreads that group over up to ``salt_buckets`` tasks; 0 turns it off.
+    hot_key_rows: int = 200_000
 
     def with_(self, **changes) -> RunConfig:
         return replace(self, **changes)

@@ -415,6 +415,12 @@ def days_to_rearrest(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.days_to_rearrest(run.violent_arrests, run.liberty_cases, run.config)
 
 
+def rearrest_by_bail_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of released cases with a violent arrest during the case, per year and bail band."""
+    run = _tables(spark, source_dir)
+    return P.rearrest_by_bail_band(run.liberty_cases, run.config)
+
+
 # -- publishing --------------------------------------------------------------
 
 
@@ -438,6 +444,7 @@ def report_tables(tables: Tables) -> dict[str, DataFrame]:
         "profile_at_liberty": P.profile_at_liberty(va),
         "released_case_outcomes": P.released_case_outcomes(lc, cfg),
         "days_to_rearrest": P.days_to_rearrest(va, lc, cfg),
+        "rearrest_by_bail_band": P.rearrest_by_bail_band(lc, cfg),
     }
 
 

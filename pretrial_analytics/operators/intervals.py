@@ -12,6 +12,14 @@ runs after the join.
 Bins are clamped to a fixed window ``[origin, origin + max_bin * width)``:
 events and intervals outside it share the edge bins, so no pair is lost,
 and a far-future end date cannot make an interval explode into many bins.
+
+A key can be so hot that even one of its bins is too much for a task. With
+``hot_rows`` set, the (key, bin) groups holding more events than that are
+split further: their events are spread over several salts by a hash of the
+row, and their intervals are copied once per salt. The list of hot groups
+is cut to ``HOT_GROUPS_MAX`` entries before it is broadcast, so its size is
+bounded whatever the data; groups beyond the cut join unsalted, with the
+same result.
 """
 
 from __future__ import annotations
@@ -22,6 +30,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BIN = "_interval_bin"
+SALT = "_interval_salt"
+SALTS = "_interval_salts"
+
+# Most hot (key, bin) groups that are salted; the hottest are kept.
+HOT_GROUPS_MAX = 1024
 
 
 def _bin(day: Column, origin: date, width: int, max_bin: int) -> Column:
@@ -39,6 +52,8 @@ def interval_join(
     origin: date,
     until: date,
     bin_days: int,
+    hot_rows: int = 0,
+    max_salts: int = 1,
 ) -> DataFrame:
     """Rows of ``events`` paired with every row of ``intervals`` such that the
     keys are equal and non-NULL and ``start <= point <= end``.
@@ -46,7 +61,8 @@ def interval_join(
     Both bounds are inclusive; callers derive stricter tests from the output.
     Intervals with a NULL bound or an end before their start match nothing.
     ``origin`` and ``until`` set the clamp window of the time bins and
-    ``bin_days`` their width; they change the cost, never the result.
+    ``bin_days`` their width; ``hot_rows`` (0 for off) and ``max_salts``
+    split hot groups. They change the cost, never the result.
     The output has the key once, then the other columns of both sides.
     """
     width = max(1, int(bin_days))
@@ -69,7 +85,52 @@ def interval_join(
             ),
         )
     )
-    joined = ev.join(iv, on=[key, BIN], how="inner")
+    on = [key, BIN]
+    if hot_rows > 0 and max_salts > 1:
+        ev, iv = _salt_hot_groups(ev, iv, key, int(hot_rows), int(max_salts))
+        on.append(SALT)
+    joined = ev.join(iv, on=on, how="inner")
     return joined.filter(
         (F.col(start) <= F.col(point)) & (F.col(point) <= F.col(end))
-    ).drop(BIN)
+    ).drop(BIN, SALT)
+
+
+def _salt_hot_groups(
+    ev: DataFrame, iv: DataFrame, key: str, hot_rows: int, max_salts: int
+) -> tuple[DataFrame, DataFrame]:
+    """Events and intervals with a salt column: 0 everywhere except in hot
+    (key, bin) groups, whose events get one of several salts and whose
+    intervals are copied to each of them.
+
+    Group sizes come from a counting aggregate with map-side partial counts;
+    only groups above ``hot_rows`` survive its filter, and at most
+    ``HOT_GROUPS_MAX`` of them (the hottest) are broadcast.
+    """
+    hot = (
+        ev.groupBy(key, BIN)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .filter(F.col("_rows") > F.lit(hot_rows))
+        .orderBy(F.col("_rows").desc(), F.col(key), F.col(BIN))
+        .limit(HOT_GROUPS_MAX)
+        .select(
+            key,
+            BIN,
+            F.least(F.ceil(F.col("_rows") / F.lit(hot_rows)), F.lit(max_salts)).cast("int").alias(SALTS),
+        )
+    )
+    hot = F.broadcast(hot)
+    salts = F.coalesce(F.col(SALTS), F.lit(1))
+    # The salt is a hash of the whole row, so a re-run task puts every row
+    # under the same salt again.
+    row_hash = F.xxhash64(*[F.col(c) for c in ev.columns])
+    ev_salted = (
+        ev.join(hot, on=[key, BIN], how="left")
+        .withColumn(SALT, F.pmod(row_hash, salts).cast("int"))
+        .drop(SALTS)
+    )
+    iv_salted = (
+        iv.join(hot, on=[key, BIN], how="left")
+        .withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - F.lit(1))))
+        .drop(SALTS)
+    )
+    return ev_salted, iv_salted

@@ -38,7 +38,8 @@ def arrest_case_pairs(arrests: DataFrame, spans: DataFrame, config: RunConfig) -
     after the arraignment day and its time is known. Case attributes ride
     along so that no later step joins back to the cases. A person id
     shared by many rows pairs them all; the time bins of the interval join
-    keep such a key from landing in one task.
+    keep such a key from landing in one task, and a bin still holding more
+    than ``hot_key_rows`` arrests is split over salted tasks.
     """
     case_side = spans.select(
         "case_id",
@@ -64,6 +65,8 @@ def arrest_case_pairs(arrests: DataFrame, spans: DataFrame, config: RunConfig) -
         origin=config.start,
         until=config.as_of,
         bin_days=config.bin_days,
+        hot_rows=config.hot_key_rows,
+        max_salts=config.salt_buckets,
     )
     strict = (F.col("offense_date") > F.col("start_date")) & F.col("offense_ts").isNotNull()
     return pairs.withColumn("strict", strict.cast("int"))
@@ -206,4 +209,6 @@ def at_liberty_pairs_for_report(
         origin=config.start,
         until=config.as_of,
         bin_days=config.bin_days,
+        hot_rows=config.hot_key_rows,
+        max_salts=config.salt_buckets,
     )

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pretrial_analytics.config import RunConfig
+from pretrial_analytics.config import BAND_ORDER, RunConfig
 from pretrial_analytics.functions import charge_label, percent_text, year_label
 from pretrial_analytics.operators import (
     append_totals,
@@ -346,30 +346,6 @@ def case_dump_sorted(liberty_cases: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
-    "alert_counts",
-    "arrest_distribution",
-    "arrests_per_person",
-    "audit_missing_pending",
-    "average_convictions",
-    "borough_summaries_all",
-    "borough_summary",
-    "case_dump_sorted",
-    "charge_labels",
-    "citywide_summary",
-    "citywide_summary_zero_filled",
-    "gun_case_distribution",
-    "pending_category_mix",
-    "profile_at_liberty",
-    "release_status_mix",
-    "top_labels",
-    "top_pending_charges",
-    "top_repeat_charges",
-    "yearly_arrests",
-    "yearly_at_liberty",
-    "yearly_summary",
-]
-
 
 # -- outcomes of release -------------------------------------------------------
 
@@ -446,3 +422,61 @@ def days_to_rearrest(violent_arrests: DataFrame, liberty_cases: DataFrame, confi
         "mean_days",
         "max_days",
     ).orderBy(_year_order(), "status_rank").drop("offense_year")
+
+
+def rearrest_by_bail_band(liberty_cases: DataFrame, config: RunConfig) -> DataFrame:
+    """Per arraignment year and bail band: released cases, those with at
+    least one violent arrest of the person while the case was pending, their
+    share, and the violent arrests made during those cases.
+
+    Cases released without bail fall in the no-bail band, so each year
+    compares the bail levels with release without bail. A case with several
+    closing dates is counted once.
+    """
+    cases = liberty_cases.select(
+        "case_id", F.year("arraign_date").alias("arraign_year"), "bail_band", "violent_arrests"
+    ).distinct()
+    counts = cases.groupBy("arraign_year", "bail_band").agg(
+        F.count(F.lit(1)).cast("long").alias("cases"),
+        F.count_if(F.col("violent_arrests") > 0).cast("long").alias("rearrested_cases"),
+        F.coalesce(F.sum("violent_arrests"), F.lit(0)).cast("long").alias("violent_arrests"),
+    )
+    bands = F.array(*[F.lit(b) for b in BAND_ORDER])
+    return counts.select(
+        "arraign_year",
+        year_label(F.col("arraign_year"), config.as_of).alias("year"),
+        "bail_band",
+        F.array_position(bands, F.col("bail_band")).cast("int").alias("band_rank"),
+        "cases",
+        "rearrested_cases",
+        percent_text(F.col("rearrested_cases"), F.col("cases")).alias("rearrested_pct"),
+        "violent_arrests",
+    ).orderBy(_year_order("arraign_year"), "band_rank").drop("arraign_year")
+
+
+__all__ = [
+    "alert_counts",
+    "arrest_distribution",
+    "arrests_per_person",
+    "audit_missing_pending",
+    "average_convictions",
+    "borough_summaries_all",
+    "borough_summary",
+    "case_dump_sorted",
+    "charge_labels",
+    "citywide_summary",
+    "citywide_summary_zero_filled",
+    "days_to_rearrest",
+    "gun_case_distribution",
+    "pending_category_mix",
+    "profile_at_liberty",
+    "rearrest_by_bail_band",
+    "release_status_mix",
+    "released_case_outcomes",
+    "top_labels",
+    "top_pending_charges",
+    "top_repeat_charges",
+    "yearly_arrests",
+    "yearly_at_liberty",
+    "yearly_summary",
+]

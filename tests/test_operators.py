@@ -10,6 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from pretrial_analytics.operators import intervals
 from pretrial_analytics.operators import (
     append_totals,
     average_rank,
@@ -49,6 +50,41 @@ def test_interval_join_matches_brute_force(spark, events, intervals, width):
     assert got == want
 
 
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    events=st.lists(st.tuples(key, day), max_size=40),
+    intervals=st.lists(st.tuples(key, st.one_of(st.none(), day), st.one_of(st.none(), day)), max_size=12),
+    hot_rows=st.sampled_from([1, 2, 5]),
+    max_salts=st.sampled_from([2, 3, 8]),
+)
+def test_salted_interval_join_matches_brute_force(spark, events, intervals, hot_rows, max_salts):
+    # Events repeat exactly, so equal rows share a salt and must still pair once each.
+    events = events + events[:5]
+    ev = spark.createDataFrame([(i % 30, k, d) for i, (k, d) in enumerate(events)], "eid int, k string, d date")
+    iv = spark.createDataFrame([(j, k, s, e) for j, (k, s, e) in enumerate(intervals)],
+                               "iid int, k string, s date, e date")
+    got = sorted((r["eid"], r["iid"]) for r in
+                 interval_join(ev, iv, "k", "d", "s", "e", ORIGIN, UNTIL, 30, hot_rows, max_salts).collect())
+    want = sorted(
+        (i % 30, j)
+        for i, (k1, d) in enumerate(events)
+        for j, (k2, s, e) in enumerate(intervals)
+        if k1 is not None and k1 == k2 and d is not None and s is not None and e is not None and s <= d <= e
+    )
+    assert got == want
+
+
+def test_hot_groups_are_spread_over_salts(spark):
+    ev = spark.createDataFrame([(i, "hot", date(2019, 3, 1)) for i in range(200)], "eid int, k string, d date")
+    iv = spark.createDataFrame([(1, "hot", date(2019, 1, 1), date(2019, 6, 1))], "iid int, k string, s date, e date")
+    plan = interval_join(ev, iv, "k", "d", "s", "e", ORIGIN, UNTIL, 30, 10, 8)
+    assert plan.count() == 200
+    salted_ev, _ = intervals._salt_hot_groups(
+        ev.withColumn(intervals.BIN, F.lit(0)), iv.withColumn(intervals.BIN, F.lit(0)), "k", 10, 8
+    )
+    assert salted_ev.select(intervals.SALT).distinct().count() == 8
+
+
 def test_interval_join_keeps_far_future_ends_cheap(spark):
     ev = spark.createDataFrame([(1, "p", date(2030, 1, 1)), (2, "p", date(2019, 1, 1))], "eid int, k string, d date")
     iv = spark.createDataFrame([(1, "p", date(2018, 6, 1), date(2099, 1, 1))], "iid int, k string, s date, e date")
