@@ -189,7 +189,8 @@ class Analysis:
         return C.conviction_history(self.conviction_counts, self.person_cases)
 
     def other_case_convictions(self) -> DataFrame:
-        return C.other_case_convictions(self.convictions, self.person_cases, self.config.salt_buckets)
+        cfg = self.config
+        return C.other_case_convictions(self.convictions, self.person_cases, cfg.salt_buckets, cfg.hot_key_rows)
 
     # -- arrests during cases --------------------------------------------
     @cached_property
@@ -277,7 +278,7 @@ class Analysis:
             self.released_cases.join(self.case_arrest_counts, on="case_id", how="left")
             .join(self.case_charge_lists, on="case_id", how="left")
         )
-        cases = salted_left_join(cases, history, "person_id", ["case_id"], cfg.salt_buckets)
+        cases = salted_left_join(cases, history, "person_id", ["case_id"], cfg.salt_buckets, cfg.hot_key_rows)
         return self._cut(cases.select(
             "case_id",
             "person_id",
@@ -303,7 +304,7 @@ class Analysis:
 
     @cached_property
     def alerts(self) -> DataFrame:
-        return R.attach_alerts(self.cohort, self.sources.alert_links, self.alert_levels)
+        return R.attach_alerts(self.cohort, self.sources.alert_links, self.alert_levels, self.config)
 
     @cached_property
     def gun_cases(self) -> DataFrame:

@@ -84,8 +84,11 @@ class RunConfig:
     interval_bin_days: int = 0
     # Salt buckets for joins whose key can be very hot (one person id).
     salt_buckets: int = 16
-    # Arrests of one person in one time bin above which the interval join
-    # spreads that group over up to ``salt_buckets`` tasks; 0 turns it off.
+    # Rows of one person above which a join on the person id spreads that
+    # person over up to ``salt_buckets`` tasks (the interval join counts per
+    # person and time bin). Only such hot keys are copied to every salt.
+    # With 0 the interval join relies on its time bins alone and the other
+    # person joins salt every key.
     hot_key_rows: int = 200_000
 
     def with_(self, **changes) -> RunConfig:

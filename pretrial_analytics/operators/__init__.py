@@ -3,6 +3,7 @@
 from pretrial_analytics.operators.intervals import interval_join
 from pretrial_analytics.operators.joins import (
     bounded_broadcast,
+    hot_key_salts,
     salted_left_join,
     salted_semi_join,
 )
@@ -23,6 +24,7 @@ __all__ = [
     "bounded_broadcast",
     "distinct_histogram",
     "entity_means",
+    "hot_key_salts",
     "interval_join",
     "profile_columns",
     "salted_left_join",

@@ -17,7 +17,7 @@ A key can be so hot that even one of its bins is too much for a task. With
 ``hot_rows`` set, the (key, bin) groups holding more events than that are
 split further: their events are spread over several salts by a hash of the
 row, and their intervals are copied once per salt. The list of hot groups
-is cut to ``HOT_GROUPS_MAX`` entries before it is broadcast, so its size is
+is cut to ``HOT_KEYS_MAX`` entries before it is broadcast, so its size is
 bounded whatever the data; groups beyond the cut join unsalted, with the
 same result.
 """
@@ -29,12 +29,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BIN = "_interval_bin"
-SALT = "_interval_salt"
-SALTS = "_interval_salts"
+from pretrial_analytics.operators.joins import SALT, hot_key_salts, replicated, with_salt
 
-# Most hot (key, bin) groups that are salted; the hottest are kept.
-HOT_GROUPS_MAX = 1024
+BIN = "_interval_bin"
 
 
 def _bin(day: Column, origin: date, width: int, max_bin: int) -> Column:
@@ -99,38 +96,7 @@ def _salt_hot_groups(
     ev: DataFrame, iv: DataFrame, key: str, hot_rows: int, max_salts: int
 ) -> tuple[DataFrame, DataFrame]:
     """Events and intervals with a salt column: 0 everywhere except in hot
-    (key, bin) groups, whose events get one of several salts and whose
-    intervals are copied to each of them.
-
-    Group sizes come from a counting aggregate with map-side partial counts;
-    only groups above ``hot_rows`` survive its filter, and at most
-    ``HOT_GROUPS_MAX`` of them (the hottest) are broadcast.
-    """
-    hot = (
-        ev.groupBy(key, BIN)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") > F.lit(hot_rows))
-        .orderBy(F.col("_rows").desc(), F.col(key), F.col(BIN))
-        .limit(HOT_GROUPS_MAX)
-        .select(
-            key,
-            BIN,
-            F.least(F.ceil(F.col("_rows") / F.lit(hot_rows)), F.lit(max_salts)).cast("int").alias(SALTS),
-        )
-    )
-    hot = F.broadcast(hot)
-    salts = F.coalesce(F.col(SALTS), F.lit(1))
-    # The salt is a hash of the whole row, so a re-run task puts every row
-    # under the same salt again.
-    row_hash = F.xxhash64(*[F.col(c) for c in ev.columns])
-    ev_salted = (
-        ev.join(hot, on=[key, BIN], how="left")
-        .withColumn(SALT, F.pmod(row_hash, salts).cast("int"))
-        .drop(SALTS)
-    )
-    iv_salted = (
-        iv.join(hot, on=[key, BIN], how="left")
-        .withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - F.lit(1))))
-        .drop(SALTS)
-    )
-    return ev_salted, iv_salted
+    (key, bin) groups, whose events get one of several salts by a hash of
+    the whole row and whose intervals are copied to each of them."""
+    hot = hot_key_salts(ev, [key, BIN], hot_rows, max_salts)
+    return with_salt(ev, hot, [key, BIN], ev.columns), replicated(iv, hot, [key, BIN])

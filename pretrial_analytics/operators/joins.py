@@ -1,5 +1,5 @@
 """Join helpers that stay safe at scale: size-checked broadcasts and salted
-joins for hot keys."""
+joins that spread hot keys over several tasks."""
 
 from __future__ import annotations
 
@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
+SALTS = "_salts"
+
+# Most hot key values that are salted; the hottest are kept.
+HOT_KEYS_MAX = 1024
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
@@ -21,6 +25,70 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def hot_key_salts(
+    facts: DataFrame, on: Sequence[str], hot_rows: int, max_salts: int
+) -> DataFrame:
+    """The hot values of the key columns ``on`` in ``facts``, each with its
+    number of salts, marked for broadcast.
+
+    A value is hot when more than ``hot_rows`` rows carry it; it gets one
+    salt per ``hot_rows`` rows, at most ``max_salts``. Counting runs with
+    map-side partial counts, and only the ``HOT_KEYS_MAX`` hottest values
+    are kept, so the broadcast list is bounded whatever the data. Values
+    beyond the cut keep a single salt, which changes the cost, not the
+    result.
+    """
+    counts = facts.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.filter(F.col("_rows") > F.lit(hot_rows))
+    for c in on:
+        hot = hot.filter(F.col(c).isNotNull())
+    salts = F.least(F.ceil(F.col("_rows") / F.lit(hot_rows)), F.lit(max_salts)).cast("int")
+    top = hot.orderBy(F.col("_rows").desc(), *on).limit(HOT_KEYS_MAX)
+    return F.broadcast(top.select(*on, salts.alias(SALTS)))
+
+
+def with_salt(facts: DataFrame, hot: DataFrame, on: Sequence[str], salt_from: Sequence[str]) -> DataFrame:
+    """``facts`` with a ``SALT`` column: a hash of ``salt_from`` modulo the
+    salts of a hot key, 0 for every other row. The hash makes the salt of a
+    row the same on every re-run."""
+    n = F.coalesce(F.col(SALTS), F.lit(1))
+    return (
+        facts.join(hot, on=list(on), how="left")
+        .withColumn(SALT, F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), n).cast("int"))
+        .drop(SALTS)
+    )
+
+
+def replicated(lookup: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``lookup`` with a ``SALT`` column: one copy per salt of a hot key,
+    a single copy with salt 0 for every other row."""
+    n = F.coalesce(F.col(SALTS), F.lit(1))
+    return (
+        lookup.join(hot, on=list(on), how="left")
+        .withColumn(SALT, F.explode(F.sequence(F.lit(0), n - F.lit(1))))
+        .drop(SALTS)
+    )
+
+
+def _salted_sides(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str,
+    salt_from: Sequence[str],
+    buckets: int,
+    hot_rows: int | None,
+) -> tuple[DataFrame, DataFrame]:
+    buckets = max(1, int(buckets))
+    if not hot_rows:
+        salted = facts.withColumn(
+            SALT, F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.lit(buckets)).cast("int")
+        )
+        copies = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+        return salted, copies
+    hot = hot_key_salts(facts, [on], int(hot_rows), buckets)
+    return with_salt(facts, hot, [on], salt_from), replicated(lookup, hot, [on])
+
+
 def salted_semi_join(
     facts: DataFrame,
     keys: DataFrame,
@@ -28,39 +96,35 @@ def salted_semi_join(
     salt_from: Sequence[str],
     buckets: int,
     how: str = "left_semi",
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Semi (or anti) join of ``facts`` to the distinct values of ``keys[on]``,
-    with the key salted so that one very frequent value is spread over
+    with the key salted so that one very frequent value is spread over up to
     ``buckets`` tasks instead of landing in one.
 
     Each fact row gets a salt from a hash of ``salt_from``; each key is
-    replicated once per salt. Rows with a NULL key never match.
+    copied once per salt. With ``hot_rows`` set, only keys carried by more
+    than ``hot_rows`` fact rows are salted and copied; with None or 0 every
+    key is. Rows with a NULL key never match.
     """
-    buckets = max(1, int(buckets))
-    salted_facts = facts.withColumn(
-        SALT, F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.lit(buckets)).cast("int")
-    )
-    salted_keys = (
-        keys.select(on)
-        .filter(F.col(on).isNotNull())
-        .distinct()
-        .withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    )
+    distinct_keys = keys.select(on).filter(F.col(on).isNotNull()).distinct()
+    salted_facts, salted_keys = _salted_sides(facts, distinct_keys, on, salt_from, buckets, hot_rows)
     return salted_facts.join(salted_keys, on=[on, SALT], how=how).drop(SALT)
 
 
 def salted_left_join(
-    facts: DataFrame, lookup: DataFrame, on: str, salt_from: Sequence[str], buckets: int
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str,
+    salt_from: Sequence[str],
+    buckets: int,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Left join of ``facts`` to ``lookup`` (one row per ``on`` value), with
-    the key salted so that a very frequent value is spread over ``buckets``
-    tasks. ``lookup`` is replicated once per salt; rows of ``facts`` with a
-    NULL key keep NULL lookup columns."""
-    buckets = max(1, int(buckets))
-    salted = facts.withColumn(
-        SALT, F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.lit(buckets)).cast("int")
-    )
-    replicated = lookup.filter(F.col(on).isNotNull()).withColumn(
-        SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
-    )
-    return salted.join(replicated, on=[on, SALT], how="left").drop(SALT)
+    the key salted so that a very frequent value is spread over up to
+    ``buckets`` tasks. Lookup rows are copied once per salt of their key
+    (only hot keys with ``hot_rows`` set, see ``salted_semi_join``); rows
+    of ``facts`` with a NULL key keep NULL lookup columns."""
+    present = lookup.filter(F.col(on).isNotNull())
+    salted, copies = _salted_sides(facts, present, on, salt_from, buckets, hot_rows)
+    return salted.join(copies, on=[on, SALT], how="left").drop(SALT)

@@ -218,7 +218,9 @@ def other_case_rows(convictions: DataFrame, persons: DataFrame) -> DataFrame:
     return convictions.join(sole, on=["person_id", "case_id"], how="left_anti")
 
 
-def other_case_convictions(convictions: DataFrame, persons: DataFrame, buckets: int) -> DataFrame:
+def other_case_convictions(
+    convictions: DataFrame, persons: DataFrame, buckets: int, hot_rows: int | None = None
+) -> DataFrame:
     """Convictions of released persons on a case other than a released case
     of theirs. The person filter is salted, since one person id can carry a
     large share of all convictions."""
@@ -228,6 +230,7 @@ def other_case_convictions(convictions: DataFrame, persons: DataFrame, buckets:
         on="person_id",
         salt_from=["case_id"],
         buckets=buckets,
+        hot_rows=hot_rows,
     )
 
 

@@ -43,17 +43,29 @@ def repeat_cohort_arrests(violent_arrests: DataFrame, persons: DataFrame, config
         on="person_id",
         salt_from=["arrest_id"],
         buckets=config.salt_buckets,
+        hot_rows=config.hot_key_rows,
     )
 
 
-def attach_alerts(persons: DataFrame, alert_links: DataFrame, alert_levels: DataFrame) -> DataFrame:
+def attach_alerts(
+    persons: DataFrame, alert_links: DataFrame, alert_levels: DataFrame, config: RunConfig
+) -> DataFrame:
     """Cohort persons with each alert label linked to them; persons without a
     known label drop out, repeated links give one row. ``alert_levels`` is a
-    fixed list of labels, broadcast by the caller."""
-    links = alert_links.select(squish(F.col("person_id")).alias("person_id"), "level_id")
+    fixed list of labels, broadcast by the caller. The person filter is
+    salted like the other person joins."""
+    # Repeated links collapse map-side first, leaving a person one row per level.
+    links = alert_links.select(squish(F.col("person_id")).alias("person_id"), "level_id").distinct()
+    cohort_links = salted_semi_join(
+        links,
+        persons,
+        on="person_id",
+        salt_from=["level_id"],
+        buckets=config.salt_buckets,
+        hot_rows=config.hot_key_rows,
+    )
     return (
-        links.join(persons, on="person_id", how="left_semi")
-        .join(alert_levels, on="level_id", how="inner")
+        cohort_links.join(alert_levels, on="level_id", how="inner")
         .select("person_id", "level_id", "alert")
         .distinct()
     )
@@ -74,7 +86,12 @@ def gun_cases(
         .join(gun_charges, on="top_mod_id", how="left_semi")
     )
     cohort_cases = salted_semi_join(
-        cases, persons, on="person_id", salt_from=["case_id"], buckets=config.salt_buckets
+        cases,
+        persons,
+        on="person_id",
+        salt_from=["case_id"],
+        buckets=config.salt_buckets,
+        hot_rows=config.hot_key_rows,
     )
     return cohort_cases.groupBy("person_id").agg(
         F.count_distinct("case_id").cast("long").alias("gun_cases")

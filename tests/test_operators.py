@@ -6,16 +6,18 @@ import random
 from datetime import date, timedelta
 
 import numpy as np
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pretrial_analytics.operators import intervals
+from pretrial_analytics.operators import intervals, joins
 from pretrial_analytics.operators import (
     append_totals,
     average_rank,
     distinct_histogram,
     entity_means,
+    hot_key_salts,
     interval_join,
     profile_columns,
     salted_left_join,
@@ -150,13 +152,27 @@ def test_profile_matches_numpy(spark):
     assert prof["s"]["rows"] == 200 and prof["s"]["min"] is None
 
 
-def test_salted_joins_equal_plain_joins(spark):
+@pytest.mark.parametrize("hot_rows", [None, 1, 20, 10_000])
+def test_salted_joins_equal_plain_joins(spark, hot_rows):
     rng = random.Random(3)
     facts = spark.createDataFrame(
         [(i, rng.choice(["hot"] * 8 + ["a", "b", None])) for i in range(300)], "id int, k string"
     )
     lookup = spark.createDataFrame([("hot", 1), ("a", 2), ("z", 3)], "k string, v int")
-    semi = sorted(r["id"] for r in salted_semi_join(facts, lookup, "k", ["id"], 8).collect())
+    semi = sorted(r["id"] for r in salted_semi_join(facts, lookup, "k", ["id"], 8, hot_rows=hot_rows).collect())
     assert semi == sorted(r["id"] for r in facts.join(lookup, "k", "left_semi").collect())
-    left = sorted((r["id"], r["v"]) for r in salted_left_join(facts, lookup, "k", ["id"], 8).collect())
+    anti = sorted(r["id"] for r in salted_semi_join(facts, lookup, "k", ["id"], 8, "left_anti", hot_rows).collect())
+    assert anti == sorted(r["id"] for r in facts.join(lookup, "k", "left_anti").collect())
+    left = sorted((r["id"], r["v"]) for r in salted_left_join(facts, lookup, "k", ["id"], 8, hot_rows).collect())
     assert left == sorted((r["id"], r["v"]) for r in facts.join(lookup, "k", "left").collect())
+
+
+def test_only_hot_keys_are_copied(spark):
+    facts = spark.createDataFrame([(i, "hot" if i < 90 else f"k{i}") for i in range(100)], "id int, k string")
+    hot = {r["k"]: r[joins.SALTS] for r in hot_key_salts(facts, ["k"], 10, 4).collect()}
+    assert hot == {"hot": 4}
+    keys = spark.createDataFrame([("hot",), ("k95",)], "k string")
+    copies = joins.replicated(keys, hot_key_salts(facts, ["k"], 10, 4), ["k"])
+    assert sorted((r["k"], r[joins.SALT]) for r in copies.collect()) == [
+        ("hot", 0), ("hot", 1), ("hot", 2), ("hot", 3), ("k95", 0)
+    ]

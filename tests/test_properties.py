@@ -51,13 +51,17 @@ def test_result_does_not_depend_on_partitioning(spark, data_dir):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     results = []
     try:
-        for parts in ("3", "17"):
+        # A threshold of 1 or 2 rows makes nearly every person a hot key.
+        for parts, hot in (("3", 0), ("17", 1), ("5", 2)):
             spark.conf.set("spark.sql.shuffle.partitions", parts)
-            run = Analysis.load(spark, folder, RunConfig(salt_buckets=int(parts), interval_bin_days=int(parts)))
-            results.append(normalized(run.violent_arrests.collect(), False))
+            config = RunConfig(salt_buckets=int(parts), interval_bin_days=int(parts), hot_key_rows=hot)
+            run = Analysis.load(spark, folder, config)
+            results.append(
+                [normalized(t.collect(), False) for t in (run.violent_arrests, run.liberty_cases, run.repeat_detail)]
+            )
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    assert results[0] == results[1]
+    assert results[0] == results[1] == results[2]
 
 
 def test_reordered_input_gives_the_same_table(spark, data_dir):
