@@ -91,9 +91,10 @@ class Analysis:
     # -- arrests ---------------------------------------------------------
     @cached_property
     def eligible_full(self) -> DataFrame:
-        return self._cut(
-            A.eligible_versions(self.sources.arrest_feed, self.sources.arrest_current, self.config)
-        )
+        """Eligible arrests with their charge slots: the columns every later
+        step reads, and no more, are stored at the cut."""
+        versions = A.eligible_versions(self.sources.arrest_feed, self.sources.arrest_current, self.config)
+        return self._cut(versions.select(*A.ELIGIBLE_COLUMNS, *A.SLOT_COLUMNS))
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -222,7 +223,11 @@ class Analysis:
     def violent_arrests(self) -> DataFrame:
         """Deduplicated violent charges with the facts of their arrest, as
         stored: the published columns plus the charge, text and id of the
-        most serious pending case, which the pending-charge reports need.
+        most serious pending case, which the pending-charge reports need."""
+        return self._cut(self._violent_arrest_rows())
+
+    def _violent_arrest_rows(self) -> DataFrame:
+        """The plan of ``violent_arrests``, not yet cut.
 
         Charge rows, arrest attributes and arrest facts are all keyed by
         ``arrest_id``; the lookups of descriptions are broadcast.
@@ -243,7 +248,7 @@ class Analysis:
             .join(self.descriptions, on="charge_code", how="left")
             .join(facts, on="arrest_id", how="left")
         )
-        return self._cut(rows.select(
+        return rows.select(
             "arrest_id",
             "person_id",
             "charge_order",
@@ -261,12 +266,16 @@ class Analysis:
             "pending_charge",
             "pending_text",
             "pending_case_id",
-        ))
+        )
 
     @cached_property
     def liberty_cases(self) -> DataFrame:
         """Released cases with arrests during the case, charge list, bail
-        band, refined category and the person's conviction history.
+        band, refined category and the person's conviction history."""
+        return self._cut(self._liberty_case_rows())
+
+    def _liberty_case_rows(self) -> DataFrame:
+        """The plan of ``liberty_cases``, not yet cut.
 
         Per-case facts join on ``case_id``; the history joins on the person,
         salted, because one person id can hold many cases.
@@ -279,7 +288,7 @@ class Analysis:
             .join(self.case_charge_lists, on="case_id", how="left")
         )
         cases = salted_left_join(cases, history, "person_id", ["case_id"], cfg.salt_buckets, cfg.hot_key_rows)
-        return self._cut(cases.select(
+        return cases.select(
             "case_id",
             "person_id",
             "arraign_date",
@@ -296,7 +305,7 @@ class Analysis:
                 F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                 for c in R.HISTORY_COLUMNS
             ],
-        ))
+        )
 
     @cached_property
     def cohort(self) -> DataFrame:
@@ -322,8 +331,12 @@ class Analysis:
         read back from the files."""
         spark = self.sources.arrest_feed.sparkSession
         root = location or table_root(spark, _source_tag(self.sources))
-        va = materialize(self.violent_arrests, "violent_arrests", root)
-        lc = materialize(self.liberty_cases, "liberty_cases", root)
+        va = materialize(self._violent_arrest_rows(), "violent_arrests", root)
+        lc = materialize(self._liberty_case_rows(), "liberty_cases", root)
+        # Each table is written once; later steps of this run, the cohort
+        # above all, read the stored copy instead of a checkpoint of it.
+        self.__dict__["violent_arrests"] = va
+        self.__dict__["liberty_cases"] = lc
         rd = materialize(self.repeat_detail, "repeat_detail", root)
         return Tables(va, lc, rd, self.config)
 
@@ -375,7 +388,11 @@ class Analysis:
         was_fresh = mark is not None and read_text(spark, stamp) == mark
         if was_fresh:
             write_text(spark, stamp, BUILDING)
-        table = materialize(getattr(self, name), name, location)
+        plans = {
+            "violent_arrests": self._violent_arrest_rows,
+            "liberty_cases": self._liberty_case_rows,
+        }
+        table = materialize(plans[name]() if name in plans else getattr(self, name), name, location)
         if was_fresh:
             write_text(spark, stamp, mark)
         return table

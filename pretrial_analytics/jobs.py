@@ -285,14 +285,24 @@ def repeat_cohort_arrests(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _cohort(spark: SparkSession, source_dir: str) -> tuple[Analysis, DataFrame]:
+    """The run over ``source_dir`` and its repeat cohort, taken from the
+    stored liberty_cases table (built first when it is not current)."""
+    run = _run(spark, source_dir)
+    tables = run.tables(table_root(spark, source_dir))
+    return run, R.cohort_persons(tables.liberty_cases, run.config)
+
+
 def attach_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Alert labels of each repeat-cohort person."""
-    return _run(spark, source_dir).alerts
+    run, cohort = _cohort(spark, source_dir)
+    return R.attach_alerts(cohort, run.sources.alert_links, run.alert_levels, run.config)
 
 
 def gun_cases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gun cases since the start date of each repeat-cohort person."""
-    return _run(spark, source_dir).gun_cases
+    run, cohort = _cohort(spark, source_dir)
+    return R.gun_cases(cohort, run.sources.case_summary, run.catalog, run.config)
 
 
 # -- reports -----------------------------------------------------------------

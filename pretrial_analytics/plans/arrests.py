@@ -139,6 +139,9 @@ ELIGIBLE_COLUMNS = [
     "offense_year",
 ]
 
+# Charge slot columns, read by ``charge_slots``.
+SLOT_COLUMNS = [f"{part}_{s}" for s in SLOTS for part in ("code", "class", "attempt")]
+
 
 def charge_slots(eligible: DataFrame, null_attempt_as_zero: bool = False) -> DataFrame:
     """One row per filled charge slot of each eligible arrest.
