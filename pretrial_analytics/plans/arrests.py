@@ -39,6 +39,11 @@ def current_versions(feed: DataFrame, current: DataFrame) -> DataFrame:
     The feed is shuffled once, on the file name: copies are removed within
     those partitions and the join reuses them, so the feed never crosses
     the network twice.
+
+    A file name identifies one version, and rows sharing it are copies of
+    each other, so copies are removed on the file name alone. The
+    de-duplication key is then one column, and the scan reads only the
+    columns the caller keeps.
     """
     named = (
         current.select(
@@ -48,7 +53,7 @@ def current_versions(feed: DataFrame, current: DataFrame) -> DataFrame:
         .groupBy("source_file")
         .agg(F.min("top_class").alias("top_class"))
     )
-    versions = feed.repartition("source_file").distinct()
+    versions = feed.repartition("source_file").dropDuplicates(["source_file"])
     return versions.join(named, on="source_file", how="inner")
 
 
