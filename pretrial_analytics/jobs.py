@@ -12,6 +12,8 @@ in one run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -458,17 +460,29 @@ def report_tables(tables: Tables) -> dict[str, DataFrame]:
     }
 
 
-def publish_reports(tables: Tables, output_dir: str, fmt: str = "parquet") -> DataFrame:
+def publish_reports(
+    tables: Tables, output_dir: str, fmt: str = "parquet", parallel_jobs: int = 8
+) -> DataFrame:
     """Write every report table under ``output_dir/<name>`` in ``fmt``,
-    replacing older output, and return a manifest of what was written."""
+    replacing older output, and return a manifest of what was written.
+
+    The reports are independent small jobs over the stored tables, so up to
+    ``parallel_jobs`` of them are submitted at once and share the cluster;
+    the manifest lists them in a fixed order.
+    """
     spark = tables.violent_arrests.sparkSession
-    rows = []
-    for name, df in report_tables(tables).items():
+
+    def publish(item: tuple[str, DataFrame]) -> tuple[str, str, str, int]:
+        name, df = item
         path = write_report(df, f"{output_dir.rstrip('/')}/{name}", fmt)
         written = spark.read.format(fmt).option("header", "true").load(path) if fmt == "csv" else (
             spark.read.parquet(path)
         )
-        rows.append((name, path, fmt, written.count()))
+        return name, path, fmt, written.count()
+
+    reports = list(report_tables(tables).items())
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_jobs, len(reports)))) as pool:
+        rows = list(pool.map(publish, reports))
     return spark.createDataFrame(rows, "report string, path string, format string, rows long")
 
 
