@@ -433,6 +433,12 @@ def rearrest_by_bail_band(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.rearrest_by_bail_band(run.liberty_cases, run.config)
 
 
+def rearrest_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of released cases with a violent arrest during the case, per year and case category."""
+    run = _tables(spark, source_dir)
+    return P.rearrest_by_category(run.liberty_cases, run.config)
+
+
 # -- publishing --------------------------------------------------------------
 
 
@@ -457,6 +463,7 @@ def report_tables(tables: Tables) -> dict[str, DataFrame]:
         "released_case_outcomes": P.released_case_outcomes(lc, cfg),
         "days_to_rearrest": P.days_to_rearrest(va, lc, cfg),
         "rearrest_by_bail_band": P.rearrest_by_bail_band(lc, cfg),
+        "rearrest_by_category": P.rearrest_by_category(lc, cfg),
     }
 
 

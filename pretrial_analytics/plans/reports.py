@@ -351,32 +351,42 @@ def case_dump_sorted(liberty_cases: DataFrame) -> DataFrame:
 # -- outcomes of release -------------------------------------------------------
 
 
-def released_case_outcomes(liberty_cases: DataFrame, config: RunConfig) -> DataFrame:
-    """Per arraignment year and release status: released cases, those with
+def _rearrest_shares(
+    liberty_cases: DataFrame, by: str, rank_name: str, order: Sequence[str], config: RunConfig
+) -> DataFrame:
+    """Per arraignment year and value of ``by``: released cases, those with
     at least one violent arrest of the person while the case was pending,
-    their share, and the violent arrests made during those cases.
-
-    A case with several closing dates is counted once.
-    """
+    their share, and the violent arrests made during those cases; ``rank_name``
+    is the value's position in ``order``, NULL for values outside it, which
+    sort last. A case with several closing dates is counted once."""
     cases = liberty_cases.select(
-        "case_id", F.year("arraign_date").alias("arraign_year"), "release_status", "violent_arrests"
+        "case_id", F.year("arraign_date").alias("arraign_year"), by, "violent_arrests"
     ).distinct()
-    counts = cases.groupBy("arraign_year", "release_status").agg(
+    counts = cases.groupBy("arraign_year", by).agg(
         F.count(F.lit(1)).cast("long").alias("cases"),
         F.count_if(F.col("violent_arrests") > 0).cast("long").alias("rearrested_cases"),
         F.coalesce(F.sum("violent_arrests"), F.lit(0)).cast("long").alias("violent_arrests"),
     )
-    statuses = F.array(*[F.lit(s) for s in config.release_statuses])
+    position = F.array_position(F.array(*[F.lit(v) for v in order]), F.col(by))
     return counts.select(
         "arraign_year",
         year_label(F.col("arraign_year"), config.as_of).alias("year"),
-        "release_status",
-        F.array_position(statuses, F.col("release_status")).cast("int").alias("status_rank"),
+        by,
+        F.when(position > 0, position).cast("int").alias(rank_name),
         "cases",
         "rearrested_cases",
         percent_text(F.col("rearrested_cases"), F.col("cases")).alias("rearrested_pct"),
         "violent_arrests",
-    ).orderBy(_year_order("arraign_year"), "status_rank").drop("arraign_year")
+    ).orderBy(
+        _year_order("arraign_year"), F.col(rank_name).asc_nulls_last(), F.col(by).asc_nulls_last()
+    ).drop("arraign_year")
+
+
+def released_case_outcomes(liberty_cases: DataFrame, config: RunConfig) -> DataFrame:
+    """Per arraignment year and release status: released cases, those with
+    at least one violent arrest of the person while the case was pending,
+    their share, and the violent arrests made during those cases."""
+    return _rearrest_shares(liberty_cases, "release_status", "status_rank", config.release_statuses, config)
 
 
 def days_to_rearrest(violent_arrests: DataFrame, liberty_cases: DataFrame, config: RunConfig) -> DataFrame:
@@ -426,33 +436,19 @@ def days_to_rearrest(violent_arrests: DataFrame, liberty_cases: DataFrame, confi
 
 
 def rearrest_by_bail_band(liberty_cases: DataFrame, config: RunConfig) -> DataFrame:
-    """Per arraignment year and bail band: released cases, those with at
-    least one violent arrest of the person while the case was pending, their
-    share, and the violent arrests made during those cases.
+    """The share of released cases with a violent arrest while pending, per
+    arraignment year and bail band. Cases released without bail fall in the
+    no-bail band, so each year compares the bail levels with release without
+    bail."""
+    return _rearrest_shares(liberty_cases, "bail_band", "band_rank", BAND_ORDER, config)
 
-    Cases released without bail fall in the no-bail band, so each year
-    compares the bail levels with release without bail. A case with several
-    closing dates is counted once.
-    """
-    cases = liberty_cases.select(
-        "case_id", F.year("arraign_date").alias("arraign_year"), "bail_band", "violent_arrests"
-    ).distinct()
-    counts = cases.groupBy("arraign_year", "bail_band").agg(
-        F.count(F.lit(1)).cast("long").alias("cases"),
-        F.count_if(F.col("violent_arrests") > 0).cast("long").alias("rearrested_cases"),
-        F.coalesce(F.sum("violent_arrests"), F.lit(0)).cast("long").alias("violent_arrests"),
-    )
-    bands = F.array(*[F.lit(b) for b in BAND_ORDER])
-    return counts.select(
-        "arraign_year",
-        year_label(F.col("arraign_year"), config.as_of).alias("year"),
-        "bail_band",
-        F.array_position(bands, F.col("bail_band")).cast("int").alias("band_rank"),
-        "cases",
-        "rearrested_cases",
-        percent_text(F.col("rearrested_cases"), F.col("cases")).alias("rearrested_pct"),
-        "violent_arrests",
-    ).orderBy(_year_order("arraign_year"), "band_rank").drop("arraign_year")
+
+def rearrest_by_category(liberty_cases: DataFrame, config: RunConfig) -> DataFrame:
+    """The share of released cases with a violent arrest while pending, per
+    arraignment year and refined category of the case (violent felony,
+    non-violent felony, misdemeanor, ...); a category outside the known list,
+    or none, has no rank and is listed last."""
+    return _rearrest_shares(liberty_cases, "category", "category_rank", config.category_order, config)
 
 
 __all__ = [
@@ -472,6 +468,7 @@ __all__ = [
     "pending_category_mix",
     "profile_at_liberty",
     "rearrest_by_bail_band",
+    "rearrest_by_category",
     "release_status_mix",
     "released_case_outcomes",
     "top_labels",

@@ -15,9 +15,9 @@ from tests.reference import ORDERED, duckdb_over, normalized
 
 ALL = reference_names()
 DIRTY = ["violent_arrests", "liberty_cases", "repeat_detail", "duplicate_arrest_groups",
-         "other_case_convictions", "next_pending_charge", "profile_at_liberty"]
+         "other_case_convictions", "next_pending_charge", "profile_at_liberty", "rearrest_by_category"]
 LARGER = ["citywide_summary", "borough_summaries_all", "top_pending_charges", "repeat_detail",
-          "rearrest_by_bail_band"]
+          "rearrest_by_bail_band", "rearrest_by_category"]
 
 
 def _compare(spark, folder, name):
