@@ -26,7 +26,7 @@ from pretrial_analytics.plans import cohort as R
 from pretrial_analytics.plans import liberty as L
 from pretrial_analytics.schemas import LIBERTY_CASES, REPEAT_DETAIL, VIOLENT_ARRESTS
 from pretrial_analytics.sources import Sources, materialize
-from pretrial_analytics.sources.files import read_text, size_and_mtime, write_text
+from pretrial_analytics.sources.files import read_text, sizes_and_mtimes, write_text
 from pretrial_analytics.sources.sinks import checkpoint_root, table_root
 
 # Largest catalog or label list that is broadcast; both are fixed reference
@@ -350,7 +350,8 @@ class Analysis:
             files = getattr(self.sources, f.name).inputFiles()
             if not files:
                 return None
-            entries += [(f.name, path, *size_and_mtime(spark, path)) for path in sorted(files)]
+            stats = sizes_and_mtimes(spark, files)
+            entries += [(f.name, path, *stats[path]) for path in sorted(files)]
         layout = [schema.simpleString() for schema in (VIOLENT_ARRESTS, LIBERTY_CASES, REPEAT_DETAIL)]
         return hashlib.sha1(repr((entries, self.config, layout)).encode()).hexdigest()
 

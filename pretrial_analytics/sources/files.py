@@ -3,6 +3,9 @@ any storage Spark can read (local disk, HDFS, object stores)."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -16,12 +19,42 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _fs_uri(spark: SparkSession, uri: str):
+    """File system and Hadoop path of a URI-encoded path, as Spark's
+    ``inputFiles`` gives them."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 def size_and_mtime(spark: SparkSession, path: str) -> tuple[int, int]:
-    fs, p = _fs_path(spark, path)
+    """Size and modification time of one file given as ``inputFiles`` does."""
+    fs, p = _fs_uri(spark, path)
     status = fs.getFileStatus(p)
     return int(status.getLen()), int(status.getModificationTime())
 
 
+def sizes_and_mtimes(spark: SparkSession, paths: list[str]) -> dict[str, tuple[int, int]]:
+    """Size and modification time of each file in ``paths`` (as Spark's
+    ``inputFiles`` gives them), listing each parent folder once instead of
+    asking for every file: on an object store one listing returns about a
+    thousand files per request."""
+    by_parent: dict[str, dict[str, str]] = defaultdict(dict)
+    for path in paths:
+        parent, _, name = path.rpartition("/")
+        by_parent[parent][unquote(name)] = path
+    out: dict[str, tuple[int, int]] = {}
+    for parent, names in by_parent.items():
+        fs, folder = _fs_uri(spark, parent)
+        for status in fs.listStatus(folder):
+            path = names.get(status.getPath().getName())
+            if path is not None:
+                out[path] = (int(status.getLen()), int(status.getModificationTime()))
+    for path in paths:
+        if path not in out:
+            out[path] = size_and_mtime(spark, path)
+    return out
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The whole content of a small text file, or None when it is missing."""
     fs, p = _fs_path(spark, path)

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from pretrial_analytics import jobs
 from pretrial_analytics.sources import table_root
-from pretrial_analytics.sources.files import exists, read_text
+from pretrial_analytics.sources.files import exists, read_text, size_and_mtime, sizes_and_mtimes
 
 
 def test_reports_rebuild_when_a_source_changes(spark, data_dir, tmp_path):
@@ -30,3 +30,12 @@ def test_reports_rebuild_when_a_source_changes(spark, data_dir, tmp_path):
     pq.write_table(links.slice(0, 0), f"{folder}/alert_links.parquet")
     assert jobs.alert_counts(spark, folder).collect() == []
     assert read_text(spark, stamp) != mark
+
+
+def test_folder_listing_matches_file_status(spark, tmp_path):
+    folder = str(tmp_path / "a folder")
+    spark.range(50).repartition(3).write.parquet(folder)
+    files = spark.read.parquet(folder).inputFiles()
+    listed = sizes_and_mtimes(spark, files)
+    assert len(files) == 3 and set(listed) == set(files)
+    assert all(listed[p] == size_and_mtime(spark, p) for p in files)
