@@ -442,6 +442,11 @@ def rearrest_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- publishing --------------------------------------------------------------
 
 
+# Reports that list rows rather than aggregate them; they grow with the data
+# and are written by all their partitions.
+ROW_LISTINGS = frozenset({"audit_missing_pending"})
+
+
 def report_tables(tables: Tables) -> dict[str, DataFrame]:
     """Every report table of a run, keyed by name."""
     va, lc, rd, cfg = tables.violent_arrests, tables.liberty_cases, tables.repeat_detail, tables.config
@@ -481,7 +486,9 @@ def publish_reports(
 
     def publish(item: tuple[str, DataFrame]) -> tuple[str, str, str, int]:
         name, df = item
-        path = write_report(df, f"{output_dir.rstrip('/')}/{name}", fmt)
+        path = write_report(
+            df, f"{output_dir.rstrip('/')}/{name}", fmt, single_file=name not in ROW_LISTINGS
+        )
         written = spark.read.format(fmt).option("header", "true").load(path) if fmt == "csv" else (
             spark.read.parquet(path)
         )

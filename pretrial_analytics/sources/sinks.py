@@ -57,16 +57,18 @@ def materialize(df: DataFrame, name: str, location: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def write_report(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+def write_report(df: DataFrame, path: str, fmt: str = "parquet", single_file: bool = True) -> str:
     """Publish ``df`` at ``path`` as Parquet or CSV, replacing older output.
 
-    Report tables are small aggregates, so each is written as a single file.
+    Aggregated reports are small, so by default each is written as a single
+    file (in its row order). A report that lists rows and so grows with the
+    data passes ``single_file=False`` and is written by all its partitions.
     Returns the path written.
     """
     fmt = fmt.lower()
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"unsupported report format: {fmt}")
-    writer = df.coalesce(1).write.mode("overwrite")
+    writer = (df.coalesce(1) if single_file else df).write.mode("overwrite")
     if fmt == "csv":
         writer = writer.option("header", "true")
     writer.format(fmt).save(path)
