@@ -35,15 +35,18 @@ def size_and_mtime(spark: SparkSession, path: str) -> tuple[int, int]:
 
 def sizes_and_mtimes(spark: SparkSession, paths: list[str]) -> dict[str, tuple[int, int]]:
     """Size and modification time of each file in ``paths`` (as Spark's
-    ``inputFiles`` gives them), listing each parent folder once instead of
-    asking for every file: on an object store one listing returns about a
-    thousand files per request."""
+    ``inputFiles`` gives them). A folder holding several of the files is
+    listed once instead of asking for every file: on an object store one
+    listing returns about a thousand files per request. A lone file is
+    asked for directly."""
     by_parent: dict[str, dict[str, str]] = defaultdict(dict)
     for path in paths:
         parent, _, name = path.rpartition("/")
         by_parent[parent][unquote(name)] = path
     out: dict[str, tuple[int, int]] = {}
     for parent, names in by_parent.items():
+        if len(names) == 1:
+            continue
         fs, folder = _fs_uri(spark, parent)
         for status in fs.listStatus(folder):
             path = names.get(status.getPath().getName())

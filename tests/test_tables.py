@@ -39,3 +39,8 @@ def test_folder_listing_matches_file_status(spark, tmp_path):
     listed = sizes_and_mtimes(spark, files)
     assert len(files) == 3 and set(listed) == set(files)
     assert all(listed[p] == size_and_mtime(spark, p) for p in files)
+
+
+def test_lone_file_status(spark, data_dir):
+    files = spark.read.parquet(f"{data_dir}/sf0.001/alert_levels.parquet").inputFiles()
+    assert sizes_and_mtimes(spark, files) == {files[0]: size_and_mtime(spark, files[0])}
