@@ -79,6 +79,9 @@ def two_stage_order(codes: np.ndarray, wanted: np.ndarray, length: int) -> tuple
     # Stage one: sort the smaller ones by eight codes, then ties by the next eight, and so on.
     direct = np.flatnonzero(sorted_too & smaller)
     group, tied = np.zeros(len(direct), np.int64), np.arange(len(direct))
+    alike = np.zeros(len(codes), np.uint64)  # hash of the whole depth: those equal in it need no order
+    full = direct[direct + length <= len(codes)]
+    alike[full] = span_hashes(prefix_hashes(codes), full, full + length)
     for depth in range(0, length, 8):
         if not len(tied):
             break
@@ -88,7 +91,9 @@ def two_stage_order(codes: np.ndarray, wanted: np.ndarray, length: int) -> tuple
         direct[tied] = direct[tied][order]
         new = np.append(True, (key[1:] != key[:-1]) | (own[1:] != own[:-1]))
         group[tied] = tied[np.flatnonzero(new)][np.cumsum(new) - 1]
-        tied = tied[~(new & np.append(new[1:], True))]
+        whole = alike[direct[tied]]
+        differs = np.bincount(np.cumsum(new) - 1, np.append(False, whole[1:] != whole[:-1]) & ~new)
+        tied = tied[differs[np.cumsum(new) - 1] > 0]
 
     # Stage two: scan the buckets of first codes; each suffix places the larger one before it.
     follows = np.append(False, (sorted_too & ~smaller)[:-1])
