@@ -73,7 +73,7 @@ def fit(texts: pa.Table, penalty: float = 1.0, rounds: int = 150) -> ToxicityMod
     model = ToxicityModel(np.zeros(size), float(np.log(prior / (1 - prior))))
     if not 0 < toxic.sum() < len(toxic):
         return model
-    parts = [p for batch in texts.combine_chunks().to_batches() for p in text_slices(batch, "text")]
+    parts = [p for batch in texts.to_batches() for p in text_slices(batch, "text", 1 << 18)]  # small, to spare memory
     seen = np.zeros((2, size))
     for part in parts:
         text, gram = distinct_ngrams(part["text"])
@@ -90,22 +90,24 @@ def fit(texts: pa.Table, penalty: float = 1.0, rounds: int = 150) -> ToxicityMod
     rows, columns, before = [], [], 0
     for part in parts:
         text, gram = distinct_ngrams(part["text"], place >= 0)
-        rows.append(text + before)
-        columns.append(place[gram])
+        rows.append((text + before).astype(np.int32))
+        columns.append(place[gram].astype(np.int16))
         before += len(part)
     row, column = np.concatenate(rows), np.concatenate(columns)
-    value = ratio[chosen][column]
+    del rows, columns
+    ratio = ratio[chosen]
     weight, moment, spread = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
     weight[-1] = model.intercept
     for step in range(1, rounds + 1):  # full-batch steps, each coordinate scaled by its own past
-        total = np.bincount(row, weight[column] * value, minlength=len(toxic)) + weight[-1]
+        total = np.bincount(row, (weight[:-1] * ratio)[column], minlength=len(toxic)) + weight[-1]
         off = 1 / (1 + np.exp(-np.clip(total, -500, 500))) - toxic
-        slope = np.append(np.bincount(column, off[row] * value, minlength=len(chosen)) + penalty * weight[:-1], off.sum()) / len(toxic)
+        slope = np.bincount(column, off[row], minlength=len(chosen)) * ratio + penalty * weight[:-1]
+        slope = np.append(slope, off.sum()) / len(toxic)
         moment = 0.9 * moment + 0.1 * slope
         spread = 0.99 * spread + 0.01 * slope**2
         weight -= 0.05 * moment / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
     weights = np.zeros(size)
-    weights[chosen] = weight[:-1] * ratio[chosen]
+    weights[chosen] = weight[:-1] * ratio
     return ToxicityModel(weights, float(weight[-1]))
 
 
