@@ -43,21 +43,19 @@ def encode_words(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     """
     ids = ids.astype(np.uint64)
     left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(ids))
-    selector = np.where(ids >> np.uint64(60), 0, 14).astype(np.int8)
-    # The largest id of the next n ids, for growing n, settles where n ids fit.
-    largest, reach = ids, 1
+    bits = np.frexp(ids.astype(float))[1].astype(np.uint8)
+    selector = np.where(bits > 60, 0, 14).astype(np.int8)
+    # The widest of the next n ids, for growing n, settles where n ids fit.
+    reach = 1
     for s in range(13, 0, -1):
         count = int(COUNTS[s])
         if count > len(ids):
             break
-        step = count - reach
-        while step:
-            hop = min(step, reach)
-            largest = np.maximum(largest[:-hop], largest[hop:])
+        while hop := min(count - reach, reach):
+            bits = np.maximum(bits[:-hop], bits[hop:])
             reach += hop
-            step -= hop
-        fits = np.flatnonzero((largest >> np.uint64(WIDTHS[s]) == 0) & (left[: len(largest)] >= count))
-        selector[fits] = s
+        fits = np.flatnonzero(bits <= WIDTHS[s])
+        selector[fits[left[fits] >= count]] = s
     # From each word's first id to the next word's; documents end where a word does.
     jump, at, firsts = COUNTS[selector].tolist(), 0, []
     while at < len(jump):
