@@ -11,6 +11,7 @@ back from the files, which cuts the lineage for the reports.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import fields
 from functools import cached_property
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pretrial_analytics.config import RunConfig
-from pretrial_analytics.operators import bounded_broadcast, salted_left_join
+from pretrial_analytics.operators import salted_left_join
 from pretrial_analytics.plans import arrests as A
 from pretrial_analytics.plans import cases as C
 from pretrial_analytics.plans import catalog as K
@@ -29,13 +30,6 @@ from pretrial_analytics.sources import Sources, materialize
 from pretrial_analytics.sources.files import read_text, sizes_and_mtimes, write_text
 from pretrial_analytics.sources.sinks import checkpoint_root, table_root
 
-# Largest catalog or label list that is broadcast; both are fixed reference
-# lists of a few thousand rows at most.
-DIMENSION_MAX_ROWS = 200_000
-
-# Stamp content while the stored tables are being rebuilt.
-BUILDING = "building"
-
 
 class Analysis:
     """Frames of one run over ``sources`` with ``config``."""
@@ -68,26 +62,6 @@ class Analysis:
         checkpoint_root(df.sparkSession)
         return df.checkpoint(eager=True)
 
-    # -- dimensions ------------------------------------------------------
-    @cached_property
-    def catalog_is_small(self) -> bool:
-        """Whether the charge catalog passed its size check (one bounded count)."""
-        return self.sources.charge_catalog.limit(DIMENSION_MAX_ROWS + 1).count() <= DIMENSION_MAX_ROWS
-
-    @cached_property
-    def catalog(self) -> DataFrame:
-        """The charge catalog, broadcast when it passed its size check."""
-        return self._dim(self.sources.charge_catalog)
-
-    def _dim(self, df: DataFrame) -> DataFrame:
-        """Broadcast a frame derived from the catalog (it has at most as many
-        rows) when the catalog passed its size check."""
-        return F.broadcast(df) if self.catalog_is_small else df
-
-    @cached_property
-    def alert_levels(self) -> DataFrame:
-        return bounded_broadcast(self.sources.alert_levels, DIMENSION_MAX_ROWS)
-
     # -- arrests ---------------------------------------------------------
     @cached_property
     def eligible_full(self) -> DataFrame:
@@ -124,13 +98,11 @@ class Analysis:
 
     @cached_property
     def matches(self) -> DataFrame:
-        return A.match_charges(self.feed_keys, self._dim(self.violent_catalog))
+        return A.match_charges(self.feed_keys, self.violent_catalog)
 
     @cached_property
     def violent_rows(self) -> DataFrame:
-        # Matches are at most (distinct feed codes) x (catalog variants that
-        # share a statute key): bounded by the catalog, not by the feed.
-        return self._cut(A.violent_charge_rows(self.flagged_slots, self._dim(self.matches)))
+        return self._cut(A.violent_charge_rows(self.flagged_slots, self.matches))
 
     @cached_property
     def duplicate_groups(self) -> DataFrame:
@@ -144,7 +116,7 @@ class Analysis:
 
     @cached_property
     def descriptions(self) -> DataFrame:
-        return self._dim(A.charge_descriptions(self.sources.charge_catalog))
+        return A.charge_descriptions(self.sources.charge_catalog)
 
     # -- cases -----------------------------------------------------------
     @cached_property
@@ -153,7 +125,7 @@ class Analysis:
 
     @cached_property
     def case_core(self) -> DataFrame:
-        return C.case_core(self.sources.case_summary, self.sources.arraignments, self.catalog)
+        return C.case_core(self.sources.case_summary, self.sources.arraignments, self.sources.charge_catalog)
 
     @cached_property
     def assembled_cases(self) -> DataFrame:
@@ -313,11 +285,11 @@ class Analysis:
 
     @cached_property
     def alerts(self) -> DataFrame:
-        return R.attach_alerts(self.cohort, self.sources.alert_links, self.alert_levels, self.config)
+        return R.attach_alerts(self.cohort, self.sources.alert_links, self.sources.alert_levels, self.config)
 
     @cached_property
     def gun_cases(self) -> DataFrame:
-        return R.gun_cases(self.cohort, self.sources.case_summary, self.catalog, self.config)
+        return R.gun_cases(self.cohort, self.sources.case_summary, self.sources.charge_catalog, self.config)
 
     @cached_property
     def repeat_detail(self) -> DataFrame:
@@ -326,18 +298,27 @@ class Analysis:
 
     # -- materialisation -------------------------------------------------
     def materialize(self, location: str | None = None) -> Tables:
-        """Write the three published tables under ``location`` (by default a
-        folder under the session's checkpoint directory) and return them
-        read back from the files."""
+        """Write the three published tables to a new folder under ``location``
+        (by default one under the session's checkpoint directory) and return
+        them read back from the files.
+
+        Earlier builds stay, so frames planned on them still run. The build
+        becomes the current one for its inputs and parameters when a pointer
+        to its folder is written, last; a stopped build is never read.
+        """
         spark = self.sources.arrest_feed.sparkSession
         root = location or table_root(spark, _source_tag(self.sources))
-        va = materialize(self._violent_arrest_rows(), "violent_arrests", root)
-        lc = materialize(self._liberty_case_rows(), "liberty_cases", root)
+        mark = self.fingerprint()
+        build = f"{root}/builds/{uuid.uuid4().hex}"
+        va = materialize(self._violent_arrest_rows(), "violent_arrests", build)
+        lc = materialize(self._liberty_case_rows(), "liberty_cases", build)
         # Each table is written once; later steps of this run, the cohort
         # above all, read the stored copy instead of a checkpoint of it.
         self.__dict__["violent_arrests"] = va
         self.__dict__["liberty_cases"] = lc
-        rd = materialize(self.repeat_detail, "repeat_detail", root)
+        rd = materialize(self.repeat_detail, "repeat_detail", build)
+        if mark is not None:
+            write_text(spark, f"{root}/current/{mark}", build)
         return Tables(va, lc, rd, self.config)
 
     def fingerprint(self) -> str | None:
@@ -358,45 +339,21 @@ class Analysis:
     def tables(self, location: str | None = None) -> Tables:
         """The three published tables, reused from ``location`` when they
         were built from the same source files with the same parameters,
-        else built and stored there.
-
-        The stamp naming the inputs is overwritten with a building marker
-        before a rebuild and with the inputs after it, so a stopped build is
-        never taken for a finished one.
-        """
+        else built and stored there."""
         spark = self.sources.arrest_feed.sparkSession
         root = location or table_root(spark, _source_tag(self.sources))
-        stamp = f"{root}/_built_from"
         mark = self.fingerprint()
-        if mark is not None and read_text(spark, stamp) == mark:
-            return Tables.read(spark, root, self.config)
-        write_text(spark, stamp, BUILDING)
-        tables = self.materialize(root)
-        if mark is not None:
-            write_text(spark, stamp, mark)
-        return tables
+        build = None if mark is None else read_text(spark, f"{root}/current/{mark}")
+        return Tables.read(spark, build, self.config) if build else self.materialize(root)
 
     def store(self, name: str, location: str) -> DataFrame:
-        """Rebuild and replace one published table under ``location``.
-
-        A valid stamp is replaced by the building marker while the table is
-        rewritten and restored afterwards (the rebuilt table is identical),
-        so a stopped rewrite leaves the tables marked as needing a rebuild.
-        """
-        spark = self.sources.arrest_feed.sparkSession
-        stamp = f"{location.rstrip('/')}/_built_from"
-        mark = self.fingerprint()
-        was_fresh = mark is not None and read_text(spark, stamp) == mark
-        if was_fresh:
-            write_text(spark, stamp, BUILDING)
+        """Build one published table and store it in a new folder under ``location``."""
         plans = {
             "violent_arrests": self._violent_arrest_rows,
             "liberty_cases": self._liberty_case_rows,
         }
-        table = materialize(plans[name]() if name in plans else getattr(self, name), name, location)
-        if was_fresh:
-            write_text(spark, stamp, mark)
-        return table
+        rows = plans[name]() if name in plans else getattr(self, name)
+        return materialize(rows, name, f"{location.rstrip('/')}/builds/{uuid.uuid4().hex}")
 
 
 def _source_tag(sources: Sources) -> str:

@@ -82,13 +82,12 @@ class RunConfig:
     # Width in days of the time bins that split each person's arrests and
     # cases in the interval join; 0 picks a width from start and as_of.
     interval_bin_days: int = 0
-    # Salt buckets for joins whose key can be very hot (one person id).
+    # Salts of every person in joins on the person id when ``hot_key_rows`` is 0.
     salt_buckets: int = 16
-    # Rows of one person above which a join on the person id spreads that
-    # person over up to ``salt_buckets`` tasks (the interval join counts per
-    # person and time bin). Only such hot keys are copied to every salt.
-    # With 0 the interval join relies on its time bins alone and the other
-    # person joins salt every key.
+    # Rows of one person that a join on the person id gives to one task (the
+    # interval join counts per person and time bin). A person with more rows
+    # is spread over as many tasks as that takes. With 0 the interval join
+    # relies on its time bins alone and the other joins salt every person.
     hot_key_rows: int = 200_000
 
     def with_(self, **changes) -> RunConfig:

@@ -298,13 +298,13 @@ def _cohort(spark: SparkSession, source_dir: str) -> tuple[Analysis, DataFrame]:
 def attach_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Alert labels of each repeat-cohort person."""
     run, cohort = _cohort(spark, source_dir)
-    return R.attach_alerts(cohort, run.sources.alert_links, run.alert_levels, run.config)
+    return R.attach_alerts(cohort, run.sources.alert_links, run.sources.alert_levels, run.config)
 
 
 def gun_cases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gun cases since the start date of each repeat-cohort person."""
     run, cohort = _cohort(spark, source_dir)
-    return R.gun_cases(cohort, run.sources.case_summary, run.catalog, run.config)
+    return R.gun_cases(cohort, run.sources.case_summary, run.sources.charge_catalog, run.config)
 
 
 # -- reports -----------------------------------------------------------------

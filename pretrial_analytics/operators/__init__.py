@@ -2,7 +2,6 @@
 
 from pretrial_analytics.operators.intervals import interval_join
 from pretrial_analytics.operators.joins import (
-    bounded_broadcast,
     hot_key_salts,
     salted_left_join,
     salted_semi_join,
@@ -21,7 +20,6 @@ from pretrial_analytics.operators.tabulate import (
 __all__ = [
     "append_totals",
     "average_rank",
-    "bounded_broadcast",
     "distinct_histogram",
     "entity_means",
     "hot_key_salts",

@@ -16,10 +16,8 @@ and a far-future end date cannot make an interval explode into many bins.
 A key can be so hot that even one of its bins is too much for a task. With
 ``hot_rows`` set, the (key, bin) groups holding more events than that are
 split further: their events are spread over several salts by a hash of the
-row, and their intervals are copied once per salt. The list of hot groups
-is cut to ``HOT_KEYS_MAX`` entries before it is broadcast, so its size is
-bounded whatever the data; groups beyond the cut join unsalted, with the
-same result.
+row, one salt per ``hot_rows`` events, and their intervals are copied once
+per salt.
 """
 
 from __future__ import annotations
@@ -50,7 +48,6 @@ def interval_join(
     until: date,
     bin_days: int,
     hot_rows: int = 0,
-    max_salts: int = 1,
 ) -> DataFrame:
     """Rows of ``events`` paired with every row of ``intervals`` such that the
     keys are equal and non-NULL and ``start <= point <= end``.
@@ -58,8 +55,7 @@ def interval_join(
     Both bounds are inclusive; callers derive stricter tests from the output.
     Intervals with a NULL bound or an end before their start match nothing.
     ``origin`` and ``until`` set the clamp window of the time bins and
-    ``bin_days`` their width; ``hot_rows`` (0 for off) and ``max_salts``
-    split hot groups. They change the cost, never the result.
+    ``bin_days`` their width; ``hot_rows`` (0 for off) splits hot groups. They change the cost, never the result.
     The output has the key once, then the other columns of both sides.
     """
     width = max(1, int(bin_days))
@@ -83,8 +79,8 @@ def interval_join(
         )
     )
     on = [key, BIN]
-    if hot_rows > 0 and max_salts > 1:
-        ev, iv = _salt_hot_groups(ev, iv, key, int(hot_rows), int(max_salts))
+    if hot_rows > 0:
+        ev, iv = _salt_hot_groups(ev, iv, key, int(hot_rows))
         on.append(SALT)
     joined = ev.join(iv, on=on, how="inner")
     return joined.filter(
@@ -93,10 +89,10 @@ def interval_join(
 
 
 def _salt_hot_groups(
-    ev: DataFrame, iv: DataFrame, key: str, hot_rows: int, max_salts: int
+    ev: DataFrame, iv: DataFrame, key: str, hot_rows: int
 ) -> tuple[DataFrame, DataFrame]:
     """Events and intervals with a salt column: 0 everywhere except in hot
     (key, bin) groups, whose events get one of several salts by a hash of
     the whole row and whose intervals are copied to each of them."""
-    hot = hot_key_salts(ev, [key, BIN], hot_rows, max_salts)
+    hot = hot_key_salts(ev, [key, BIN], hot_rows)
     return with_salt(ev, hot, [key, BIN], ev.columns), replicated(iv, hot, [key, BIN])

@@ -1,5 +1,4 @@
-"""Join helpers that stay safe at scale: size-checked broadcasts and salted
-joins that spread hot keys over several tasks."""
+"""Join helpers that stay safe at scale: salted joins that spread hot keys over several tasks."""
 
 from __future__ import annotations
 
@@ -11,40 +10,20 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 SALTS = "_salts"
 
-# Most hot key values that are salted; the hottest are kept.
-HOT_KEYS_MAX = 1024
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The count stops at ``max_rows + 1``, so the check is cheap even when the
-    frame is large; a larger frame is returned unmarked and joins by shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def hot_key_salts(
-    facts: DataFrame, on: Sequence[str], hot_rows: int, max_salts: int
-) -> DataFrame:
+def hot_key_salts(facts: DataFrame, on: Sequence[str], hot_rows: int) -> DataFrame:
     """The hot values of the key columns ``on`` in ``facts``, each with its
-    number of salts, marked for broadcast.
+    number of salts.
 
     A value is hot when more than ``hot_rows`` rows carry it; it gets one
-    salt per ``hot_rows`` rows, at most ``max_salts``. Counting runs with
-    map-side partial counts, and only the ``HOT_KEYS_MAX`` hottest values
-    are kept, so the broadcast list is bounded whatever the data. Values
-    beyond the cut keep a single salt, which changes the cost, not the
-    result.
+    salt per ``hot_rows`` rows, so every task's share stays below that
+    whatever the table's size. Counting runs with map-side partial counts.
     """
     counts = facts.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows"))
     hot = counts.filter(F.col("_rows") > F.lit(hot_rows))
     for c in on:
         hot = hot.filter(F.col(c).isNotNull())
-    salts = F.least(F.ceil(F.col("_rows") / F.lit(hot_rows)), F.lit(max_salts)).cast("int")
-    top = hot.orderBy(F.col("_rows").desc(), *on).limit(HOT_KEYS_MAX)
-    return F.broadcast(top.select(*on, salts.alias(SALTS)))
+    return hot.select(*on, F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias(SALTS))
 
 
 def with_salt(facts: DataFrame, hot: DataFrame, on: Sequence[str], salt_from: Sequence[str]) -> DataFrame:
@@ -85,7 +64,7 @@ def _salted_sides(
         )
         copies = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
         return salted, copies
-    hot = hot_key_salts(facts, [on], int(hot_rows), buckets)
+    hot = hot_key_salts(facts, [on], int(hot_rows))
     return with_salt(facts, hot, [on], salt_from), replicated(lookup, hot, [on])
 
 
@@ -99,13 +78,13 @@ def salted_semi_join(
     hot_rows: int | None = None,
 ) -> DataFrame:
     """Semi (or anti) join of ``facts`` to the distinct values of ``keys[on]``,
-    with the key salted so that one very frequent value is spread over up to
-    ``buckets`` tasks instead of landing in one.
+    with the key salted so that one very frequent value is spread over many
+    tasks instead of landing in one.
 
     Each fact row gets a salt from a hash of ``salt_from``; each key is
     copied once per salt. With ``hot_rows`` set, only keys carried by more
-    than ``hot_rows`` fact rows are salted and copied; with None or 0 every
-    key is. Rows with a NULL key never match.
+    than ``hot_rows`` fact rows are salted and copied, once per ``hot_rows``
+    rows; with None or 0 every key gets ``buckets`` salts. Rows with a NULL key never match.
     """
     distinct_keys = keys.select(on).filter(F.col(on).isNotNull()).distinct()
     salted_facts, salted_keys = _salted_sides(facts, distinct_keys, on, salt_from, buckets, hot_rows)
@@ -121,8 +100,7 @@ def salted_left_join(
     hot_rows: int | None = None,
 ) -> DataFrame:
     """Left join of ``facts`` to ``lookup`` (one row per ``on`` value), with
-    the key salted so that a very frequent value is spread over up to
-    ``buckets`` tasks. Lookup rows are copied once per salt of their key
+    the key salted so that a very frequent value is spread over many tasks. Lookup rows are copied once per salt of their key
     (only hot keys with ``hot_rows`` set, see ``salted_semi_join``); rows
     of ``facts`` with a NULL key keep NULL lookup columns."""
     present = lookup.filter(F.col(on).isNotNull())

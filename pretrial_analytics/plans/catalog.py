@@ -31,7 +31,7 @@ def violent_catalog(catalog: DataFrame, modifiers: DataFrame, config: RunConfig)
     """
     clean = F.col("charge_clean")
     retired = F.coalesce(
-        (F.col("is_active") == F.lit(0)) & (F.col("last_updated") <= F.lit(config.catalog_retired_by)),
+        (F.col("is_active") == F.lit(0)) & (F.col("last_updated") <= F.lit(str(config.catalog_retired_by)).cast("timestamp_ntz")),
         F.lit(False),
     )
     override = clean.startswith(ASSAULT_OVERRIDE)

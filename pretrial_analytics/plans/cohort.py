@@ -81,7 +81,7 @@ def gun_cases(
         F.col("mod_id").alias("top_mod_id")
     )
     cases = (
-        case_summary.filter(F.year("arrest_date") >= F.lit(config.start.year))
+        case_summary.filter(F.col("arrest_date") >= F.lit(config.start.replace(month=1, day=1)))
         .select(squish(F.col("person_id")).alias("person_id"), "case_id", "top_mod_id")
         .join(gun_charges, on="top_mod_id", how="left_semi")
     )

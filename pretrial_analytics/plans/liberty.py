@@ -66,7 +66,6 @@ def arrest_case_pairs(arrests: DataFrame, spans: DataFrame, config: RunConfig) -
         until=config.as_of,
         bin_days=config.bin_days,
         hot_rows=config.hot_key_rows,
-        max_salts=config.salt_buckets,
     )
     strict = (F.col("offense_date") > F.col("start_date")) & F.col("offense_ts").isNotNull()
     return pairs.withColumn("strict", strict.cast("int"))
@@ -210,5 +209,4 @@ def at_liberty_pairs_for_report(
         until=config.as_of,
         bin_days=config.bin_days,
         hot_rows=config.hot_key_rows,
-        max_salts=config.salt_buckets,
     )

@@ -122,9 +122,11 @@ def yearly_summary(
     yearly = joined.withColumns(
         {"year": year_label(F.col("offense_year"), config.as_of), "_order": _year_order()}
     )
-    totals = joined.groupBy(*by).agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counts]
-    ).withColumns({"year": F.lit(TOTAL), "_order": F.lit(10**7)})
+    totals = joined.groupBy(*by).agg(*[F.sum(c).alias(c) for c in counts])
+    if by_borough:  # one without a year in the report still has its total
+        every = F.explode(F.array(*[F.lit(b) for b in boroughs or config.boroughs]))
+        totals = joined.sparkSession.range(1).select(every.alias("borough")).join(totals, on="borough", how="left")
+    totals = totals.select(*by, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts]).withColumns({"year": F.lit(TOTAL), "_order": F.lit(10**7)})
     rows = yearly.drop("offense_year").unionByName(totals)
     out = rows.withColumns(
         {
@@ -356,7 +358,8 @@ def _rearrest_shares(
 ) -> DataFrame:
     """Per arraignment year and value of ``by``: released cases, those with
     at least one violent arrest of the person while the case was pending,
-    their share, and the violent arrests made during those cases; ``rank_name``
+    their share, and the violent arrests summed over the cases (an arrest during
+    three pending cases counts three times); ``rank_name``
     is the value's position in ``order``, NULL for values outside it, which
     sort last. A case with several closing dates is counted once."""
     cases = liberty_cases.select(
@@ -365,7 +368,7 @@ def _rearrest_shares(
     counts = cases.groupBy("arraign_year", by).agg(
         F.count(F.lit(1)).cast("long").alias("cases"),
         F.count_if(F.col("violent_arrests") > 0).cast("long").alias("rearrested_cases"),
-        F.coalesce(F.sum("violent_arrests"), F.lit(0)).cast("long").alias("violent_arrests"),
+        F.coalesce(F.sum("violent_arrests"), F.lit(0)).cast("long").alias("arrests_over_cases"),
     )
     position = F.array_position(F.array(*[F.lit(v) for v in order]), F.col(by))
     return counts.select(
@@ -376,7 +379,7 @@ def _rearrest_shares(
         "cases",
         "rearrested_cases",
         percent_text(F.col("rearrested_cases"), F.col("cases")).alias("rearrested_pct"),
-        "violent_arrests",
+        "arrests_over_cases",
     ).orderBy(
         _year_order("arraign_year"), F.col(rank_name).asc_nulls_last(), F.col(by).asc_nulls_last()
     ).drop("arraign_year")
@@ -385,7 +388,7 @@ def _rearrest_shares(
 def released_case_outcomes(liberty_cases: DataFrame, config: RunConfig) -> DataFrame:
     """Per arraignment year and release status: released cases, those with
     at least one violent arrest of the person while the case was pending,
-    their share, and the violent arrests made during those cases."""
+    their share, and the violent arrests summed over the cases."""
     return _rearrest_shares(liberty_cases, "release_status", "status_rank", config.release_statuses, config)
 
 

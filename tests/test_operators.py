@@ -57,16 +57,15 @@ def test_interval_join_matches_brute_force(spark, events, intervals, width):
     events=st.lists(st.tuples(key, day), max_size=40),
     intervals=st.lists(st.tuples(key, st.one_of(st.none(), day), st.one_of(st.none(), day)), max_size=12),
     hot_rows=st.sampled_from([1, 2, 5]),
-    max_salts=st.sampled_from([2, 3, 8]),
 )
-def test_salted_interval_join_matches_brute_force(spark, events, intervals, hot_rows, max_salts):
+def test_salted_interval_join_matches_brute_force(spark, events, intervals, hot_rows):
     # Events repeat exactly, so equal rows share a salt and must still pair once each.
     events = events + events[:5]
     ev = spark.createDataFrame([(i % 30, k, d) for i, (k, d) in enumerate(events)], "eid int, k string, d date")
     iv = spark.createDataFrame([(j, k, s, e) for j, (k, s, e) in enumerate(intervals)],
                                "iid int, k string, s date, e date")
     got = sorted((r["eid"], r["iid"]) for r in
-                 interval_join(ev, iv, "k", "d", "s", "e", ORIGIN, UNTIL, 30, hot_rows, max_salts).collect())
+                 interval_join(ev, iv, "k", "d", "s", "e", ORIGIN, UNTIL, 30, hot_rows).collect())
     want = sorted(
         (i % 30, j)
         for i, (k1, d) in enumerate(events)
@@ -79,12 +78,12 @@ def test_salted_interval_join_matches_brute_force(spark, events, intervals, hot_
 def test_hot_groups_are_spread_over_salts(spark):
     ev = spark.createDataFrame([(i, "hot", date(2019, 3, 1)) for i in range(200)], "eid int, k string, d date")
     iv = spark.createDataFrame([(1, "hot", date(2019, 1, 1), date(2019, 6, 1))], "iid int, k string, s date, e date")
-    plan = interval_join(ev, iv, "k", "d", "s", "e", ORIGIN, UNTIL, 30, 10, 8)
+    plan = interval_join(ev, iv, "k", "d", "s", "e", ORIGIN, UNTIL, 30, 10)
     assert plan.count() == 200
     salted_ev, _ = intervals._salt_hot_groups(
-        ev.withColumn(intervals.BIN, F.lit(0)), iv.withColumn(intervals.BIN, F.lit(0)), "k", 10, 8
+        ev.withColumn(intervals.BIN, F.lit(0)), iv.withColumn(intervals.BIN, F.lit(0)), "k", 10
     )
-    assert salted_ev.select(intervals.SALT).distinct().count() == 8
+    assert salted_ev.select(intervals.SALT).distinct().count() == 20
 
 
 def test_interval_join_keeps_far_future_ends_cheap(spark):
@@ -169,10 +168,10 @@ def test_salted_joins_equal_plain_joins(spark, hot_rows):
 
 def test_only_hot_keys_are_copied(spark):
     facts = spark.createDataFrame([(i, "hot" if i < 90 else f"k{i}") for i in range(100)], "id int, k string")
-    hot = {r["k"]: r[joins.SALTS] for r in hot_key_salts(facts, ["k"], 10, 4).collect()}
-    assert hot == {"hot": 4}
+    hot = {r["k"]: r[joins.SALTS] for r in hot_key_salts(facts, ["k"], 10).collect()}
+    assert hot == {"hot": 9}
     keys = spark.createDataFrame([("hot",), ("k95",)], "k string")
-    copies = joins.replicated(keys, hot_key_salts(facts, ["k"], 10, 4), ["k"])
+    copies = joins.replicated(keys, hot_key_salts(facts, ["k"], 10), ["k"])
     assert sorted((r["k"], r[joins.SALT]) for r in copies.collect()) == [
-        ("hot", 0), ("hot", 1), ("hot", 2), ("hot", 3), ("k95", 0)
+        *(("hot", salt) for salt in range(9)), ("k95", 0)
     ]

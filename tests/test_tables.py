@@ -1,35 +1,91 @@
-"""Stored tables are reused only while the source files are unchanged."""
+"""Stored tables are reused only for the same source files and parameters."""
 
 from __future__ import annotations
 
 import shutil
+from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
-from pretrial_analytics import jobs
-from pretrial_analytics.sources import table_root
-from pretrial_analytics.sources.files import exists, read_text, size_and_mtime, sizes_and_mtimes
+from pretrial_analytics import Analysis, RunConfig, jobs
+from pretrial_analytics.functions.dates import parse_iso_date
+from pretrial_analytics.plans.catalog import violent_catalog
+from pretrial_analytics.plans.reports import borough_summaries_all
+from pretrial_analytics.sources.files import size_and_mtime, sizes_and_mtimes
 
 
-def test_reports_rebuild_when_a_source_changes(spark, data_dir, tmp_path):
-    folder = str(tmp_path / "sources")
-    shutil.copytree(f"{data_dir}/sf0.001", folder)
-    stamp = f"{table_root(spark, folder)}/_built_from"
+@pytest.fixture
+def folder(data_dir, tmp_path) -> str:
+    """A copy of the source tables that can be changed."""
+    for path in Path(data_dir, "sf0.001").iterdir():
+        shutil.copyfile(path, tmp_path / path.name)
+    return str(tmp_path)
 
-    first = sorted(map(tuple, jobs.alert_counts(spark, folder).collect()))
-    assert first and exists(spark, stamp)
-    mark = read_text(spark, stamp)
 
-    # Rebuilding one table keeps the stamp: the rebuilt table is identical.
-    jobs.repeat_detail(spark, folder).count()
-    assert read_text(spark, stamp) == mark
-    assert sorted(map(tuple, jobs.alert_counts(spark, folder).collect())) == first
+def rows(frame) -> list[tuple]:
+    return sorted(map(tuple, frame.collect()))
 
-    # Emptying the alert links changes the source files, so reports rebuild.
+
+def test_reports_rebuild_when_a_source_changes(spark, folder):
+    first = rows(jobs.alert_counts(spark, folder))
+    assert first and rows(jobs.alert_counts(spark, folder)) == first
     links = pq.read_table(f"{folder}/alert_links.parquet")
     pq.write_table(links.slice(0, 0), f"{folder}/alert_links.parquet")
     assert jobs.alert_counts(spark, folder).collect() == []
-    assert read_text(spark, stamp) != mark
+
+
+def test_other_parameters_leave_earlier_results_and_planned_frames(spark, folder):
+    first = rows(jobs.arrests_per_person(spark, folder))
+    planned = jobs.arrests_per_person(spark, folder)
+    other = RunConfig(focus_borough="K")
+    jobs.report_run(spark, folder, f"{folder}/reports", config=other).collect()
+    jobs.violent_arrests(spark, folder).count()
+    assert rows(planned) == first == rows(jobs.arrests_per_person(spark, folder))
+
+
+def test_a_stopped_build_is_not_read(spark, folder, monkeypatch):
+    class Stop(Exception):
+        pass
+
+    def stop(self):
+        raise Stop
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Analysis, "_liberty_case_rows", stop)
+        with pytest.raises(Stop):
+            jobs.alert_counts(spark, folder)
+    assert jobs.alert_counts(spark, folder).collect()
+
+
+def test_every_borough_has_a_total(spark, folder):
+    run = Analysis.load(spark, folder)
+    arrests = run.violent_arrests.where("borough = 'K'")
+    totals = borough_summaries_all(arrests, run.liberty_cases, run.config).where("year = 'Total'").collect()
+    assert [r.borough for r in totals] == sorted(run.config.boroughs)
+    assert all(r.arrests == 0 for r in totals if r.borough != "K")
+
+
+def test_catalog_cutoff_ignores_the_session_time_zone(spark):
+    config = RunConfig()
+    row = (1, "PL 160.10(1)", "Felony", 1, 1, 0, datetime(2018, 1, 8))
+    catalog = spark.createDataFrame(
+        [row], "mod_id long, charge_clean string, category string, is_vfo int, is_office_violent int, is_active int, last_updated timestamp_ntz"
+    )
+    modifiers = spark.createDataFrame([(1, 0, 0, 0, 0)], "mod_id long, is_attempt int, is_smo int, is_terror int, is_hate int")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert violent_catalog(catalog, modifiers, config).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_date_with_a_line_feed_is_no_date(spark):
+    texts = spark.createDataFrame([("2019-02-03",), ("2019-02-03\n",)], "t string")
+    assert [r[0] for r in texts.select(parse_iso_date(texts.t)).collect()] == [date(2019, 2, 3), None]
 
 
 def test_folder_listing_matches_file_status(spark, tmp_path):
