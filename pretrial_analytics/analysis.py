@@ -2,8 +2,8 @@
 frame, each built once and shared.
 
 All frames are lazy. Asking for ``violent_arrests`` and ``liberty_cases``
-from the same run yields plans that share the same subtrees (the interval
-join above all), which Spark can reuse within a query. ``materialize``
+from the same run yields plans that share the same subtrees, which Spark can
+reuse within a query. ``materialize``
 writes the three published tables and returns a run whose tables are read
 back from the files, which cuts the lineage for the reports.
 """
@@ -176,19 +176,11 @@ class Analysis:
 
     @cached_property
     def arrest_facts(self) -> DataFrame:
-        return L.arrest_facts(self.pairs, self.config)
+        return L.arrest_facts(self.pairing_arrests, self.case_spans, self.sources.charge_catalog, self.config)
 
     @cached_property
-    def most_serious_pending(self) -> DataFrame:
-        return L.most_serious_pending(self.arrest_facts)
-
-    @cached_property
-    def case_arrest_counts(self) -> DataFrame:
-        return L.case_arrest_counts(self.pairs, self.config)
-
-    @cached_property
-    def case_charge_lists(self) -> DataFrame:
-        return L.case_charge_lists(self.pairs, self.config)
+    def case_facts(self) -> DataFrame:
+        return L.case_facts(self.pairing_arrests, self.case_spans, self.config)
 
     # -- published tables ------------------------------------------------
     @cached_property
@@ -201,44 +193,12 @@ class Analysis:
     def _violent_arrest_rows(self) -> DataFrame:
         """The plan of ``violent_arrests``, not yet cut.
 
-        Charge rows, arrest attributes and arrest facts are all keyed by
-        ``arrest_id``; the lookups of descriptions are broadcast.
+        Charge rows and arrest facts are both keyed by ``arrest_id``.
         """
-        attrs = self.eligible.select("arrest_id", "person_id", "offense_date", "borough")
-        facts = self.arrest_facts.select(
-            "arrest_id",
-            "at_liberty",
-            "out_on_bail",
-            "open_cases",
-            *[
-                F.when((F.col("at_liberty") == 1) & (F.col("has_top") == 1), F.col(f"best.{c}")).alias(c)
-                for c in ("pending_category", "pending_charge", "pending_text", "pending_case_id")
-            ],
-        )
-        rows = (
-            self.kept_rows.join(attrs, on="arrest_id", how="inner")
-            .join(self.descriptions, on="charge_code", how="left")
-            .join(facts, on="arrest_id", how="left")
-        )
-        return rows.select(
-            "arrest_id",
-            "person_id",
-            "charge_order",
-            "charge_code",
-            "offense_date",
-            "borough",
-            "is_vfo",
-            "is_office_violent",
-            "description",
-            "category",
-            F.coalesce(F.col("at_liberty"), F.lit(0)).alias("at_liberty"),
-            F.coalesce(F.col("open_cases"), F.lit(0)).cast("long").alias("open_cases"),
-            F.coalesce(F.col("out_on_bail"), F.lit(0)).alias("out_on_bail"),
-            "pending_category",
-            "pending_charge",
-            "pending_text",
-            "pending_case_id",
+        rows = self.kept_rows.join(self.arrest_facts, on="arrest_id", how="inner").join(
+            self.descriptions, on="charge_code", how="left"
         )
+        return rows.select(*VIOLENT_ARRESTS.fieldNames())
 
     @cached_property
     def liberty_cases(self) -> DataFrame:
@@ -255,10 +215,7 @@ class Analysis:
         cfg = self.config
         # Only persons with released cases are replicated by the salted join.
         history = self.conviction_history
-        cases = (
-            self.released_cases.join(self.case_arrest_counts, on="case_id", how="left")
-            .join(self.case_charge_lists, on="case_id", how="left")
-        )
+        cases = self.released_cases.join(self.case_facts, on="case_id", how="left")
         cases = salted_left_join(cases, history, "person_id", ["case_id"], cfg.salt_buckets, cfg.hot_key_rows)
         return cases.select(
             "case_id",

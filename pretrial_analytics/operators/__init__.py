@@ -1,5 +1,6 @@
-"""Reusable DataFrame operators: interval join, skew-safe joins and tabulation."""
+"""Reusable DataFrame operators: interval join, calendar blocks, skew-safe joins and tabulation."""
 
+from pretrial_analytics.operators.blocks import blocks_of_day, blocks_of_span
 from pretrial_analytics.operators.intervals import interval_join
 from pretrial_analytics.operators.joins import (
     hot_key_salts,
@@ -20,6 +21,8 @@ from pretrial_analytics.operators.tabulate import (
 __all__ = [
     "append_totals",
     "average_rank",
+    "blocks_of_day",
+    "blocks_of_span",
     "distinct_histogram",
     "entity_means",
     "hot_key_salts",

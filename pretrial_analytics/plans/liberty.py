@@ -2,9 +2,10 @@
 both sides: at-liberty flags and the most serious pending case per arrest,
 arrest counts and charge lists per case.
 
-Every fact comes from one interval join, computed once: each violent arrest
-against every released case of the same person whose pending interval
-holds the offense date.
+The facts are aggregates over calendar blocks: arrests are first reduced to
+one row per person and day, cases to one per person and interval, and neither
+side is paired with the other. Only the listings of pairs
+(``arrest_case_pairs`` and ``next_pending_charge``) build pairs.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pretrial_analytics.config import RunConfig
-from pretrial_analytics.operators import interval_join
+from pretrial_analytics.operators import blocks_of_day, blocks_of_span, interval_join
 
 _LAST = 2**31 - 1  # sorts after every real value of an int sort key
 
@@ -35,8 +36,8 @@ def arrest_case_pairs(arrests: DataFrame, spans: DataFrame, config: RunConfig) -
     the case's pending interval, both ends included.
 
     ``strict`` marks the pairs that count as at liberty: the offense falls
-    after the arraignment day and its time is known. Case attributes ride
-    along so that no later step joins back to the cases. A person id
+    after the arraignment day and its time is known. The keys that order a
+    person's cases ride along for ``next_pending_charge``. A person id
     shared by many rows pairs them all; the time bins of the interval join
     keep such a key from landing in one task, and a bin still holding more
     than ``hot_key_rows`` arrests is split over salted tasks.
@@ -46,17 +47,12 @@ def arrest_case_pairs(arrests: DataFrame, spans: DataFrame, config: RunConfig) -
         "person_id",
         "start_date",
         "end_date",
-        "release_status",
-        "bail_amount",
-        "category",
         "class_order",
         "score",
         "top_mod_id",
-        "charge_clean",
-        "description",
     )
     pairs = interval_join(
-        arrests,
+        arrests.select("arrest_id", "person_id", "offense_date", "offense_ts"),
         case_side,
         key="person_id",
         point="offense_date",
@@ -90,45 +86,91 @@ def seriousness_key(config: RunConfig) -> Column:
     )
 
 
-def arrest_facts(pairs: DataFrame, config: RunConfig) -> DataFrame:
-    """Per arrest with at least one pair: at-liberty and bail flags, the
-    number of open cases, and the most serious pending case.
+def _closed(spans: DataFrame) -> DataFrame:
+    """Spans of a known person that hold at least one day."""
+    return spans.filter(F.col("person_id").isNotNull() & (F.col("start_date") <= F.col("end_date")))
 
-    ``at_liberty`` and ``open_cases`` count strict pairs only; pairs are
-    unique per (arrest, case), so open cases are a plain sum. Bail counts
-    when the amount exceeds 1 or the status is exactly Bail. The most
-    serious case is a ``min`` over a struct sort key, an aggregate with
-    map-side partial results, so no arrest's candidates are gathered in
-    one place. It considers every pair, the arraignment day included.
+
+def _pending_by_day(days: DataFrame, spans: DataFrame, config: RunConfig) -> DataFrame:
+    """Per person and day of ``days``: the released cases pending, whether one
+    carries bail, and the most serious one.
+
+    Bail counts when the amount exceeds 1 or the status is exactly Bail. The
+    arraignment day counts for the most serious case alone, so it enters as a
+    block of its own with no case to count.
     """
-    strict = F.col("strict") == F.lit(1)
     bail = (F.col("bail_amount") > F.lit(1)) | (F.col("release_status") == F.lit("Bail"))
-    best = F.struct(
-        seriousness_key(config).alias("key"),
-        F.col("case_id").alias("pending_case_id"),
-        F.col("category").alias("pending_category"),
-        F.col("charge_clean").alias("pending_charge"),
-        F.col("description").alias("pending_text"),
-    )
-    return pairs.groupBy("arrest_id").agg(
-        F.max(F.col("strict")).alias("at_liberty"),
-        F.coalesce(F.max((strict & F.coalesce(bail, F.lit(False))).cast("int")), F.lit(0)).alias(
-            "out_on_bail"
-        ),
-        F.sum(F.col("strict")).cast("long").alias("open_cases"),
-        F.max("has_top").alias("has_top"),
+    best = F.struct(seriousness_key(config).alias("key"), "case_id", "category", "top_mod_id")
+    by_span = _closed(spans).groupBy("person_id", "start_date", "end_date").agg(
+        F.count(F.lit(1)).alias("cases"),
+        F.coalesce(F.max(bail.cast("int")), F.lit(0)).alias("bail"),
         F.min(best).alias("best"),
     )
+    first_day = by_span.select(
+        "person_id",
+        F.element_at(blocks_of_day(F.col("start_date")), 1).alias("block"),
+        F.lit(0).cast("long").alias("cases"),
+        F.lit(0).alias("bail"),
+        "best",
+    )
+    later_days = by_span.select(
+        "person_id",
+        F.explode(blocks_of_span(F.date_add("start_date", 1), F.col("end_date"))).alias("block"),
+        "cases",
+        "bail",
+        "best",
+    )
+    combined = [F.sum("cases").alias("cases"), F.max("bail").alias("bail"), F.min("best").alias("best")]
+    per_block = first_day.unionByName(later_days).groupBy("person_id", "block").agg(*combined)
+    return (
+        days.withColumn("block", F.explode(blocks_of_day(F.col("offense_date"))))
+        .join(per_block, on=["person_id", "block"], how="inner")
+        .groupBy("person_id", "offense_date")
+        .agg(*combined)
+    )
 
 
-def most_serious_pending(facts: DataFrame) -> DataFrame:
-    """Most serious pending case of at-liberty arrests with a violent top charge."""
-    return facts.filter((F.col("at_liberty") == 1) & (F.col("has_top") == 1)).select(
+def arrest_facts(arrests: DataFrame, spans: DataFrame, catalog: DataFrame, config: RunConfig) -> DataFrame:
+    """Every violent arrest with its person, date and borough, its at-liberty
+    and bail flags, the number of open cases, and, for an at-liberty arrest
+    with a violent top charge, the most serious pending case.
+
+    An arrest without a known offense time never counts as at liberty.
+    """
+    timed = arrests.filter(F.col("offense_ts").isNotNull())
+    days = timed.filter(F.col("person_id").isNotNull()).select("person_id", "offense_date").distinct()
+    known = F.col("offense_ts").isNotNull()
+    facts = arrests.join(_pending_by_day(days, spans, config), on=["person_id", "offense_date"], how="left").select(
         "arrest_id",
-        "best.pending_case_id",
-        "best.pending_category",
-        "best.pending_charge",
-        "best.pending_text",
+        "person_id",
+        "offense_date",
+        "borough",
+        F.when(known, F.col("cases")).otherwise(F.lit(0)).alias("cases"),
+        F.when(known, F.col("bail")).otherwise(F.lit(0)).alias("bail"),
+        F.when(known & (F.col("cases") > 0) & (F.col("has_top") == 1), F.col("best")).alias("best"),
+    )
+    charges = catalog.select(
+        F.col("mod_id").alias("top_mod_id"),
+        F.col("charge_clean").alias("pending_charge"),
+        F.col("description").alias("pending_text"),
+    )
+    open_cases = F.coalesce(F.col("cases"), F.lit(0)).cast("long")
+    return (
+        facts.withColumn("top_mod_id", F.col("best.top_mod_id"))
+        .join(charges, on="top_mod_id", how="left")
+        .select(
+            "arrest_id",
+            "person_id",
+            "offense_date",
+            "borough",
+            (open_cases > 0).cast("int").alias("at_liberty"),
+            F.coalesce(F.col("bail"), F.lit(0)).alias("out_on_bail"),
+            open_cases.alias("open_cases"),
+            F.col("best.category").alias("pending_category"),
+            "pending_charge",
+            "pending_text",
+            F.col("best.case_id").alias("pending_case_id"),
+        )
     )
 
 
@@ -146,29 +188,50 @@ def next_pending_charge(pairs: DataFrame) -> DataFrame:
     )
 
 
-def case_arrest_counts(pairs: DataFrame, config: RunConfig) -> DataFrame:
-    """Per released case with strict pairs: distinct violent arrests of the
-    person during the case, citywide and in the focus borough."""
-    strict = pairs.filter(F.col("strict") == F.lit(1))
-    return strict.groupBy("case_id").agg(
-        F.count(F.lit(1)).cast("long").alias("violent_arrests"),
-        F.sum((F.col("borough") == F.lit(config.focus_borough)).cast("long")).alias("focus_arrests"),
-    )
-
-
-def case_charge_lists(pairs: DataFrame, config: RunConfig) -> DataFrame:
-    """Per released case with strict pairs: its arrests' distinct violent
-    codes, sorted, joined by `` / `` and cut to ``charge_list_max_chars``.
+def case_facts(arrests: DataFrame, spans: DataFrame, config: RunConfig) -> DataFrame:
+    """Per released case with violent arrests of its person after the
+    arraignment day and until it closes: their number, citywide and in the
+    focus borough, and their distinct violent codes, sorted, joined by `` / ``
+    and cut to ``charge_list_max_chars``.
 
-    Codes are exploded and collected as a set, which de-duplicates map-side:
-    a case's buffer never holds more than the distinct codes.
+    An arrest's first code stands for the arrest in the counts, so arrests and
+    codes are reduced to person and day in one aggregate.
     """
-    codes = pairs.filter(F.col("strict") == F.lit(1)).select(
-        "case_id", F.explode("codes").alias("charge_code")
+    timed = arrests.filter(F.col("offense_ts").isNotNull() & F.col("person_id").isNotNull())
+    arrest = (F.coalesce(F.col("pos"), F.lit(0)) == F.lit(0)).cast("long")
+    per_day = (
+        timed.select("person_id", "offense_date", "borough", F.posexplode_outer("codes").alias("pos", "code"))
+        .groupBy("person_id", "offense_date")
+        .agg(
+            F.sum(arrest).alias("violent_arrests"),
+            F.sum(F.when(F.col("borough") == F.lit(config.focus_borough), arrest).otherwise(F.lit(0))).alias("focus_arrests"),
+            F.collect_set("code").alias("codes"),
+        )
+    )
+    combined = [
+        F.sum("violent_arrests").alias("violent_arrests"),
+        F.sum("focus_arrests").alias("focus_arrests"),
+        F.array_distinct(F.flatten(F.collect_list("codes"))).alias("codes"),
+    ]
+    per_block = (
+        per_day.withColumn("block", F.explode(blocks_of_day(F.col("offense_date"))))
+        .groupBy("person_id", "block")
+        .agg(*combined)
     )
-    listed = F.array_join(F.array_sort(F.collect_set("charge_code")), " / ")
-    return codes.groupBy("case_id").agg(
-        F.substring(listed, 1, config.charge_list_max_chars).alias("charge_list")
+    span = ["person_id", "start_date", "end_date"]
+    per_span = (
+        _closed(spans).select(*span).distinct()
+        .withColumn("block", F.explode(blocks_of_span(F.date_add("start_date", 1), F.col("end_date"))))
+        .join(per_block, on=["person_id", "block"], how="inner")
+        .groupBy(*span)
+        .agg(*combined)
+    )
+    listed = F.array_join(F.array_sort("codes"), " / ")
+    return spans.select("case_id", *span).join(per_span, on=span, how="inner").select(
+        "case_id",
+        "violent_arrests",
+        "focus_arrests",
+        F.when(F.size("codes") > 0, F.substring(listed, 1, config.charge_list_max_chars)).alias("charge_list"),
     )
 
 
@@ -177,30 +240,56 @@ def burglary_flag(charge_list: Column, pattern: str) -> Column:
     return F.coalesce(charge_list.contains(pattern).cast("int"), F.lit(0))
 
 
-def at_liberty_pairs_for_report(
-    arrests: DataFrame, cases: DataFrame, config: RunConfig
-) -> DataFrame:
-    """Pairs of at-liberty top-charge arrests and released cases with
-    violent arrests, rebuilt from the two published tables.
+def rearrest_cases(cases: DataFrame, config: RunConfig) -> DataFrame:
+    """Rows of ``liberty_cases`` with violent arrests as one pending interval
+    per case, which runs to its latest closing date."""
+    return (
+        cases.filter(F.col("person_id").isNotNull() & (F.col("violent_arrests") > F.lit(0)))
+        .groupBy("case_id", "person_id", "release_status", F.col("arraign_date").alias("start_date"))
+        .agg(F.max(F.coalesce(F.col("dispo_date"), F.lit(config.as_of))).alias("end_date"))
+    )
+
+
+def yearly_cases(arrests: DataFrame, cases: DataFrame, by: list[str], config: RunConfig) -> DataFrame:
+    """Per offense year (and the columns ``by`` of the arrests): released cases
+    with violent arrests in whose pending interval one of ``arrests`` falls,
+    both ends included.
 
-    ``arrests`` are rows of ``violent_arrests``, ``cases`` rows of
-    ``liberty_cases``; both ends of the interval are included.
+    ``arrests`` are at-liberty rows of ``violent_arrests``. Each case interval is
+    cut into calendar years, and each part looks for an arrest in its blocks.
     """
-    scope = arrests.filter(
-        (F.col("charge_order") == F.lit(1)) & (F.col("at_liberty") == F.lit(1))
-    ).select("arrest_id", "person_id", "offense_date", "borough")
-    case_side = (
-        cases.filter(F.col("violent_arrests") > F.lit(0))
-        .select(
-            "case_id",
-            "person_id",
-            F.col("arraign_date").alias("start_date"),
-            F.coalesce(F.col("dispo_date"), F.lit(config.as_of)).alias("end_date"),
-        )
+    days = arrests.filter(F.col("person_id").isNotNull()).select("person_id", *by, "offense_date").distinct()
+    seen = days.select("person_id", *by, F.explode(blocks_of_day(F.col("offense_date"))).alias("block")).distinct()
+    span = ["person_id", "start_date", "end_date"]
+    spans = _closed(rearrest_cases(cases, config)).groupBy(*span).agg(F.count(F.lit(1)).alias("cases"))
+    years = F.explode(F.sequence(F.year("start_date"), F.year("end_date")))
+    first = F.greatest(F.col("start_date"), F.make_date("offense_year", F.lit(1), F.lit(1)))
+    last = F.least(F.col("end_date"), F.make_date("offense_year", F.lit(12), F.lit(31)))
+    hits = (
+        spans.withColumn("offense_year", years)
+        .withColumn("block", F.explode(blocks_of_span(first, last)))
+        .join(seen, on=["person_id", "block"], how="inner")
+        .select(*span, "cases", *by, "offense_year")
+        .distinct()
     )
-    return interval_join(
-        scope,
-        case_side,
+    return hits.groupBy(*by, "offense_year").agg(F.sum("cases").cast("long").alias("cases"))
+
+
+def days_at_liberty(arrests: DataFrame, cases: DataFrame, config: RunConfig) -> DataFrame:
+    """Per offense date, arraignment date and release status: how many pairs of
+    an at-liberty arrest and a case pending since an earlier day there are.
+
+    Arrests of a person on one day, and cases of a person with one interval and
+    status, meet once with their numbers, so a person's work is bounded by the
+    days of the analysis, whatever the number of their arrests and cases.
+    """
+    per_day = arrests.groupBy("person_id", "offense_date").agg(F.count_distinct("arrest_id").alias("arrests"))
+    spans = rearrest_cases(cases, config).groupBy("person_id", "start_date", "end_date", "release_status").agg(
+        F.count(F.lit(1)).alias("cases")
+    )
+    met = interval_join(
+        per_day,
+        spans,
         key="person_id",
         point="offense_date",
         start="start_date",
@@ -210,3 +299,8 @@ def at_liberty_pairs_for_report(
         bin_days=config.bin_days,
         hot_rows=config.hot_key_rows,
     )
+    return (
+        met.filter(F.col("offense_date") > F.col("start_date"))
+        .groupBy("offense_date", "start_date", "release_status")
+        .agg(F.sum(F.col("arrests") * F.col("cases")).cast("long").alias("pairs"))
+    )

@@ -28,7 +28,7 @@ from pretrial_analytics.operators import (
     top_n_with_ties,
 )
 from pretrial_analytics.plans.cohort import HISTORY_COLUMNS, cohort_persons
-from pretrial_analytics.plans.liberty import at_liberty_pairs_for_report
+from pretrial_analytics.plans.liberty import days_at_liberty, yearly_cases
 
 SUMMARY_COLUMNS = [
     "year",
@@ -74,12 +74,26 @@ def yearly_at_liberty(
 ) -> DataFrame:
     """Per offense year: distinct at-liberty arrests, their persons, and the
     released cases (with violent arrests) that they fell in."""
-    pairs = at_liberty_pairs_for_report(violent_arrests, liberty_cases, config)
-    return pairs.groupBy(F.year("offense_date").alias("offense_year")).agg(
-        F.count_distinct("arrest_id").cast("long").alias("arrests"),
-        F.count_distinct(_person()).cast("long").alias("persons"),
-        F.count_distinct("case_id").cast("long").alias("cases"),
+    return _at_liberty_counts(_at_liberty_top(violent_arrests), liberty_cases, [], config).select(
+        "offense_year",
+        F.col("liberty_arrests").alias("arrests"),
+        F.col("liberty_persons").alias("persons"),
+        "cases",
+    )
+
+
+def _at_liberty_counts(
+    at_liberty: DataFrame, liberty_cases: DataFrame, by: list[str], config: RunConfig
+) -> DataFrame:
+    """Per offense year and the columns ``by``: the arrests of ``at_liberty``,
+    their persons, and the released cases they fell in. An at-liberty arrest
+    has such a case by definition, so the arrests need no join to be counted."""
+    keys = [*by, "offense_year"]
+    counts = at_liberty.groupBy(*keys).agg(
+        F.count_distinct("arrest_id").cast("long").alias("liberty_arrests"),
+        F.count_distinct(_person()).cast("long").alias("liberty_persons"),
     )
+    return counts.join(yearly_cases(at_liberty, liberty_cases, by, config), on=keys, how="inner")
 
 
 def yearly_summary(
@@ -109,12 +123,7 @@ def yearly_summary(
         F.count_distinct("arrest_id").cast("long").alias("arrests"),
         F.count_distinct(_person()).cast("long").alias("persons"),
     )
-    pairs = at_liberty_pairs_for_report(scope, liberty_cases, config)
-    at_liberty = pairs.groupBy(*by, F.year("offense_date").alias("offense_year")).agg(
-        F.count_distinct("arrest_id").cast("long").alias("liberty_arrests"),
-        F.count_distinct(_person()).cast("long").alias("liberty_persons"),
-        F.count_distinct("case_id").cast("long").alias("cases"),
-    )
+    at_liberty = _at_liberty_counts(scope.filter(F.col("at_liberty") == 1), liberty_cases, by, config)
     counts = ["arrests", "liberty_arrests", "persons", "liberty_persons", "cases"]
     joined = everyone.join(at_liberty, on=keys, how="left" if zero_fill else "inner").select(
         *keys, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]
@@ -398,28 +407,21 @@ def days_to_rearrest(violent_arrests: DataFrame, liberty_cases: DataFrame, confi
     exact quartiles, mean and maximum.
 
     Only pairs after the arraignment day count, as for the at-liberty flag.
-    Exact quartiles keep one count per distinct day value, so their memory
-    is bounded by the span of days, not by the number of pairs.
+    The statistics weigh each number of days by its pairs, so their memory is
+    bounded by the span of days, not by the number of pairs.
     """
-    pairs = at_liberty_pairs_for_report(violent_arrests, liberty_cases, config)
-    status = liberty_cases.select("case_id", "release_status").distinct()
-    days = (
-        pairs.filter(F.col("offense_date") > F.col("start_date"))
-        .select(
-            "arrest_id",
-            "case_id",
-            F.year("offense_date").alias("offense_year"),
-            F.date_diff("offense_date", "start_date").alias("days"),
-        )
-        .distinct()
-        .join(status, on="case_id", how="inner")
+    days = days_at_liberty(_at_liberty_top(violent_arrests), liberty_cases, config).select(
+        F.year("offense_date").alias("offense_year"),
+        "release_status",
+        F.date_diff("offense_date", "start_date").alias("days"),
+        "pairs",
     )
-    quart = F.percentile(F.col("days").cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    quarters = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     stats = days.groupBy("offense_year", "release_status").agg(
-        F.count(F.lit(1)).cast("long").alias("pairs"),
+        F.sum("pairs").cast("long").alias("pairs"),
         F.min("days").cast("int").alias("min_days"),
-        quart.alias("_q"),
-        F.avg("days").alias("mean_days"),
+        F.percentile(F.col("days").cast("double"), quarters, F.col("pairs")).alias("_q"),
+        (F.sum(F.col("days") * F.col("pairs")) / F.sum("pairs")).alias("mean_days"),
         F.max("days").cast("int").alias("max_days"),
     )
     statuses = F.array(*[F.lit(s) for s in config.release_statuses])
