@@ -250,7 +250,10 @@ class Analysis:
 
     @cached_property
     def repeat_detail(self) -> DataFrame:
-        history = self.conviction_counts.join(self.cohort, on="person_id", how="left_semi")
+        history = (
+            self.liberty_cases.select("person_id", *R.HISTORY_COLUMNS).distinct()
+            .join(self.cohort, on="person_id", how="left_semi")
+        )
         return R.repeat_detail(self.alerts, history, self.gun_cases)
 
     # -- materialisation -------------------------------------------------

@@ -1,7 +1,8 @@
 """Entry points: one function per published query.
 
-Each takes a ``SparkSession`` and the folder holding the ten source tables
-as Parquet, and returns a lazy ``DataFrame``. The three table jobs
+Each takes a ``SparkSession`` and the folder holding the source tables as
+Parquet, and returns a lazy ``DataFrame``. Jobs whose result depends on the
+run's parameters also take a ``RunConfig``. The three table jobs
 (``violent_arrests``, ``liberty_cases``, ``repeat_detail``) also replace
 their stored table under the session's checkpoint directory and return
 it as read back. Reports read the stored tables when these were built from
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 from pretrial_analytics.analysis import Analysis, Tables
 from pretrial_analytics.config import RunConfig
 from pretrial_analytics.plans import arrests as A
+from pretrial_analytics.plans import audits as Q
 from pretrial_analytics.plans import cases as C
 from pretrial_analytics.plans import catalog as K
 from pretrial_analytics.plans import cohort as R
 from pretrial_analytics.plans import liberty as L
+from pretrial_analytics.plans import outcomes as O
 from pretrial_analytics.plans import reports as P
 from pretrial_analytics.schemas import VIOLENT_ARRESTS_COLUMNS
 from pretrial_analytics.sources import Sources, read_source, table_root, write_report
@@ -33,10 +36,10 @@ def _run(spark: SparkSession, source_dir: str, config: RunConfig | None = None)
     return Analysis.load(spark, source_dir, config)
 
 
-def _tables(spark: SparkSession, source_dir: str) -> Tables:
+def _tables(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> Tables:
     """The published tables of ``source_dir``: read back when they are
     stored and were built from the current source files, else built."""
-    return _run(spark, source_dir).tables(table_root(spark, source_dir))
+    return _run(spark, source_dir, config).tables(table_root(spark, source_dir))
 
 
 # -- arrests -----------------------------------------------------------------
@@ -56,36 +59,36 @@ def event_times(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def eligible_arrests(spark: SparkSession, source_dir: str) -> DataFrame:
+def eligible_arrests(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Current felony arrests since the start date without a sealing code."""
-    return _run(spark, source_dir).eligible
+    return _run(spark, source_dir, config).eligible
 
 
-def charge_slot_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def charge_slot_rows(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """One row per filled charge slot of each eligible arrest."""
-    return _run(spark, source_dir).charge_slots(False)
+    return _run(spark, source_dir, config).charge_slots(False)
 
 
-def charge_slot_rows_null_attempt_zero(spark: SparkSession, source_dir: str) -> DataFrame:
+def charge_slot_rows_null_attempt_zero(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Charge slots, reading a missing attempt flag as 0."""
-    return _run(spark, source_dir).charge_slots(True)
+    return _run(spark, source_dir, config).charge_slots(True)
 
 
-def modifier_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+def modifier_flags(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Sexual-motivation, hate and terror flags of each charge."""
-    return _run(spark, source_dir).flagged_slots.select(
+    return _run(spark, source_dir, config).flagged_slots.select(
         "arrest_id", "charge_order", "charge_code", "is_smo", "is_hate", "is_terror"
     )
 
 
-def felony_penal_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+def felony_penal_codes(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Distinct penal-law felony codes with modifier flags."""
-    return _run(spark, source_dir).felony_codes
+    return _run(spark, source_dir, config).felony_codes
 
 
-def feed_statute_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def feed_statute_keys(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Statute keys of the distinct felony feed codes."""
-    return _run(spark, source_dir).feed_keys
+    return _run(spark, source_dir, config).feed_keys
 
 
 def catalog_statute_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,35 +96,35 @@ def catalog_statute_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return K.catalog_statute_keys(read_source(spark, "charge_catalog", source_dir))
 
 
-def violent_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+def violent_catalog(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Violent felony variants of the catalog, with the assault override."""
-    return _run(spark, source_dir).violent_catalog
+    return _run(spark, source_dir, config).violent_catalog
 
 
-def match_charges(spark: SparkSession, source_dir: str) -> DataFrame:
+def match_charges(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Felony feed codes matched to violent catalog variants."""
-    return _run(spark, source_dir).matches
+    return _run(spark, source_dir, config).matches
 
 
-def violent_charge_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def violent_charge_rows(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Charges of eligible arrests that match a violent variant."""
-    return _run(spark, source_dir).violent_rows
+    return _run(spark, source_dir, config).violent_rows
 
 
-def duplicate_arrest_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+def duplicate_arrest_groups(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Events booked under several arrest ids."""
-    return _run(spark, source_dir).duplicate_groups
+    return _run(spark, source_dir, config).duplicate_groups
 
 
-def drop_duplicate_arrests(spark: SparkSession, source_dir: str) -> DataFrame:
+def drop_duplicate_arrests(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Violent charges without the twins of duplicate bookings."""
-    return _run(spark, source_dir).kept_rows
+    return _run(spark, source_dir, config).kept_rows
 
 
-def describe_charges(spark: SparkSession, source_dir: str) -> DataFrame:
+def describe_charges(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Violent charges with catalog description and category, as stored in
     violent_arrests (one row per kept charge row)."""
-    return _tables(spark, source_dir).violent_arrests.select(
+    return _tables(spark, source_dir, config).violent_arrests.select(
         "arrest_id", "charge_order", "charge_code", "description", "category"
     )
 
@@ -139,146 +142,145 @@ def closing_dispositions(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.closing_dispositions(read_source(spark, "dispositions", source_dir))
 
 
-def assemble_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+def assemble_cases(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Cases with arraignment, closing date and top charge."""
-    return _run(spark, source_dir).assembled_cases
+    return _run(spark, source_dir, config).assembled_cases
 
 
-def released_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+def released_cases(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Cases whose defendant left arraignment at liberty since the start date."""
-    return _run(spark, source_dir).released_cases.select(*C.CASE_COLUMNS)
+    return _run(spark, source_dir, config).released_cases.select(*C.CASE_COLUMNS)
 
 
-def case_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+def case_intervals(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Pending interval of each released case."""
-    run = _run(spark, source_dir)
+    run = _run(spark, source_dir, config)
     return C.case_intervals(run.released_cases, run.config)
 
 
-def refine_category(spark: SparkSession, source_dir: str) -> DataFrame:
+def refine_category(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Refined category of every assembled case."""
-    return _run(spark, source_dir).assembled_cases.select(
+    return _run(spark, source_dir, config).assembled_cases.select(
         "case_id", C.refined_category(F.col("top_category"), F.col("is_vfo")).alias("category")
     )
 
 
-def bail_bands(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bail band of each released case, as stored in liberty_cases."""
-    return _tables(spark, source_dir).liberty_cases.select("case_id", "bail_amount", "bail_band")
+def bail_bands(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """Bail band of each released case."""
+    cases = _run(spark, source_dir, config).released_cases
+    return cases.select("case_id", "bail_amount", C.bail_band(F.col("bail_amount")).alias("bail_band"))
 
 
-def other_case_convictions(spark: SparkSession, source_dir: str) -> DataFrame:
+def other_case_convictions(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Convictions of released persons on a case other than their released case."""
-    return _run(spark, source_dir).other_case_convictions()
+    return _run(spark, source_dir, config).other_case_convictions()
 
 
-def conviction_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Other-case conviction counts of released persons with at least one,
-    as stored in liberty_cases."""
-    return (
-        _tables(spark, source_dir)
-        .liberty_cases.filter(F.col("person_id").isNotNull() & (F.col("convictions") > 0))
-        .select("person_id", *R.HISTORY_COLUMNS)
-        .distinct()
-    )
+def conviction_history(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """Other-case conviction counts of released persons with at least one."""
+    return _run(spark, source_dir, config).conviction_history.select("person_id", *R.HISTORY_COLUMNS)
 
 
 # -- arrests during cases ----------------------------------------------------
 
 
-def arrest_case_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+def arrest_case_pairs(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Violent arrests paired with the released cases pending on the offense date."""
-    return _run(spark, source_dir).pairs.select("arrest_id", "case_id", "strict")
+    return _run(spark, source_dir, config).pairs.select("arrest_id", "case_id", "strict")
 
 
-def _per_arrest(spark: SparkSession, source_dir: str, cols: list[str]) -> DataFrame:
+def _per_arrest(
+    spark: SparkSession, source_dir: str, cols: list[str], config: RunConfig | None = None
+) -> DataFrame:
     """Per-arrest facts as stored in violent_arrests (one value per arrest)."""
-    return _tables(spark, source_dir).violent_arrests.select("arrest_id", *cols).distinct()
+    return _tables(spark, source_dir, config).violent_arrests.select("arrest_id", *cols).distinct()
 
 
-def flag_at_liberty(spark: SparkSession, source_dir: str) -> DataFrame:
+def flag_at_liberty(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """At-liberty and out-on-bail flags of each violent arrest."""
-    return _per_arrest(spark, source_dir, ["at_liberty", "out_on_bail"])
+    return _per_arrest(spark, source_dir, ["at_liberty", "out_on_bail"], config)
 
 
-def open_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+def open_cases(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Released cases pending on each violent arrest's offense date."""
-    return _per_arrest(spark, source_dir, ["open_cases"])
+    return _per_arrest(spark, source_dir, ["open_cases"], config)
 
 
-def _pending(spark: SparkSession, source_dir: str) -> DataFrame:
+def _pending(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """The most serious pending case per arrest, as stored in violent_arrests."""
     return (
-        _tables(spark, source_dir)
+        _tables(spark, source_dir, config)
         .violent_arrests.filter(F.col("pending_case_id").isNotNull())
         .select("arrest_id", "pending_case_id", "pending_category", "pending_charge", "pending_text")
         .distinct()
     )
 
 
-def most_serious_pending(spark: SparkSession, source_dir: str) -> DataFrame:
+def most_serious_pending(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """The most serious pending case of at-liberty arrests with a violent top charge."""
-    return _pending(spark, source_dir)
+    return _pending(spark, source_dir, config)
 
 
-def next_pending_charge(spark: SparkSession, source_dir: str) -> DataFrame:
+def next_pending_charge(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """The next pending case's top charge, by seriousness, for each pair."""
-    return L.next_pending_charge(_run(spark, source_dir).pairs)
+    return L.next_pending_charge(_run(spark, source_dir, config).pairs)
 
 
-def charge_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+def charge_labels(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Printed label of each arrest's most serious pending charge."""
-    return P.charge_labels(_pending(spark, source_dir))
+    return P.charge_labels(_pending(spark, source_dir, config))
 
 
-def _per_case(spark: SparkSession, source_dir: str, cols: list[str]) -> DataFrame:
+def _per_case(
+    spark: SparkSession, source_dir: str, cols: list[str], config: RunConfig | None = None
+) -> DataFrame:
     """Per-case facts as stored in liberty_cases (one value per case)."""
-    return _tables(spark, source_dir).liberty_cases.select("case_id", *cols).distinct()
+    return _tables(spark, source_dir, config).liberty_cases.select("case_id", *cols).distinct()
 
 
-def arrests_per_case(spark: SparkSession, source_dir: str) -> DataFrame:
+def arrests_per_case(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Violent arrests during each released case, citywide and in the focus borough."""
-    return _per_case(spark, source_dir, ["violent_arrests", "focus_arrests"])
+    return _per_case(spark, source_dir, ["violent_arrests", "focus_arrests"], config)
 
 
-def charge_list(spark: SparkSession, source_dir: str) -> DataFrame:
+def charge_list(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Distinct violent codes of arrests during each released case."""
-    return _per_case(spark, source_dir, ["charge_list"])
+    return _per_case(spark, source_dir, ["charge_list"], config)
 
 
-def burglary_flag(spark: SparkSession, source_dir: str) -> DataFrame:
+def burglary_flag(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Released cases whose charge list holds a burglary 2nd code."""
-    return _per_case(spark, source_dir, ["has_burglary"])
+    return _per_case(spark, source_dir, ["has_burglary"], config)
 
 
 # -- published tables --------------------------------------------------------
 
 
-def _store(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return _run(spark, source_dir).store(name, table_root(spark, source_dir))
+def _store(spark: SparkSession, source_dir: str, name: str, config: RunConfig | None = None) -> DataFrame:
+    return _run(spark, source_dir, config).store(name, table_root(spark, source_dir))
 
 
-def violent_arrests(spark: SparkSession, source_dir: str) -> DataFrame:
+def violent_arrests(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Build and store the violent_arrests table; returns its published columns."""
-    return _store(spark, source_dir, "violent_arrests").select(*VIOLENT_ARRESTS_COLUMNS)
+    return _store(spark, source_dir, "violent_arrests", config).select(*VIOLENT_ARRESTS_COLUMNS)
 
 
-def liberty_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+def liberty_cases(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Build and store the liberty_cases table."""
-    return _store(spark, source_dir, "liberty_cases")
+    return _store(spark, source_dir, "liberty_cases", config)
 
 
-def repeat_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+def repeat_detail(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Build and store the repeat_detail table."""
-    return _store(spark, source_dir, "repeat_detail")
+    return _store(spark, source_dir, "repeat_detail", config)
 
 
 # -- the repeat cohort -------------------------------------------------------
 
 
-def repeat_cohort_arrests(spark: SparkSession, source_dir: str) -> DataFrame:
+def repeat_cohort_arrests(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Violent arrests of persons arrested four times in the focus borough during one case."""
-    run = _tables(spark, source_dir)
+    run = _tables(spark, source_dir, config)
     cohort = R.cohort_persons(run.liberty_cases, run.config)
     rows = R.repeat_cohort_arrests(run.violent_arrests, cohort, run.config)
     return rows.select(
@@ -287,158 +289,205 @@ def repeat_cohort_arrests(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _cohort(spark: SparkSession, source_dir: str) -> tuple[Analysis, DataFrame]:
+def _cohort(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> tuple[Analysis, DataFrame]:
     """The run over ``source_dir`` and its repeat cohort, taken from the
     stored liberty_cases table (built first when it is not current)."""
-    run = _run(spark, source_dir)
+    run = _run(spark, source_dir, config)
     tables = run.tables(table_root(spark, source_dir))
     return run, R.cohort_persons(tables.liberty_cases, run.config)
 
 
-def attach_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+def attach_alerts(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Alert labels of each repeat-cohort person."""
-    run, cohort = _cohort(spark, source_dir)
+    run, cohort = _cohort(spark, source_dir, config)
     return R.attach_alerts(cohort, run.sources.alert_links, run.sources.alert_levels, run.config)
 
 
-def gun_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+def gun_cases(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Gun cases since the start date of each repeat-cohort person."""
-    run, cohort = _cohort(spark, source_dir)
+    run, cohort = _cohort(spark, source_dir, config)
     return R.gun_cases(cohort, run.sources.case_summary, run.sources.charge_catalog, run.config)
 
 
 # -- reports -----------------------------------------------------------------
 
 
-def yearly_arrests(spark: SparkSession, source_dir: str) -> DataFrame:
+def yearly_arrests(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Violent top-charge arrests and persons per offense year."""
-    return P.yearly_arrests(_tables(spark, source_dir).violent_arrests)
+    return P.yearly_arrests(_tables(spark, source_dir, config).violent_arrests)
 
 
-def yearly_at_liberty(spark: SparkSession, source_dir: str) -> DataFrame:
+def yearly_at_liberty(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """At-liberty arrests, persons and cases per offense year."""
-    run = _tables(spark, source_dir)
+    run = _tables(spark, source_dir, config)
     return P.yearly_at_liberty(run.violent_arrests, run.liberty_cases, run.config)
 
 
-def citywide_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def citywide_summary(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """The yearly at-liberty summary with shares and a total row."""
-    run = _tables(spark, source_dir)
+    run = _tables(spark, source_dir, config)
     return P.citywide_summary(run.violent_arrests, run.liberty_cases, run.config)
 
 
-def citywide_summary_zero_filled(spark: SparkSession, source_dir: str) -> DataFrame:
+def citywide_summary_zero_filled(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """The yearly summary keeping years without at-liberty arrests."""
-    run = _tables(spark, source_dir)
+    run = _tables(spark, source_dir, config)
     return P.citywide_summary_zero_filled(run.violent_arrests, run.liberty_cases, run.config)
 
 
-def borough_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def borough_summary(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """The yearly summary of the focus borough."""
-    run = _tables(spark, source_dir)
+    run = _tables(spark, source_dir, config)
     return P.borough_summary(run.violent_arrests, run.liberty_cases, run.config)
 
 
-def borough_summaries_all(spark: SparkSession, source_dir: str) -> DataFrame:
+def borough_summaries_all(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """The yearly summary of every borough."""
-    run = _tables(spark, source_dir)
+    run = _tables(spark, source_dir, config)
     return P.borough_summaries_all(run.violent_arrests, run.liberty_cases, run.config)
 
 
-def audit_missing_pending(spark: SparkSession, source_dir: str) -> DataFrame:
+def audit_missing_pending(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """At-liberty violent charges without a pending category."""
-    return P.audit_missing_pending(_tables(spark, source_dir).violent_arrests)
+    return P.audit_missing_pending(_tables(spark, source_dir, config).violent_arrests)
 
 
-def profile_at_liberty(spark: SparkSession, source_dir: str) -> DataFrame:
+def profile_at_liberty(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Column profile of at-liberty violent top-charge arrests."""
-    return P.profile_at_liberty(_tables(spark, source_dir).violent_arrests)
+    return P.profile_at_liberty(_tables(spark, source_dir, config).violent_arrests)
 
 
-def case_dump_sorted(spark: SparkSession, source_dir: str) -> DataFrame:
+def case_dump_sorted(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Released cases, most violent arrests first."""
-    return P.case_dump_sorted(_tables(spark, source_dir).liberty_cases)
+    return P.case_dump_sorted(_tables(spark, source_dir, config).liberty_cases)
 
 
-def release_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+def release_status_mix(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Released cases by release status per arraignment year."""
-    run = _tables(spark, source_dir)
+    run = _tables(spark, source_dir, config)
     return P.release_status_mix(run.liberty_cases, run.config)
 
 
-def pending_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+def pending_category_mix(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """At-liberty arrests by pending category per offense year."""
-    run = _tables(spark, source_dir)
+    run = _tables(spark, source_dir, config)
     return P.pending_category_mix(run.violent_arrests, run.config)
 
 
-def top_pending_charges(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_pending_charges(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """The five most frequent pending charges per year, ties kept."""
-    run = _tables(spark, source_dir)
+    run = _tables(spark, source_dir, config)
     return P.top_pending_charges(run.violent_arrests, run.config)
 
 
-def top_pending_charges_text_order(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_pending_charges_text_order(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Top pending charges cut on the share's text, as the original report did."""
-    run = _tables(spark, source_dir)
+    run = _tables(spark, source_dir, config)
     return P.top_pending_charges(run.violent_arrests, run.config, by_pct_text=True)
 
 
-def arrests_per_person(spark: SparkSession, source_dir: str) -> DataFrame:
+def arrests_per_person(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Persons per number of focus-borough arrests on one released case."""
-    return P.arrests_per_person(_tables(spark, source_dir).liberty_cases)
+    return P.arrests_per_person(_tables(spark, source_dir, config).liberty_cases)
 
 
-def arrest_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+def arrest_distribution(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """The same distribution as an unrounded percentage, NULL persons not counted."""
-    return P.arrest_distribution(_tables(spark, source_dir).liberty_cases)
+    return P.arrest_distribution(_tables(spark, source_dir, config).liberty_cases)
 
 
-def top_repeat_charges(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_repeat_charges(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """The five most frequent own top charges of the repeat cohort per year."""
-    run = _tables(spark, source_dir)
+    run = _tables(spark, source_dir, config)
     return P.top_repeat_charges(run.violent_arrests, run.liberty_cases, run.config)
 
 
-def alert_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def alert_counts(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Repeat-cohort persons per alert label."""
-    return P.alert_counts(_tables(spark, source_dir).repeat_detail)
+    return P.alert_counts(_tables(spark, source_dir, config).repeat_detail)
 
 
-def average_convictions(spark: SparkSession, source_dir: str) -> DataFrame:
+def average_convictions(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Mean conviction counts of the repeat cohort."""
-    return P.average_convictions(_tables(spark, source_dir).repeat_detail)
+    return P.average_convictions(_tables(spark, source_dir, config).repeat_detail)
 
 
-def gun_case_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+def gun_case_distribution(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Repeat-cohort persons per number of gun cases."""
-    return P.gun_case_distribution(_tables(spark, source_dir).repeat_detail)
+    return P.gun_case_distribution(_tables(spark, source_dir, config).repeat_detail)
 
 
-def released_case_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+def released_case_outcomes(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Share of released cases with a violent arrest during the case, per year and status."""
-    run = _tables(spark, source_dir)
+    run = _tables(spark, source_dir, config)
     return P.released_case_outcomes(run.liberty_cases, run.config)
 
 
-def days_to_rearrest(spark: SparkSession, source_dir: str) -> DataFrame:
+def days_to_rearrest(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Days from arraignment to the at-liberty violent arrest, per year and status."""
-    run = _tables(spark, source_dir)
+    run = _tables(spark, source_dir, config)
     return P.days_to_rearrest(run.violent_arrests, run.liberty_cases, run.config)
 
 
-def rearrest_by_bail_band(spark: SparkSession, source_dir: str) -> DataFrame:
+def rearrest_by_bail_band(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Share of released cases with a violent arrest during the case, per year and bail band."""
-    run = _tables(spark, source_dir)
+    run = _tables(spark, source_dir, config)
     return P.rearrest_by_bail_band(run.liberty_cases, run.config)
 
 
-def rearrest_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+def rearrest_by_category(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Share of released cases with a violent arrest during the case, per year and case category."""
-    run = _tables(spark, source_dir)
+    run = _tables(spark, source_dir, config)
     return P.rearrest_by_category(run.liberty_cases, run.config)
 
 
+def rearrest_by_charge_group(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """Released cases and violent arrests during them, per major charge group and case type."""
+    run = _run(spark, source_dir, config)
+    return O.rearrest_by_charge_group(
+        run.case_spans, run.case_facts, run.pairing_arrests, run.sources.case_summary, run.sources.charge_catalog
+    )
+
+
+def rearrest_curve(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """Estimated share of released cases with a violent arrest within each number of days."""
+    run = _run(spark, source_dir, config)
+    return O.rearrest_curve(run.case_spans, run.case_facts)
+
+
+def monthly_liberty_rate(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """Violent arrests per day at liberty on a pending case, per month."""
+    run = _run(spark, source_dir, config)
+    return O.monthly_liberty_rate(run.case_spans, _tables(spark, source_dir, config).violent_arrests, run.config)
+
+
+def borough_flow(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """At-liberty arrests by the boroughs of the pending case and of the new arrest."""
+    return O.borough_flow(
+        _tables(spark, source_dir, config).violent_arrests, read_source(spark, "case_arrests", source_dir)
+    )
+
+
+# -- audits ------------------------------------------------------------------
+
+
+def arrest_funnel(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """Arrests left after each selection rule."""
+    run = _run(spark, source_dir, config)
+    tables = _tables(spark, source_dir, config)
+    return Q.arrest_funnel(
+        run.sources.arrest_feed, run.sources.arrest_current, run.violent_rows, tables.violent_arrests, run.config
+    )
+
+
+def unmatched_charge_codes(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """Felony codes of the feed that no catalog variant matches."""
+    run = _run(spark, source_dir, config)
+    return Q.unmatched_charge_codes(
+        run.feed_keys, run.charge_slots(), run.sources.charge_catalog, run.sources.charge_modifiers
+    )
+
+
 # -- publishing --------------------------------------------------------------
 
 
@@ -501,12 +550,16 @@ def publish_reports(
 
 
 def export_report_files(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, fmt: str = "parquet"
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    fmt: str = "parquet",
+    config: RunConfig | None = None,
 ) -> DataFrame:
     """Publish every report table as files, from the stored tables when they
     are current, else after building them."""
     root = table_root(spark, source_dir)
-    return publish_reports(_tables(spark, source_dir), output_dir or f"{root}/reports", fmt)
+    return publish_reports(_tables(spark, source_dir, config), output_dir or f"{root}/reports", fmt)
 
 
 def report_run(

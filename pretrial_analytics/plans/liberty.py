@@ -191,8 +191,8 @@ def next_pending_charge(pairs: DataFrame) -> DataFrame:
 def case_facts(arrests: DataFrame, spans: DataFrame, config: RunConfig) -> DataFrame:
     """Per released case with violent arrests of its person after the
     arraignment day and until it closes: their number, citywide and in the
-    focus borough, and their distinct violent codes, sorted, joined by `` / ``
-    and cut to ``charge_list_max_chars``.
+    focus borough, the day of the first, and their distinct violent codes, sorted,
+    joined by `` / `` and cut to ``charge_list_max_chars``.
 
     An arrest's first code stands for the arrest in the counts, so arrests and
     codes are reduced to person and day in one aggregate.
@@ -207,11 +207,13 @@ def case_facts(arrests: DataFrame, spans: DataFrame, config: RunConfig) -> DataF
             F.sum(F.when(F.col("borough") == F.lit(config.focus_borough), arrest).otherwise(F.lit(0))).alias("focus_arrests"),
             F.collect_set("code").alias("codes"),
         )
+        .withColumn("first_arrest", F.col("offense_date"))
     )
     combined = [
         F.sum("violent_arrests").alias("violent_arrests"),
         F.sum("focus_arrests").alias("focus_arrests"),
         F.array_distinct(F.flatten(F.collect_list("codes"))).alias("codes"),
+        F.min("first_arrest").alias("first_arrest"),
     ]
     per_block = (
         per_day.withColumn("block", F.explode(blocks_of_day(F.col("offense_date"))))
@@ -232,6 +234,7 @@ def case_facts(arrests: DataFrame, spans: DataFrame, config: RunConfig) -> DataF
         "violent_arrests",
         "focus_arrests",
         F.when(F.size("codes") > 0, F.substring(listed, 1, config.charge_list_max_chars)).alias("charge_list"),
+        "first_arrest",
     )
 
 

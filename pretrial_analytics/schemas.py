@@ -95,6 +95,7 @@ DISPOSITIONS = _struct(
     ("disposition", STRING),
     ("dispo_date", DATE),
 )
+CASE_ARRESTS = _struct(("case_id", BIGINT), ("arrest_borough", STRING))
 CONVICTIONS = _struct(("person_id", STRING), ("case_id", BIGINT), ("top_category", STRING))
 ALERT_LINKS = _struct(("person_id", STRING), ("level_id", INT))
 ALERT_LEVELS = _struct(("level_id", INT), ("alert", STRING))
@@ -105,6 +106,7 @@ SOURCES: dict[str, StructType] = {
     "charge_catalog": CHARGE_CATALOG,
     "charge_modifiers": CHARGE_MODIFIERS,
     "case_summary": CASE_SUMMARY,
+    "case_arrests": CASE_ARRESTS,
     "arraignments": ARRAIGNMENTS,
     "dispositions": DISPOSITIONS,
     "convictions": CONVICTIONS,

@@ -1,4 +1,4 @@
-"""Scans of the ten source tables, always with their declared schemas."""
+"""Scans of the source tables, always with their declared schemas."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ def read_source(spark: SparkSession, name: str, location: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Sources:
-    """The ten source tables of one run."""
+    """The ten source tables that the published tables are built from."""
 
     arrest_feed: DataFrame
     arrest_current: DataFrame

@@ -72,7 +72,7 @@ def test_facts_equal_those_of_all_pairs(spark):
     for case in cases:
         during = [x for x in arrests if x[1] == "p" and x[3] and case[2] < x[2] <= case[3]]
         codes = " / ".join(sorted({c for x in during for c in x[6]}))
-        want = (len(during), sum(x[4] == "M" for x in during), codes) if during else None
+        want = (len(during), sum(x[4] == "M" for x in during), codes, min(x[2] for x in during)) if during else None
         assert counts.get(case[0]) == want
 
 

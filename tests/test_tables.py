@@ -100,3 +100,12 @@ def test_folder_listing_matches_file_status(spark, tmp_path):
 def test_lone_file_status(spark, data_dir):
     files = spark.read.parquet(f"{data_dir}/sf0.001/alert_levels.parquet").inputFiles()
     assert sizes_and_mtimes(spark, files) == {files[0]: size_and_mtime(spark, files[0])}
+
+
+def test_reports_take_run_parameters(spark, folder):
+    config = RunConfig(focus_borough="K", as_of=date(2020, 7, 1))
+    run = Analysis.load(spark, folder, config)
+    want = borough_summaries_all(run.violent_arrests, run.liberty_cases, config).where("borough = 'K'").drop("borough")
+    found = rows(jobs.borough_summary(spark, folder, config))
+    assert found == rows(want) and "2020 to date" in {r[0] for r in found}
+    assert found != rows(jobs.borough_summary(spark, folder))
