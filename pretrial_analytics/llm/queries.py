@@ -39,10 +39,11 @@ def tokenizer_path() -> str:
 
 
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents sampled by their likeness to those labelled as good, with their weights."""
+    """Documents sampled by their likeness to all those labelled as good, with their weights."""
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
-    good = labels.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(20_000)
-    return importance.importance_resample(docs, docs.join(F.broadcast(good), "doc_id", "left_semi"))
+    # The ids of good documents grow with the corpus: both sides are dealt by id, and no texts are sorted.
+    good = labels.where("quality = 1").select("doc_id").hint("shuffle_hash")
+    return importance.importance_resample(docs, docs.join(good, "doc_id", "left_semi"))
 
 
 def token_stream(spark: SparkSession, folder: str) -> DataFrame:
