@@ -5,7 +5,9 @@ account names, keys and passwords have no fixed form, so no labelled spans exist
 learn them from. Several labelers (patterns, word lists and the word before) vote on
 every candidate or abstain. Expectation-maximisation estimates from all votes how
 reliable each labeler is, and the resulting probabilities train a logistic regression
-on the candidate's form, which decides.
+on the candidate's form, which decides. A value assigned to a secret's name, as in
+``password: correcthorse``, needs no such evidence: it is taken unless it is a call in
+program code. Only for web addresses the classifier decides then, too.
 
 All work on texts is in DataFrame functions. Only counts of vote and form
 combinations, whose number is fixed by the labelers and not by the data, reach the
@@ -22,6 +24,17 @@ from pyspark.sql import functions as F
 
 EMAIL, IP, CARD, PHONE, ACCOUNT = KINDS = ("email", "ip", "card", "phone", "account")
 
+#: Words that name a secret or an account, in the candidate or just before it.
+SECRET_WORDS = ("password", "passwd", "pwd", "secret", "token", "apikey", "api_key", "login")
+CONTEXT_WORDS = ("password", "passwd", "key", "token", "secret", "login", "account", "user", "id")
+#: Known beginnings of issued keys.
+KEY_PREFIXES = ("AKIA", "ASIA", "ghp_", "xoxb-", "sk_live_", "AIza")
+
+_NAMES = f"(?:{'|'.join((*SECRET_WORDS, 'username', 'account'))})[\"']?"
+#: The name of a secret up to the sign before its value. "user:" also opens turns of a dialogue, so it takes "=".
+ASSIGNED = rf"(?i:{_NAMES}[ \t]*+(?::=|=>|[=:])(?![=:>])|(?:password|passwd|pwd)[ \t]++is(?=[ \t])|user[\"']?[ \t]*+=(?![=>]))"
+_CALL = r"^(?:\S*[=:])?[A-Za-z_][A-Za-z_.]*\("
+
 #: A match starts where a run of its characters does, or where the last match ended,
 #: and takes whole runs at once, so long texts cost no repeated attempts.
 PATTERNS = {
@@ -29,16 +42,13 @@ PATTERNS = {
     IP: r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     CARD: r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){12,}+",
     PHONE: r"\+[0-9][\x20().0-9-]+[0-9]",
-    ACCOUNT: r"(?<!\S)(?=[^\s0-9]*+[0-9])\S{8,}+",
+    # Long words with a digit, unless they name the secret that follows; and what is assigned to a secret's name.
+    # Looking at the first letter of the names spares most places in a text the search for them.
+    ACCOUNT: rf"(?<!\S)(?=[^\s0-9]*+[0-9])(?!\S*(?i:{_NAMES})(?:[=:]++(?!\S)|[ \t]++[=:]))\S{{8,}}+"
+    rf"|(?=[AaLlPpSsTtUu]){ASSIGNED}[ \t]*+(?:\"[^\"\n]{{4,}}+\"|'[^'\n]{{4,}}+'|\S{{4,}}+)",
 }
 _BYTE_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])){3}$"
 
-#: Words that name a secret or an account, in the candidate or just before it.
-SECRET_WORDS = ("password", "passwd", "pwd", "secret", "token", "apikey", "api_key", "login")
-CONTEXT_WORDS = ("password", "passwd", "key", "token", "secret", "login", "account", "user", "id")
-#: Known beginnings of issued keys.
-KEY_PREFIXES = ("AKIA", "ASIA", "ghp_", "xoxb-", "sk_live_", "AIza")
-
 SPAN = "struct<start:int,end:int,value:string,before:string>"
 
 
@@ -92,6 +102,24 @@ def fixed_spans(text: Column) -> Column:
     return F.concat(*found)
 
 
+def candidates(text: Column) -> Column:
+    """Words that may be accounts, keys or passwords; a name set apart from its value by blanks counts as before it."""
+
+    def value_only(span: Column) -> Column:
+        name = F.regexp_extract(span["value"], rf"^{ASSIGNED}[ \t]*+", 0)
+        lead = F.when(name.rlike(r"[ \t]"), name).otherwise("")
+        value = F.substring(span["value"], F.length(lead) + 1, F.length(span["value"]))
+        before = F.substring(F.concat(span["before"], lead), -16, 16)
+        return F.struct((span["start"] + F.length(lead)).alias("start"), span["end"].alias("end"), value.alias("value"), before.alias("before")).cast(SPAN)
+
+    return F.transform(pattern_spans(text, PATTERNS[ACCOUNT]), value_only)
+
+
+def named(span: Column) -> Column:
+    """Whether the candidate is assigned to the name of a secret or an account."""
+    return span["before"].rlike(rf"{ASSIGNED}[ \t]*$") | span["before"].rlike(r"(?i)(?:password|passwd|pwd)[ \t]+is[ \t]+$") | span["value"].rlike(ASSIGNED)
+
+
 def votes(span: Column) -> Column:
     """Each labeler's vote on a candidate: 1 for personal, -1 against, 0 for none."""
     value, before = span["value"], F.lower(span["before"])
@@ -101,11 +129,11 @@ def votes(span: Column) -> Column:
 
     numbers = F.length(F.regexp_replace(value, "[^0-9]", ""))
     return F.array(
-        F.when(value.rlike(r"(?:^|[=:])(?:[A-Z0-9]{16,}|[0-9a-f]{16,})$") & value.rlike("[A-Za-z]"), 1).when(value.rlike("^[0-9.,:/-]+$"), -1).otherwise(0),
-        F.when(any_of(F.lower(value), SECRET_WORDS, "(?:{})[=:]"), 1).when(any_of(value, KEY_PREFIXES, "^(?:{})"), 1).otherwise(0),
-        F.when(any_of(before, CONTEXT_WORDS, r"\b(?:{})(?: is)?[:=]?\s+$"), 1).otherwise(0),
-        F.when(value.rlike("://|@") | value.rlike(r"[,.;!?)]{2,}$"), -1).otherwise(0),
-        F.when(numbers * 5 < F.length(value), -1).when((numbers >= 4) & value.rlike("[A-Za-z]"), 1).otherwise(0),
+        F.when(value.rlike(r"(?:^|[=:])[\"']?(?:[A-Z0-9]{16,}|[0-9a-f]{16,})[\"']?$") & value.rlike("[A-Za-z]"), 1).when(value.rlike("^[0-9.,:/-]+$"), -1).otherwise(0),
+        F.when(any_of(F.lower(value), SECRET_WORDS, "(?:{})[\"']?[=:]"), 1).when(any_of(value, KEY_PREFIXES, "(?:^|[=:])[\"']?(?:{})"), 1).otherwise(0),
+        F.when(any_of(before, CONTEXT_WORDS, r"(?:\b|_)(?:{})[\"']?(?: is)?\s*(?:[:=]\s*|\s)$"), 1).otherwise(0),
+        F.when(value.rlike("://|@") | value.rlike(_CALL) | value.rlike(r"[,.;!?)]{2,}$"), -1).otherwise(0),
+        F.when(named(span) & (numbers < 4), 0).when(numbers * 5 < F.length(value), -1).when((numbers >= 4) & value.rlike("[A-Za-z]"), 1).otherwise(0),
     )
 
 
@@ -115,6 +143,7 @@ def form(span: Column) -> Column:
     return F.array(
         value.rlike("[A-Za-z]"), value.rlike("[=:]"), value.rlike("@|://"), F.length(value) >= 16, F.length(value) >= 40,
         value.rlike("[0-9][A-Za-z]+[0-9]"), value.rlike("^[A-Z0-9]+$"), value.rlike("[0-9]{5}"), value.rlike("[^\\x00-\\x7F]"), value.rlike("[,.;!?)]$"),
+        named(span),
     )
 
 
@@ -139,14 +168,14 @@ def train_classifier(docs: DataFrame, rounds: int = 300) -> list[float]:
 
     Without candidates, the weights are zero and the intercept rules everything out.
     """
-    spans = docs.select(F.explode(pattern_spans(F.coalesce(F.col("text").cast("string"), F.lit("")), PATTERNS[ACCOUNT])).alias("span"))
+    spans = docs.select(F.explode(candidates(F.coalesce(F.col("text").cast("string"), F.lit("")))).alias("span"))
     rows = spans.groupBy(votes(F.col("span")).alias("votes"), form(F.col("span")).alias("form")).count().collect()
     by_votes: dict[tuple[int, ...], int] = {}
     for row in rows:
         by_votes[tuple(row["votes"])] = by_votes.get(tuple(row["votes"]), 0) + row["count"]
     chance = _posteriors(by_votes)
     total = sum(by_votes.values())
-    width = len(rows[0]["form"]) if rows else 10
+    width = len(rows[0]["form"]) if rows else 11
     weights = [0.0] * width + [-1.0]
     examples = [([float(x) for x in r["form"]] + [1.0], r["count"] / total, chance[tuple(r["votes"])]) for r in sorted(rows, key=lambda r: (r["form"], r["votes"]))]
     for _ in range(rounds if rows else 0):
@@ -159,15 +188,16 @@ def train_classifier(docs: DataFrame, rounds: int = 300) -> list[float]:
 
 
 def all_spans(text: Column, weights: list[float]) -> Column:
-    """The fixed spans, then the accounts that the classifier finds beside them."""
+    """The fixed spans, then the accounts beside them: those named as such, and those that the classifier finds."""
 
     def add_accounts(fixed: Column) -> Column:
         def accepted(span: Column) -> Column:
             features = form(span)
             score = sum((F.when(features[k], w).otherwise(0.0) for k, w in enumerate(weights[:-1])), F.lit(weights[-1]))
-            return (score > 0) & ~F.exists(fixed, lambda f: (f["start"] < span["end"]) & (span["start"] < f["end"]))
+            personal = F.when(named(span) & ~F.contains(span["value"], F.lit("://")), ~span["value"].rlike(_CALL)).otherwise(score > 0)
+            return personal & ~F.exists(fixed, lambda f: (f["start"] < span["end"]) & (span["start"] < f["end"]))
 
-        found = F.filter(pattern_spans(text, PATTERNS[ACCOUNT]), accepted)
+        found = F.filter(candidates(text), accepted)
         return F.concat(fixed, _named(found, ACCOUNT))
 
     return _let(fixed_spans(text), add_accounts)
