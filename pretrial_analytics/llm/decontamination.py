@@ -58,7 +58,7 @@ def seeds(words: np.ndarray, first: np.ndarray, mask: tuple[int, ...]) -> tuple[
 class SeedIndex:
     """The seeds of a block of benchmark items, sorted by hash."""
 
-    item_ids: np.ndarray
+    item_ids: list[int | None]
     words: np.ndarray
     first: np.ndarray
     hashes: np.ndarray
@@ -74,7 +74,7 @@ class SeedIndex:
         order = np.argsort(hashes, kind="stable")
         likely = np.zeros(1 << 20, bool)
         likely[hashes & np.uint64(0xFFFFF)] = True
-        return cls(items["item_id"].to_numpy(), words, first, hashes[order], places[order], likely)
+        return cls(items["item_id"].to_pylist(), words, first, hashes[order], places[order], likely)
 
     def passages(self, column: pa.Array) -> dict[tuple[int, int], tuple[int, int, int]]:
         """The best passage of each text and item that share one.
@@ -115,7 +115,7 @@ class SeedIndex:
 
 def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[SeedIndex]:
     """Seed indexes of the benchmark's items, of about ``block_bytes`` of text each."""
-    items = benchmark.selectExpr("cast(item_id as long) item_id", "cast(text as string) text").dropna()
+    items = benchmark.selectExpr("cast(item_id as long) item_id", "cast(text as string) text").dropna(subset=["text"])
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // block_bytes)
     for k in range(blocks):
@@ -131,8 +131,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     an aligned stretch in which windows of 13 words (or the whole item, if shorter)
     agree in 80 % of the words; ``start_word`` is its first word in the text,
     ``n_words`` its length and ``n_equal`` the words that agree. Null and empty texts
-    match nothing, and so do items shorter than the seeds (six words) or without an
-    id. Repeated rows are reported one by one.
+    match nothing, and so do items shorter than the seeds (six words). Passages of items
+    without an id have a null item_id. Repeated rows are reported one by one.
     """
     rows = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
     found = docs.sparkSession.createDataFrame([], PASSAGES)
