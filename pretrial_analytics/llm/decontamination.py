@@ -21,6 +21,9 @@ from pretrial_analytics.llm.textbytes import PLAIN_WORDS, mix, prefix_hashes, sp
 
 #: Distances of the words that each seed looks at; each spans at most ten words.
 MASKS = ((0, 1, 3, 4, 6, 9), (0, 2, 3, 5, 7, 8), (0, 1, 2, 5, 6, 8), (0, 1, 2, 3, 4, 5))
+#: Items shorter than a window are found by a run of words that agrees in any case: n words
+#: of which n // 5 may differ hold one of n // (n // 5 + 1) words.
+SHORT_RUNS = (1, 2, 3, 4)
 #: A passage counts when this share of a window of so many aligned words agrees.
 WINDOW_WORDS = 13
 AGREEMENT = 0.8
@@ -64,17 +67,26 @@ class SeedIndex:
     hashes: np.ndarray
     places: np.ndarray
     likely: np.ndarray  # whether any seed has these lowest 20 bits
+    masks: list[tuple[int, ...]]  # those that texts are searched with
 
     @classmethod
     def of(cls, items: pa.Table) -> SeedIndex:
         text = items["text"].combine_chunks() if len(items) else pa.array([], pa.string())
         words, first = word_hashes(text if isinstance(text, pa.Array) else text.chunk(0))
         found = [seeds(words, first, mask) for mask in MASKS]
+        masks = list(MASKS)
+        length = np.repeat(np.diff(first), np.diff(first))
+        for run in SHORT_RUNS:
+            hashed, at = seeds(words, first, tuple(range(run)))
+            own = (length[at] < WINDOW_WORDS) & (length[at] // (length[at] // 5 + 1) == run)
+            if own.any():
+                found.append((hashed[own], at[own]))
+                masks.append(tuple(range(run)))
         hashes, places = (np.concatenate(x) for x in zip(*found, strict=True))
         order = np.argsort(hashes, kind="stable")
         likely = np.zeros(1 << 20, bool)
         likely[hashes & np.uint64(0xFFFFF)] = True
-        return cls(items["item_id"].to_pylist(), words, first, hashes[order], places[order], likely)
+        return cls(items["item_id"].to_pylist(), words, first, hashes[order], places[order], likely, masks)
 
     def passages(self, column: pa.Array) -> dict[tuple[int, int], tuple[int, int, int]]:
         """The best passage of each text and item that share one.
@@ -84,7 +96,7 @@ class SeedIndex:
         """
         words, first = word_hashes(column)
         aligned = [np.zeros((0, 3), np.int64)]
-        for mask in MASKS:
+        for mask in self.masks:
             hashes, at = seeds(words, first, mask)
             hit = np.flatnonzero(self.likely[hashes & np.uint64(0xFFFFF)])
             low, high = (np.searchsorted(self.hashes, hashes[hit], side) for side in ("left", "right"))
@@ -131,7 +143,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     an aligned stretch in which windows of 13 words (or the whole item, if shorter)
     agree in 80 % of the words; ``start_word`` is its first word in the text,
     ``n_words`` its length and ``n_equal`` the words that agree. Null and empty texts
-    match nothing, and so do items shorter than the seeds (six words). Passages of items
+    match nothing. Items under five words must agree in all words. Passages of items
     without an id have a null item_id. Repeated rows are reported one by one.
     """
     rows = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
