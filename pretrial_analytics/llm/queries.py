@@ -6,6 +6,7 @@ the whole result. Tokenizer files come from the folder in ``TOKENIZER_DIR``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Callable
 
@@ -13,8 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pretrial_analytics.llm import (
+    centroids,
     decontamination,
     importance,
+    merkle,
     near_vectors,
     packing,
     personal_data,
@@ -23,11 +26,19 @@ from pretrial_analytics.llm import (
     simple8b,
     token_counts,
     toxicity,
+    url_filter,
 )
 from pretrial_analytics.llm.shared_storage import new_folder
 
 #: Texts with these labels are kept from training, to measure the model on them.
 HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
+#: Sites whose pages are taken or left whatever their address says.
+SITE_RULES = (
+    url_filter.SiteRule(url_filter.BLOCK, "net"),
+    url_filter.SiteRule(url_filter.ALLOW, "example.net", "/en/"),
+    url_filter.SiteRule(url_filter.BLOCK, "example.com", "/de/"),
+    url_filter.SiteRule(url_filter.ALLOW, "org", "/fr/"),
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +118,39 @@ def packed_windows(spark: SparkSession, folder: str) -> DataFrame:
 def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every sentence-like section of every document."""
     return token_counts.count_section_tokens(table(spark, folder, "documents"), tokenizer_path())
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, with its distance, the clusters' inertia and a digest of the centroid."""
+    found = centroids.cluster_vectors(table(spark, folder, "embeddings"))
+    total = int(found.inertia.sum())
+    digests = [hashlib.sha256(",".join(map(str, centre)).encode()).hexdigest() for centre in found.centroids.tolist()]
+    rows = [(k, int(own), total, digest) for k, (own, digest) in enumerate(zip(found.inertia, digests, strict=True))]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.members.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on the address of every page."""
+    return url_filter.judge_urls(table(spark, folder, "pages"), SITE_RULES)
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash tree over all documents, and a trial of it: a third of the rows is checked with altered text.
+
+    The text of these rows is put in lower case (A-Z alone), and each row's hash is followed
+    to the root with its original siblings. Only rows that the change leaves alike lead there.
+    """
+    docs = table(spark, folder, "documents")
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    leaves = docs.select(
+        "doc_id",
+        "lang",
+        merkle.digest_of_values(*others, F.col("text")).alias("leaf"),
+        F.when(F.expr("crc32(cast(doc_id as string)) % 3 = 0"), merkle.digest_of_values(*others, altered)).alias("altered_leaf"),
+    )
+    proofs = merkle.merkle_proofs(leaves)
+    folded = merkle.folded_root(F.coalesce("altered_leaf", "leaf"), F.col("siblings"))
+    checked = proofs.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("siblings")).alias("proof_sha256"), folded.alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
