@@ -83,15 +83,19 @@ def _tops(levels: list[DataFrame]) -> DataFrame:
     return tops.drop("nodes")
 
 
-def _ways_up(levels: list[DataFrame], above: DataFrame) -> DataFrame:
+def _ways_up(levels: list[DataFrame], above: DataFrame | None = None) -> DataFrame:
     """The leaves with the ``siblings`` of each level up to the root, and the ``tops`` they pass.
 
-    ``above`` holds, per group, the siblings and tops from its last node on. Each level hands
-    its way down to its children.
+    ``above`` holds, per group, the siblings and tops from its last node on, if that is not
+    the root. Each level hands its way down to its children.
     """
     found = None
     for nodes in reversed(levels):
-        ways = nodes.where("nodes = 1").join(above, "group").withColumn("tops", F.concat(F.array("digest"), "tops"))
+        ways = nodes.where("nodes = 1")
+        if above is None:
+            ways = ways.withColumns({"siblings": F.array().cast(SIBLINGS), "tops": F.array("digest")})
+        else:
+            ways = ways.join(above, "group").withColumn("tops", F.concat(F.array("digest"), "tops"))
         if found is not None:
             parents = found.select("group", F.col("place").alias("parent"), F.col("siblings").alias("higher"), "tops")
             below = _with_siblings(nodes.where("nodes > 1")).withColumn("parent", (F.col("place") / RUN).cast("long")).join(parents, ["group", "parent"])
@@ -120,10 +124,7 @@ def merkle_proofs(leaves: DataFrame, digest: str = "leaf", group: str = "lang",
     levels = _levels(_placed(nodes, ["rank", "digest"]).drop("rank"))
     subroots = _tops(levels).select(F.lit("").alias("group"), F.col("group").alias("member"), "digest")
     upper = _levels(_placed(subroots, ["member"]))
-    nothing_above = leaves.sparkSession.range(1).select(
-        F.lit("").alias("group"), F.array().cast(SIBLINGS).alias("siblings"), F.array().cast("array<string>").alias("tops")
-    )
-    above = _ways_up(upper, nothing_above).select(F.col("member").alias("group"), "siblings", "tops")
+    above = _ways_up(upper).select(F.col("member").alias("group"), "siblings", "tops")
     ways = _ways_up(levels, stored(above))
     return ways.select("row.*", F.element_at("tops", 1).alias("subroot"), F.element_at("tops", -1).alias("root"), "siblings")
 
