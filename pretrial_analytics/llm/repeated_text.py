@@ -31,7 +31,8 @@ SORTED_SURROUNDINGS = 20_000
 def anchors(column: pa.Array, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """Anchors of all strings of ``length`` bytes: text, anchor hash, hash and bounds of the surroundings.
 
-    The surroundings are all strings of that length around the anchor, within the text.
+    The surroundings are all strings that have this anchor. Equal strings have it at the same
+    place, so each meets its equals in the surroundings of one anchor.
     """
     data, offsets = text_bytes(column)
     if len(data) < length:
@@ -48,11 +49,13 @@ def anchors(column: pa.Array, length: int = LENGTH) -> tuple[np.ndarray, ...]:
         smallest = np.minimum(smallest[:-hop], smallest[hop:])
         reach += hop
     text_end = np.repeat(offsets[1:], np.diff(offsets))
-    found = (smallest & low)[np.arange(len(smallest)) + length <= text_end[: len(smallest)]].astype(np.int64)
-    found = found[np.append(True, found[1:] != found[:-1])] if len(found) else found
+    starts = np.flatnonzero(np.arange(len(smallest)) + length <= text_end[: len(smallest)])
+    found = (smallest & low)[starts].astype(np.int64)
+    # Neighbouring strings mostly choose the same anchor.
+    first = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.zeros(0, np.int64)
+    start, end = starts[first], starts[np.append(first[1:], len(found))[: len(first)] - 1] + length
+    found = found[first]
     text = np.searchsorted(offsets, found, "right") - 1
-    start = np.maximum(offsets[text], found + ANCHOR - length)
-    end = np.minimum(offsets[text + 1], found + length)
     around = mix(span_hashes(sums, start, end) + (found - start).astype(np.uint64))
     return text, span_hashes(sums, found, found + ANCHOR).view(np.int64), around.view(np.int64), start - offsets[text], end - offsets[text]
 
