@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 from dataclasses import fields
 from functools import cached_property
 
@@ -25,7 +26,7 @@ from pretrial_analytics.plans import cases as C
 from pretrial_analytics.plans import catalog as K
 from pretrial_analytics.plans import cohort as R
 from pretrial_analytics.plans import liberty as L
-from pretrial_analytics.schemas import LIBERTY_CASES, REPEAT_DETAIL, VIOLENT_ARRESTS
+from pretrial_analytics.schemas import DERIVED, VIOLENT_ARRESTS
 from pretrial_analytics.sources import Sources, materialize
 from pretrial_analytics.sources.files import read_text, sizes_and_mtimes, write_text
 from pretrial_analytics.sources.sinks import checkpoint_root, table_root
@@ -234,6 +235,8 @@ class Analysis:
                 F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                 for c in R.HISTORY_COLUMNS
             ],
+            "first_arrest",
+            "top_mod_id",
         )
 
     @cached_property
@@ -262,58 +265,69 @@ class Analysis:
         (by default one under the session's checkpoint directory) and return
         them read back from the files.
 
-        Earlier builds stay, so frames planned on them still run. The build
-        becomes the current one for its inputs and parameters when a pointer
-        to its folder is written, last; a stopped build is never read.
+        Earlier builds stay, so frames planned on them still run. The new tables
+        become the current ones for their inputs and parameters when pointers to
+        them are written, last; a stopped build is never read.
         """
-        spark = self.sources.arrest_feed.sparkSession
-        root = location or table_root(spark, _source_tag(self.sources))
+        root = location or table_root(self._spark, _source_tag(self.sources))
         mark = self.fingerprint()
         build = f"{root}/builds/{uuid.uuid4().hex}"
-        va = materialize(self._violent_arrest_rows(), "violent_arrests", build)
-        lc = materialize(self._liberty_case_rows(), "liberty_cases", build)
-        # Each table is written once; later steps of this run, the cohort
-        # above all, read the stored copy instead of a checkpoint of it.
-        self.__dict__["violent_arrests"] = va
-        self.__dict__["liberty_cases"] = lc
-        rd = materialize(self.repeat_detail, "repeat_detail", build)
-        if mark is not None:
-            write_text(spark, f"{root}/current/{mark}", build)
-        return Tables(va, lc, rd, self.config)
+        for name in DERIVED:
+            self.__dict__[name] = self._write(name, build)
+        for name in DERIVED if mark else ():
+            write_text(self._spark, f"{root}/current/{mark}/{name}", f"{build}/{name}")
+        return Tables(lambda name: getattr(self, name), self.config)
+
+    @property
+    def _spark(self) -> SparkSession:
+        return self.sources.arrest_feed.sparkSession
+
+    def _write(self, name: str, build: str) -> DataFrame:
+        """One published table, written under ``build`` and read back. Each table is
+        written once: the ones built from it read the stored copy."""
+        plans = {"violent_arrests": self._violent_arrest_rows, "liberty_cases": self._liberty_case_rows}
+        return materialize(plans[name]() if name in plans else getattr(self, name), name, build)
 
     def fingerprint(self) -> str | None:
         """Identity of the inputs: every source file with its size and
         modification time, the parameters and the stored tables' schemas.
         None for in-memory sources."""
-        spark = self.sources.arrest_feed.sparkSession
         entries = []
         for f in fields(self.sources):
             files = getattr(self.sources, f.name).inputFiles()
             if not files:
                 return None
-            stats = sizes_and_mtimes(spark, files)
+            stats = sizes_and_mtimes(self._spark, files)
             entries += [(f.name, path, *stats[path]) for path in sorted(files)]
-        layout = [schema.simpleString() for schema in (VIOLENT_ARRESTS, LIBERTY_CASES, REPEAT_DETAIL)]
+        layout = [schema.simpleString() for schema in DERIVED.values()]
         return hashlib.sha1(repr((entries, self.config, layout)).encode()).hexdigest()
 
     def tables(self, location: str | None = None) -> Tables:
-        """The three published tables, reused from ``location`` when they
-        were built from the same source files with the same parameters,
-        else built and stored there."""
-        spark = self.sources.arrest_feed.sparkSession
-        root = location or table_root(spark, _source_tag(self.sources))
+        """The three published tables, each reused from ``location`` when it was
+        built from the same source files with the same parameters, else built and
+        stored there when it is first asked for."""
+        root = location or table_root(self._spark, _source_tag(self.sources))
         mark = self.fingerprint()
-        build = None if mark is None else read_text(spark, f"{root}/current/{mark}")
-        return Tables.read(spark, build, self.config) if build else self.materialize(root)
+
+        def current(name: str) -> DataFrame:
+            path = mark and read_text(self._spark, f"{root}/current/{mark}/{name}")
+            return self._spark.read.schema(DERIVED[name]).parquet(path) if path else self.store(name, root)
+
+        return Tables(current, self.config)
 
     def store(self, name: str, location: str) -> DataFrame:
-        """Build one published table and store it in a new folder under ``location``."""
-        plans = {
-            "violent_arrests": self._violent_arrest_rows,
-            "liberty_cases": self._liberty_case_rows,
-        }
-        rows = plans[name]() if name in plans else getattr(self, name)
-        return materialize(rows, name, f"{location.rstrip('/')}/builds/{uuid.uuid4().hex}")
+        """Build one published table anew under ``location`` and make it the current one.
+
+        ``repeat_detail`` is built from the current ``liberty_cases``.
+        """
+        mark = self.fingerprint()
+        if name == "repeat_detail":
+            self.__dict__["liberty_cases"] = self.tables(location).liberty_cases
+        build = f"{location.rstrip('/')}/builds/{uuid.uuid4().hex}"
+        self.__dict__[name] = self._write(name, build)
+        if mark:
+            write_text(self._spark, f"{location.rstrip('/')}/current/{mark}/{name}", f"{build}/{name}")
+        return self.__dict__[name]
 
 
 def _source_tag(sources: Sources) -> str:
@@ -322,29 +336,23 @@ def _source_tag(sources: Sources) -> str:
 
 
 class Tables:
-    """The three published tables of a run, as read back from storage."""
-
-    def __init__(
-        self,
-        violent_arrests: DataFrame,
-        liberty_cases: DataFrame,
-        repeat_detail: DataFrame,
-        config: RunConfig,
-    ):
-        self.violent_arrests = violent_arrests
-        self.liberty_cases = liberty_cases
-        self.repeat_detail = repeat_detail
+    """The three published tables of a run; ``read`` gives one by its name, once."""
+
+    def __init__(self, read: Callable[[str], DataFrame], config: RunConfig):
+        self._read = read
         self.config = config
 
-    @classmethod
-    def read(cls, spark: SparkSession, location: str, config: RunConfig | None = None) -> Tables:
-        root = location.rstrip("/")
-        return cls(
-            spark.read.schema(VIOLENT_ARRESTS).parquet(f"{root}/violent_arrests"),
-            spark.read.schema(LIBERTY_CASES).parquet(f"{root}/liberty_cases"),
-            spark.read.schema(REPEAT_DETAIL).parquet(f"{root}/repeat_detail"),
-            config or RunConfig(),
-        )
+    @cached_property
+    def violent_arrests(self) -> DataFrame:
+        return self._read("violent_arrests")
+
+    @cached_property
+    def liberty_cases(self) -> DataFrame:
+        return self._read("liberty_cases")
+
+    @cached_property
+    def repeat_detail(self) -> DataFrame:
+        return self._read("repeat_detail")
 
 
 __all__ = ["Analysis", "Tables"]

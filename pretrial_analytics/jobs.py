@@ -3,11 +3,11 @@
 Each takes a ``SparkSession`` and the folder holding the source tables as
 Parquet, and returns a lazy ``DataFrame``. Jobs whose result depends on the
 run's parameters also take a ``RunConfig``. The three table jobs
-(``violent_arrests``, ``liberty_cases``, ``repeat_detail``) also replace
-their stored table under the session's checkpoint directory and return
-it as read back. Reports read the stored tables when these were built from
-the current source files with the same parameters, and build them first
-otherwise. ``report_run`` builds everything and publishes the report files
+(``violent_arrests``, ``liberty_cases``, ``repeat_detail``) build their
+table anew under the session's checkpoint directory, make it the one that
+reports read, and return it as read back. Reports read the stored tables that
+were built from the current source files with the same parameters, and build
+those that are missing. ``report_run`` builds everything and publishes the report files
 in one run.
 """
 
@@ -28,7 +28,8 @@ from pretrial_analytics.plans import cohort as R
 from pretrial_analytics.plans import liberty as L
 from pretrial_analytics.plans import outcomes as O
 from pretrial_analytics.plans import reports as P
-from pretrial_analytics.schemas import VIOLENT_ARRESTS_COLUMNS
+from pretrial_analytics.plans import trends as T
+from pretrial_analytics.schemas import LIBERTY_CASES_COLUMNS, VIOLENT_ARRESTS_COLUMNS
 from pretrial_analytics.sources import Sources, read_source, table_root, write_report
 
 
@@ -266,8 +267,8 @@ def violent_arrests(spark: SparkSession, source_dir: str, config: RunConfig | No
 
 
 def liberty_cases(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
-    """Build and store the liberty_cases table."""
-    return _store(spark, source_dir, "liberty_cases", config)
+    """Build and store the liberty_cases table; returns its published columns."""
+    return _store(spark, source_dir, "liberty_cases", config).select(*LIBERTY_CASES_COLUMNS)
 
 
 def repeat_detail(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
@@ -282,11 +283,7 @@ def repeat_cohort_arrests(spark: SparkSession, source_dir: str, config: RunConfi
     """Violent arrests of persons arrested four times in the focus borough during one case."""
     run = _tables(spark, source_dir, config)
     cohort = R.cohort_persons(run.liberty_cases, run.config)
-    rows = R.repeat_cohort_arrests(run.violent_arrests, cohort, run.config)
-    return rows.select(
-        "arrest_id", "person_id", "charge_order", "charge_code", "offense_date", "borough",
-        "at_liberty", "pending_category",
-    )
+    return R.repeat_cohort_arrests(run.violent_arrests, cohort, run.config).select(*VIOLENT_ARRESTS_COLUMNS)
 
 
 def _cohort(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> tuple[Analysis, DataFrame]:
@@ -443,22 +440,43 @@ def rearrest_by_category(spark: SparkSession, source_dir: str, config: RunConfig
 
 def rearrest_by_charge_group(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Released cases and violent arrests during them, per major charge group and case type."""
-    run = _run(spark, source_dir, config)
+    run = _tables(spark, source_dir, config)
     return O.rearrest_by_charge_group(
-        run.case_spans, run.case_facts, run.pairing_arrests, run.sources.case_summary, run.sources.charge_catalog
+        O.pending_cases(run.liberty_cases, run.config),
+        run.violent_arrests,
+        read_source(spark, "case_summary", source_dir),
+        read_source(spark, "charge_catalog", source_dir),
     )
 
 
 def rearrest_curve(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Estimated share of released cases with a violent arrest within each number of days."""
-    run = _run(spark, source_dir, config)
-    return O.rearrest_curve(run.case_spans, run.case_facts)
+    run = _tables(spark, source_dir, config)
+    return O.rearrest_curve(O.pending_cases(run.liberty_cases, run.config))
+
+
+def adjusted_rearrest_rates(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """Rates of a first violent arrest between release statuses, category and year held equal."""
+    run = _tables(spark, source_dir, config)
+    return O.adjusted_rearrest_rates(O.pending_cases(run.liberty_cases, run.config))
 
 
 def monthly_liberty_rate(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """Violent arrests per day at liberty on a pending case, per month."""
-    run = _run(spark, source_dir, config)
-    return O.monthly_liberty_rate(run.case_spans, _tables(spark, source_dir, config).violent_arrests, run.config)
+    run = _tables(spark, source_dir, config)
+    return O.monthly_liberty_rate(O.pending_cases(run.liberty_cases, run.config), run.violent_arrests, run.config)
+
+
+def persons_in_last_year(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """Per day, persons with one or several violent arrests in the year up to it."""
+    run = _tables(spark, source_dir, config)
+    return T.persons_in_last_year(run.violent_arrests, run.config)
+
+
+def summary_with_ranges(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """Yearly at-liberty shares of arrests and persons, with their uncertainty."""
+    run = _tables(spark, source_dir, config)
+    return T.summary_with_ranges(run.violent_arrests, run.config)
 
 
 def borough_flow(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:

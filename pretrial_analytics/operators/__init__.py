@@ -7,6 +7,7 @@ from pretrial_analytics.operators.joins import (
     salted_left_join,
     salted_semi_join,
 )
+from pretrial_analytics.operators.rates import rate_factors
 from pretrial_analytics.operators.tabulate import (
     append_totals,
     average_rank,
@@ -28,6 +29,7 @@ __all__ = [
     "hot_key_salts",
     "interval_join",
     "profile_columns",
+    "rate_factors",
     "salted_left_join",
     "salted_semi_join",
     "group_total",

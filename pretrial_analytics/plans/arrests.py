@@ -111,12 +111,14 @@ def eligible_versions(feed: DataFrame, current: DataFrame, config: RunConfig) ->
     no sealing code, with parsed times and cleaned ids; slot columns are kept.
 
     The date and seal tests run on the feed before the shuffle, so only
-    eligible rows cross the network.
+    eligible rows cross the network. Dates that parse sort like their texts, so the
+    start date is also compared as text, a test that Parquet files can skip rows by.
     """
     offense_date = parse_iso_date(F.col("offense_date"))
     seal = strip(F.col("seal_code"))
     feed_ok = feed.filter(
-        (offense_date >= F.lit(config.start))
+        (F.col("offense_date") >= F.lit(config.start.isoformat()))
+        & (offense_date >= F.lit(config.start))
         & ~F.coalesce(seal.isin(*config.sealed_codes), F.lit(False))
     )
     versions = current_versions(feed_ok, current).filter(F.col("top_class") == F.lit("F"))
@@ -207,8 +209,7 @@ def match_charges(feed_keys: DataFrame, violent: DataFrame) -> DataFrame:
     """Feed codes matched to violent catalog variants on statute key and the
     four modifier flags; one row per distinct pair of code and violence flags.
 
-    ``violent`` is a subset of the fixed-size catalog and is broadcast by
-    the caller.
+    ``violent`` is a subset of the fixed-size catalog.
     """
     return (
         feed_keys.join(violent.drop("mod_id"), on=["statute_key", *FLAG_KEYS], how="inner")
@@ -222,8 +223,7 @@ def violent_charge_rows(flagged_slots: DataFrame, matches: DataFrame) -> DataFra
 
     The match is on code, attempt, sexual-motivation and terror flags only;
     neither the hate flag nor the slot's class is compared, so a non-felony
-    slot with a matching code is kept. ``matches`` is small and broadcast by
-    the caller. The rows are shuffled once, by ``arrest_id``, and the
+    slot with a matching code is kept. The rows are shuffled once, by ``arrest_id``, and the
     de-duplication reuses that partitioning.
     """
     joined = flagged_slots.join(

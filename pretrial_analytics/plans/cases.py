@@ -78,7 +78,7 @@ def case_core(case_summary: DataFrame, arraignments: DataFrame, catalog: DataFra
     """One row per case that has an arraignment and a known top charge.
 
     Keys are unique on every side, so the joins never add rows. ``catalog``
-    is the fixed-size charge catalog, broadcast by the caller.
+    is the fixed-size charge catalog.
     """
     cases = case_summary.select(
         "case_id",

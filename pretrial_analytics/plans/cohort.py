@@ -52,7 +52,7 @@ def attach_alerts(
 ) -> DataFrame:
     """Cohort persons with each alert label linked to them; persons without a
     known label drop out, repeated links give one row. ``alert_levels`` is a
-    fixed list of labels, broadcast by the caller. The person filter is
+    fixed list of labels. The person filter is
     salted like the other person joins."""
     # Repeated links collapse map-side first, leaving a person one row per level.
     links = alert_links.select(squish(F.col("person_id")).alias("person_id"), "level_id").distinct()

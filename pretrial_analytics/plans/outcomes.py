@@ -12,15 +12,23 @@ from pyspark.sql import functions as F
 
 from pretrial_analytics.config import RunConfig
 from pretrial_analytics.functions import clean_upper, percent_text
-from pretrial_analytics.operators import blocks_of_day, blocks_of_span
+from pretrial_analytics.operators import blocks_of_day, blocks_of_span, rate_factors
 
 SPAN = ["person_id", "start_date", "end_date"]
 
 
+def pending_cases(liberty_cases: DataFrame, config: RunConfig) -> DataFrame:
+    """Rows of ``liberty_cases`` as one row per released case, pending from its
+    arraignment to its latest closing date, or to ``as_of`` while it is open."""
+    facts = ["person_id", "release_status", "category", "top_mod_id", "violent_arrests", "first_arrest"]
+    return liberty_cases.groupBy("case_id", *facts, F.col("arraign_date").alias("start_date")).agg(
+        F.max(F.coalesce(F.col("dispo_date"), F.lit(config.as_of))).alias("end_date")
+    )
+
+
 def rearrest_by_charge_group(
     spans: DataFrame,
-    case_facts: DataFrame,
-    arrests: DataFrame,
+    violent_arrests: DataFrame,
     case_summary: DataFrame,
     catalog: DataFrame,
 ) -> DataFrame:
@@ -33,10 +41,9 @@ def rearrest_by_charge_group(
     """
     group = ["major_group", "case_type"]
     cases = (
-        spans.select("case_id", *SPAN, "top_mod_id")
+        spans.select("case_id", *SPAN, "top_mod_id", "violent_arrests")
         .join(case_summary.select("case_id", "case_type"), on="case_id", how="left")
         .join(catalog.select(F.col("mod_id").alias("top_mod_id"), "major_group"), on="top_mod_id", how="left")
-        .join(case_facts.select("case_id", "violent_arrests"), on="case_id", how="left")
     )
     counts = cases.groupBy(*group).agg(
         F.count_distinct("case_id").alias("cases"),
@@ -53,9 +60,9 @@ def rearrest_by_charge_group(
         .distinct()
     )
     days = (
-        arrests.filter(F.col("offense_ts").isNotNull() & F.col("person_id").isNotNull())
+        violent_arrests.filter(F.col("at_liberty") == 1)
         .groupBy("person_id", "offense_date")
-        .agg(F.count(F.lit(1)).alias("arrests"))
+        .agg(F.count_distinct("arrest_id").alias("arrests"))
     )
     none = F.lit(0).cast("long")
     during = (
@@ -78,20 +85,36 @@ def rearrest_by_charge_group(
     )
 
 
-def rearrest_curve(spans: DataFrame, case_facts: DataFrame) -> DataFrame:
+def _first_arrests(spans: DataFrame) -> DataFrame:
+    """Released cases with the ``day`` on which they leave observation, counted from
+    arraignment: that of the first violent arrest (``event`` 1), else the closing day."""
+    return spans.select(
+        "release_status",
+        "category",
+        F.year("start_date").cast("string").alias("year"),
+        F.date_diff(F.coalesce("first_arrest", "end_date"), F.col("start_date")).alias("day"),
+        F.col("first_arrest").isNotNull().cast("long").alias("event"),
+    )
+
+
+def adjusted_rearrest_rates(spans: DataFrame) -> DataFrame:
+    """How much each release status, case category and arraignment year multiplies the
+    daily rate of a first violent arrest while the others are held equal.
+
+    Cases observed for less than a day are left out.
+    """
+    observed = _first_arrests(spans).filter(F.col("day") >= 1)
+    return rate_factors(observed, ["release_status", "category", "year"], event="event", exposure="day")
+
+
+def rearrest_curve(spans: DataFrame) -> DataFrame:
     """Kaplan-Meier estimate, per release status, of the share of released cases
     with a violent arrest within each number of days from arraignment.
 
     A case leaves the cases at risk with its first arrest or when it closes. The
     windows run over one row per status and number of days.
     """
-    first = case_facts.select("case_id", "first_arrest")
-    cases = spans.join(first, on="case_id", how="left").select(
-        "release_status",
-        F.date_diff(F.coalesce("first_arrest", "end_date"), F.col("start_date")).alias("day"),
-        F.col("first_arrest").isNotNull().cast("long").alias("event"),
-    )
-    per_day = cases.groupBy("release_status", "day").agg(F.sum("event").alias("events"), F.count(F.lit(1)).alias("cases"))
+    per_day = _first_arrests(spans).groupBy("release_status", "day").agg(F.sum("event").alias("events"), F.count(F.lit(1)).alias("cases"))
     status = Window.partitionBy("release_status")
     at_risk = F.sum("cases").over(status.orderBy(F.col("day").desc()))
     left = F.product(F.lit(1.0) - F.col("events") / F.col("at_risk")).over(status.orderBy("day"))

@@ -153,7 +153,12 @@ LIBERTY_CASES = _struct(
     ("felony_convictions", BIGINT),
     ("misdemeanor_convictions", BIGINT),
     ("violation_convictions", BIGINT),
+    ("first_arrest", DATE),
+    ("top_mod_id", BIGINT),
 )
+# Columns of the published liberty_cases table; the stored table adds the day of
+# the first violent arrest during the case and the case's top charge.
+LIBERTY_CASES_COLUMNS = [f.name for f in LIBERTY_CASES.fields][:-2]
 REPEAT_DETAIL = _struct(
     ("person_id", STRING),
     ("alert", STRING),

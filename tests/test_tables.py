@@ -9,10 +9,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from pretrial_analytics import Analysis, RunConfig, jobs
+from pretrial_analytics import Analysis, RunConfig, analysis, jobs
 from pretrial_analytics.functions.dates import parse_iso_date
 from pretrial_analytics.plans.catalog import violent_catalog
 from pretrial_analytics.plans.reports import borough_summaries_all
+from pretrial_analytics.sources import table_root
 from pretrial_analytics.sources.files import size_and_mtime, sizes_and_mtimes
 
 
@@ -109,3 +110,35 @@ def test_reports_take_run_parameters(spark, folder):
     found = rows(jobs.borough_summary(spark, folder, config))
     assert found == rows(want) and "2020 to date" in {r[0] for r in found}
     assert found != rows(jobs.borough_summary(spark, folder))
+
+
+def test_reports_read_the_table_that_its_job_built(spark, folder, monkeypatch):
+    before = rows(jobs.yearly_arrests(spark, folder))
+    with monkeypatch.context() as patch:  # a build that can be told apart: one borough is left out
+        whole = Analysis._violent_arrest_rows
+        patch.setattr(Analysis, "_violent_arrest_rows", lambda self: whole(self).where("borough <> 'K'"))
+        kept = jobs.violent_arrests(spark, folder).count()
+    after = jobs.yearly_arrests(spark, folder)
+    assert rows(after) != before
+    assert Analysis.load(spark, folder).tables(table_root(spark, folder)).violent_arrests.count() == kept
+
+
+def test_a_stopped_table_job_changes_nothing(spark, folder, monkeypatch):
+    before = rows(jobs.yearly_arrests(spark, folder))
+
+    def stopped(df, name, location):  # some files are written, then the job ends
+        df.limit(3).write.parquet(f"{location}/{name}")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(analysis, "materialize", stopped)
+        for job in (jobs.violent_arrests, jobs.report_run):
+            with pytest.raises(InterruptedError):
+                job(spark, folder)
+    assert rows(jobs.yearly_arrests(spark, folder)) == before
+
+
+def test_stored_facts_spare_reports_the_feed(spark, folder):
+    for job in (jobs.rearrest_curve, jobs.rearrest_by_charge_group, jobs.adjusted_rearrest_rates):
+        job(spark, folder).collect()
+        assert not any("arrest_feed" in path for path in job(spark, folder).inputFiles())
