@@ -506,6 +506,12 @@ def unmatched_charge_codes(spark: SparkSession, source_dir: str, config: RunConf
     )
 
 
+def unusable_records(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """Source records that the joins and date rules lose, with their problem."""
+    run = _run(spark, source_dir, config)
+    return Q.unusable_records(run.sources, C.case_intervals(run.released_cases, run.config))
+
+
 # -- publishing --------------------------------------------------------------
 
 

@@ -14,10 +14,11 @@ events and intervals outside it share the edge bins, so no pair is lost,
 and a far-future end date cannot make an interval explode into many bins.
 
 A key can be so hot that even one of its bins is too much for a task. With
-``hot_rows`` set, the (key, bin) groups holding more events than that are
-split further: their events are spread over several salts by a hash of the
-row, one salt per ``hot_rows`` events, and their intervals are copied once
-per salt.
+``hot_rows`` set, a (key, bin) group holding more events or more intervals
+than that is split further. The larger side's rows are spread over several
+salts by a hash of the row, one salt per ``hot_rows`` rows, and the other
+side's are copied once per salt. A group that is large on both sides is split
+on both.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from pretrial_analytics.operators.joins import SALT, hot_key_salts, replicated, with_salt
 
 BIN = "_interval_bin"
+EVENT_SALT, INTERVAL_SALT = "_event_salt", "_interval_salt"
 
 
 def _bin(day: Column, origin: date, width: int, max_bin: int) -> Column:
@@ -57,6 +59,9 @@ def interval_join(
     ``origin`` and ``until`` set the clamp window of the time bins and
     ``bin_days`` their width; ``hot_rows`` (0 for off) splits hot groups. They change the cost, never the result.
     The output has the key once, then the other columns of both sides.
+
+    ``events`` can be a stream. Its rows can't be counted ahead, so only groups
+    with many intervals are split then.
     """
     width = max(1, int(bin_days))
     max_bin = max(0, (until - origin).days // width + 1)
@@ -80,19 +85,23 @@ def interval_join(
     )
     on = [key, BIN]
     if hot_rows > 0:
-        ev, iv = _salt_hot_groups(ev, iv, key, int(hot_rows))
-        on.append(SALT)
+        iv, ev = _split_hot_groups(iv, ev, [key, BIN], int(hot_rows), INTERVAL_SALT)
+        on.append(INTERVAL_SALT)
+        if not events.isStreaming:
+            ev, iv = _split_hot_groups(ev, iv, on, int(hot_rows), EVENT_SALT)
+            on.append(EVENT_SALT)
     joined = ev.join(iv, on=on, how="inner")
     return joined.filter(
         (F.col(start) <= F.col(point)) & (F.col(point) <= F.col(end))
-    ).drop(BIN, SALT)
+    ).drop(BIN, INTERVAL_SALT, EVENT_SALT)
 
 
-def _salt_hot_groups(
-    ev: DataFrame, iv: DataFrame, key: str, hot_rows: int
+def _split_hot_groups(
+    many: DataFrame, few: DataFrame, on: list[str], hot_rows: int, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Events and intervals with a salt column: 0 everywhere except in hot
-    (key, bin) groups, whose events get one of several salts by a hash of
-    the whole row and whose intervals are copied to each of them."""
-    hot = hot_key_salts(ev, [key, BIN], hot_rows)
-    return with_salt(ev, hot, [key, BIN], ev.columns), replicated(iv, hot, [key, BIN])
+    """Both sides with a column ``salt``: 0 everywhere except in groups with over
+    ``hot_rows`` rows of ``many``. Those rows get one of several salts by a hash of
+    the whole row, and the rows of ``few`` are copied to each of them."""
+    hot = hot_key_salts(many, on, hot_rows)
+    spread = with_salt(many, hot, on, many.columns)
+    return spread.withColumnRenamed(SALT, salt), replicated(few, hot, on).withColumnRenamed(SALT, salt)

@@ -17,6 +17,7 @@ from pretrial_analytics.config import RunConfig
 from pretrial_analytics.operators import blocks_of_day, blocks_of_span, interval_join
 
 _LAST = 2**31 - 1  # sorts after every real value of an int sort key
+_CASE_RANGE = 1 << 16  # case ids that one window of next_pending_charge spans
 
 
 def pairing_arrests(violent_rows: DataFrame, eligible: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def arrest_case_pairs(arrests: DataFrame, spans: DataFrame, config: RunConfig) -
     person's cases ride along for ``next_pending_charge``. A person id
     shared by many rows pairs them all; the time bins of the interval join
     keep such a key from landing in one task, and a bin still holding more
-    than ``hot_key_rows`` arrests is split over salted tasks.
+    than ``hot_key_rows`` arrests or cases is split over salted tasks.
     """
     case_side = spans.select(
         "case_id",
@@ -177,14 +178,31 @@ def arrest_facts(arrests: DataFrame, spans: DataFrame, catalog: DataFrame, confi
 def next_pending_charge(pairs: DataFrame) -> DataFrame:
     """For each pair, the top charge of the arrest's next pending case when
     cases are ordered by class order descending, score ascending and case id
-    (NULLs last); NULL for the last case."""
-    w = Window.partitionBy("arrest_id").orderBy(
-        F.col("class_order").desc_nulls_last(),
-        F.col("score").asc_nulls_last(),
-        F.col("case_id").asc(),
+    (NULLs last); NULL for the last case.
+
+    An arrest's cases are cut into pieces of one class order, one score and a range of
+    case ids. The next case is mostly in the same piece; for the last of a piece it is the
+    first of the next piece. So the cases of one arrest are never sorted in one task, only
+    its pieces are.
+    """
+    piece = ["arrest_id", "by_class", "by_score", "id_range"]
+    cut = pairs.select(
+        "arrest_id",
+        "case_id",
+        "top_mod_id",
+        F.coalesce(-F.col("class_order"), F.lit(_LAST)).alias("by_class"),
+        F.coalesce(F.col("score"), F.lit(_LAST)).alias("by_score"),
+        F.floor(F.col("case_id") / F.lit(_CASE_RANGE)).alias("id_range"),
     )
-    return pairs.select(
-        "arrest_id", "case_id", F.lead("top_mod_id", 1).over(w).alias("next_mod_id")
+    firsts = cut.groupBy(*piece).agg(F.min_by("top_mod_id", "case_id").alias("first_mod_id"))
+    pieces = Window.partitionBy("arrest_id").orderBy(*piece[1:])
+    following = firsts.select(*piece, F.lead("first_mod_id").over(pieces).alias("following_mod_id"))
+    within = Window.partitionBy(*piece).orderBy("case_id")
+    is_last = F.lead("case_id").over(within).isNull()
+    return (
+        cut.withColumns({"next_mod_id": F.lead("top_mod_id").over(within), "is_last": is_last})
+        .join(following, on=piece, how="inner")
+        .select("arrest_id", "case_id", F.when(F.col("is_last"), F.col("following_mod_id")).otherwise(F.col("next_mod_id")).alias("next_mod_id"))
     )
 
 

@@ -25,9 +25,14 @@ def reference_names() -> list[str]:
     )
 
 
+def shared_views() -> str:
+    """The common views, to be followed by a statement that reads them."""
+    return (_SQL / f"{_SHARED}.sql").read_text().rstrip()
+
+
 def reference_sql(name: str) -> str:
     """The complete reference statement of query ``name``."""
-    shared = (_SQL / f"{_SHARED}.sql").read_text().rstrip()
+    shared = shared_views()
     own = (_SQL / f"{name}.sql").read_text().strip()
     joiner = "\n" if own.upper().startswith("SELECT") else ",\n"
     return f"{shared}{joiner}{own}\n"

@@ -24,6 +24,9 @@ from pretrial_analytics.operators import (
     salted_semi_join,
     top_n_with_ties,
 )
+from pretrial_analytics.operators.intervals import _split_hot_groups
+from pretrial_analytics.plans import liberty
+from pretrial_analytics.plans.liberty import next_pending_charge
 
 ORIGIN, UNTIL = date(2018, 1, 1), date(2021, 8, 1)
 
@@ -80,10 +83,8 @@ def test_hot_groups_are_spread_over_salts(spark):
     iv = spark.createDataFrame([(1, "hot", date(2019, 1, 1), date(2019, 6, 1))], "iid int, k string, s date, e date")
     plan = interval_join(ev, iv, "k", "d", "s", "e", ORIGIN, UNTIL, 30, 10)
     assert plan.count() == 200
-    salted_ev, _ = intervals._salt_hot_groups(
-        ev.withColumn(intervals.BIN, F.lit(0)), iv.withColumn(intervals.BIN, F.lit(0)), "k", 10
-    )
-    assert salted_ev.select(intervals.SALT).distinct().count() == 20
+    salted_ev, _ = _split_hot_groups(ev, iv, ["k"], 10, intervals.EVENT_SALT)
+    assert salted_ev.select(intervals.EVENT_SALT).distinct().count() == 20
 
 
 def test_interval_join_keeps_far_future_ends_cheap(spark):
@@ -175,3 +176,24 @@ def test_only_hot_keys_are_copied(spark):
     assert sorted((r["k"], r[joins.SALT]) for r in copies.collect()) == [
         *(("hot", salt) for salt in range(9)), ("k95", 0)
     ]
+
+
+def test_groups_with_many_intervals_are_split_too(spark):
+    day = date(2019, 3, 1)
+    events = spark.createDataFrame([("p", k, day) for k in range(3)], "person_id string, event int, point date")
+    cases = spark.createDataFrame([("p", k, day, day) for k in range(700)], "person_id string, case_id int, start date, end date")
+    spread, copies = _split_hot_groups(cases, events, ["person_id"], 50, "salt")
+    sizes = [r["count"] for r in spread.groupBy("salt").count().collect()]
+    assert len(sizes) == 14 and max(sizes) < 100 and copies.count() == 3 * 14
+    met = interval_join(events, cases, "person_id", "point", "start", "end", day, day, 7, hot_rows=2)
+    assert met.select("event", "case_id").distinct().count() == met.count() == 2100
+
+
+def test_next_charge_crosses_the_pieces_of_an_arrest(spark, monkeypatch):
+    monkeypatch.setattr(liberty, "_CASE_RANGE", 3)
+    rows = [(f"a{k % 2}", k, 100 + k, [None, 1, 2][k % 3], [None, 5, 7, 7][k // 2 % 4]) for k in range(60)]
+    pairs = spark.createDataFrame(rows, "arrest_id string, case_id long, top_mod_id long, class_order int, score int")
+    last = 10**9
+    order = sorted(rows, key=lambda r: (r[0], last if r[3] is None else -r[3], last if r[4] is None else r[4], r[1]))
+    want = {(r[0], r[1], n[2] if n and n[0] == r[0] else None) for r, n in zip(order, [*order[1:], None], strict=True)}
+    assert {tuple(r) for r in next_pending_charge(pairs).collect()} == want
