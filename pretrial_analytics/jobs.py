@@ -27,6 +27,7 @@ from pretrial_analytics.plans import catalog as K
 from pretrial_analytics.plans import cohort as R
 from pretrial_analytics.plans import liberty as L
 from pretrial_analytics.plans import outcomes as O
+from pretrial_analytics.plans import patterns as N
 from pretrial_analytics.plans import reports as P
 from pretrial_analytics.plans import trends as T
 from pretrial_analytics.schemas import LIBERTY_CASES_COLUMNS, VIOLENT_ARRESTS_COLUMNS
@@ -479,6 +480,17 @@ def summary_with_ranges(spark: SparkSession, source_dir: str, config: RunConfig
     return T.summary_with_ranges(run.violent_arrests, run.config)
 
 
+def arrested_together(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """Groups of persons arrested together, and how many of them had a case pending."""
+    run = _run(spark, source_dir, config)
+    return N.arrested_together(run.eligible, run.case_spans)
+
+
+def charge_sequences(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """Orders in which violent charges frequently follow each other across a person's arrests."""
+    return N.charge_sequences(_tables(spark, source_dir, config).violent_arrests)
+
+
 def borough_flow(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """At-liberty arrests by the boroughs of the pending case and of the new arrest."""
     return O.borough_flow(

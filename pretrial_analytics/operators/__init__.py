@@ -1,6 +1,7 @@
-"""Reusable DataFrame operators: interval join, calendar blocks, skew-safe joins and tabulation."""
+"""Reusable DataFrame operators: interval join, calendar blocks, skew-safe joins, components, rates and tabulation."""
 
 from pretrial_analytics.operators.blocks import blocks_of_day, blocks_of_span
+from pretrial_analytics.operators.components import connected_components
 from pretrial_analytics.operators.intervals import interval_join
 from pretrial_analytics.operators.joins import (
     hot_key_salts,
@@ -24,6 +25,7 @@ __all__ = [
     "average_rank",
     "blocks_of_day",
     "blocks_of_span",
+    "connected_components",
     "distinct_histogram",
     "entity_means",
     "hot_key_salts",
