@@ -2,6 +2,7 @@
 
 from pretrial_analytics.operators.blocks import blocks_of_day, blocks_of_span
 from pretrial_analytics.operators.components import connected_components
+from pretrial_analytics.operators.differences import table_differences
 from pretrial_analytics.operators.intervals import interval_join
 from pretrial_analytics.operators.joins import (
     hot_key_salts,
@@ -36,5 +37,6 @@ __all__ = [
     "salted_semi_join",
     "group_total",
     "sort_rows",
+    "table_differences",
     "top_n_with_ties",
 ]

@@ -13,7 +13,9 @@ from pretrial_analytics import jobs
 from pretrial_analytics.plans.reference_sql import reference_names, reference_sql
 from tests.reference import ORDERED, duckdb_over, normalized
 
-ALL = reference_names()
+# Rare events, which only the largest tables hold.
+RARE = ["arrested_together"]
+ALL = [name for name in reference_names() if name not in RARE]
 DIRTY = ["violent_arrests", "liberty_cases", "repeat_detail", "duplicate_arrest_groups",
          "other_case_convictions", "next_pending_charge", "profile_at_liberty", "rearrest_by_category"]
 LARGER = ["citywide_summary", "borough_summaries_all", "top_pending_charges", "repeat_detail",
@@ -43,3 +45,8 @@ def test_dirty_tables(spark, data_dir, name):
 @pytest.mark.parametrize("name", LARGER)
 def test_larger_scale(spark, data_dir, name):
     _compare(spark, f"{data_dir}/sf0.01", name)
+
+
+@pytest.mark.parametrize("name", RARE)
+def test_largest_scale(spark, data_dir, name):
+    _compare(spark, f"{data_dir}/sf0.1", name)
