@@ -154,6 +154,14 @@ def repeated_ranges(column: pa.Array, doc_ids: np.ndarray, begins: np.ndarray, l
     return found, start, begins[found] + repeated[last] - firsts[found] + length
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """Ids and texts; the two joins that need them share one shuffle of these.
+
+    The new names make Spark plan both alike, so that it finds the shuffle to be the same.
+    """
+    return docs.selectExpr("cast(doc_id as long) id", "cast(text as string) whole_text").where("id is not null")
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Byte ranges (doc_id, start, end) that strings of ``length`` bytes found elsewhere cover.
 
@@ -169,18 +177,19 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["anchor", "around", "doc_id", "start", "end"])
 
     every = texts.mapInArrow(anchored, "anchor long, around long, doc_id long, start int, end int")
-    again = every.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Counts are stored before they are joined: Spark splits a hot key only if both sides come from shuffles.
+    again = stored(every.groupBy("anchor").count().where("count > 1").select("anchor"))
     every = stored(every.join(again, "anchor"))
     kinds = every.groupBy("anchor", "around").agg(F.count("*").alias("times"), F.min("doc_id").alias("first_doc"))
     different = kinds.groupBy("anchor").agg(F.count("*").alias("different"))
-    kinds = kinds.join(different, "anchor").where("times > 1 or different > 1")
+    kinds = stored(kinds.join(different, "anchor").where("times > 1 or different > 1"))
     every = stored(every.join(kinds, ["anchor", "around"]).drop("around"))
     whole = every.where("times > 1").select("doc_id", "start", "end")
 
     # One of each kind meets the others of its anchor.
     one_each = every.where("different > 1 and (times = 1 or doc_id = first_doc)")
-    around = one_each.join(texts, "doc_id").select(
-        "anchor", "doc_id", "start", "different", F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("end") - F.col("start")).alias("bytes")
+    around = one_each.join(_identified(docs), F.col("doc_id") == F.col("id")).select(
+        "anchor", "doc_id", "start", "different", F.substring(F.col("whole_text").cast("binary"), F.col("start") + 1, F.col("end") - F.col("start")).alias("bytes")
     )
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,8 +221,9 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     count as empty. Rows without a doc_id are left whole and compared with nothing;
     rows that share a doc_id lose the ranges found in any of them.
     """
-    spans = repeated_spans(docs, length).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    texts = docs.selectExpr("cast(doc_id as long) doc_id", "coalesce(cast(text as string), '') text")
+    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    texts = _identified(docs).join(spans, F.col("id") == F.col("doc_id"), "left").select(F.col("id").alias("doc_id"), F.col("whole_text").alias("text"), "spans")
+    unnamed = docs.where("doc_id is null").selectExpr("cast(null as long) doc_id", "cast(text as string) text", "cast(null as array<struct<start:int,end:int>>) spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,4 +247,4 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 columns = [part["doc_id"], pa.array(np.diff(offsets)), pa.array(np.diff(removed)), pa.array(np.diff(runs)), pa.array(kept, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(spans, "doc_id", "left").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return texts.unionByName(unnamed).mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
