@@ -6,7 +6,9 @@ into pieces, and the Karmarkar-Karp method deals the pieces to a number of
 windows: every piece starts as a partial partition with one filled window, and
 the two partial partitions with the largest imbalance are merged again and
 again, fullest window onto emptiest, until one is left. If its fullest window
-exceeds the capacity, the block gets more windows.
+exceeds the capacity, the block gets more windows. Tiny pieces are dealt together, and
+a very long document fills windows of its own first, so that neither makes the partial
+partitions many or large.
 """
 
 from __future__ import annotations
@@ -28,6 +30,10 @@ CAPACITY = 4096
 PIECE_TOKENS = 1024
 #: Tokens that are packed together; a longer document makes a block of its own.
 BLOCK_TOKENS = 1_000_000
+#: Neighbouring pieces shorter than this are dealt as one, up to about this length.
+SMALL_TOKENS = 64
+#: A document fills whole windows by itself beyond this many.
+OWN_WINDOWS = 64
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -90,11 +96,25 @@ def cut_pieces(lengths: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarra
     return doc, start, (k + 1) * lengths[doc] // pieces[doc] - start
 
 
+def dealt_together(lengths: np.ndarray) -> np.ndarray:
+    """A number for each piece; small neighbours share one, all others have their own."""
+    small = lengths < SMALL_TOKENS
+    reached = np.cumsum(np.where(small, lengths, SMALL_TOKENS)) // SMALL_TOKENS
+    return np.unique(2 * reached + small, return_inverse=True)[1]
+
+
 def _packed(doc_ids: list, lengths: list[np.ndarray], ids: list[np.ndarray], first: int, capacity: int, longest: int) -> tuple[pa.RecordBatch, int]:
     """The pieces of one block, whose windows are numbered from ``first`` on."""
     tokens, every = np.concatenate(lengths), np.concatenate(ids).astype("<u4")
-    doc, start, length = cut_pieces(tokens, longest)
-    window = pack(length, capacity)
+    alone = np.maximum(tokens // capacity - OWN_WINDOWS, 0)  # windows that a document fills by itself
+    doc, start, length = cut_pieces(tokens - alone * capacity, longest)
+    item = dealt_together(length)
+    window = pack(np.bincount(item, length).astype(np.int64), capacity)[item]
+    own = np.repeat(np.arange(len(tokens)), alone)
+    own_start = (np.arange(len(own)) - np.repeat(np.cumsum(alone) - alone, alone)) * capacity
+    start = np.concatenate([start + (alone * capacity)[doc], own_start])
+    doc, length = np.concatenate([doc, own]), np.concatenate([length, np.full(len(own), capacity)])
+    window = np.concatenate([window, window.max() + 1 + np.arange(len(own))])
     order = np.argsort(window, kind="stable")
     offset = np.empty(len(doc), np.int64)
     run = np.cumsum(length[order]) - length[order]
