@@ -29,6 +29,7 @@ from pretrial_analytics.plans import liberty as L
 from pretrial_analytics.plans import outcomes as O
 from pretrial_analytics.plans import patterns as N
 from pretrial_analytics.plans import reports as P
+from pretrial_analytics.plans import sharing as S
 from pretrial_analytics.plans import trends as T
 from pretrial_analytics.schemas import LIBERTY_CASES_COLUMNS, VIOLENT_ARRESTS_COLUMNS
 from pretrial_analytics.sources import Sources, read_source, table_root, write_report
@@ -491,6 +492,11 @@ def charge_sequences(spark: SparkSession, source_dir: str, config: RunConfig | N
     return N.charge_sequences(_tables(spark, source_dir, config).violent_arrests)
 
 
+def shareable_cases(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """Released cases and their re-arrests in groups of at least ten persons, with ranges of values."""
+    return S.shareable_cases(_tables(spark, source_dir, config).liberty_cases)
+
+
 def borough_flow(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
     """At-liberty arrests by the boroughs of the pending case and of the new arrest."""
     return O.borough_flow(
