@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from pretrial_analytics import Analysis
+from pretrial_analytics.plans import audits as Q
+from pretrial_analytics.plans import outcomes as O
 from pretrial_analytics.plans import reports as P
 from tests.golden import golden_sources
 
@@ -137,3 +141,37 @@ def test_arraignment_day_counts_only_for_pending_category(run):
     assert pairs[("a03", 2)] == 0
     assert pairs[("a03", 1)] == 1
     assert ("a07", 3) in pairs and pairs[("a07", 3)] == 0
+
+
+def test_first_arrests_after_release(run):
+    cases = O.pending_cases(run.liberty_cases, run.config)
+    rows = sorted(map(tuple, O.rearrest_curve(cases).collect()))
+    # Case 1 has its first arrest after 22 days, while case 3 is still pending; case 2 after 92.
+    assert rows == [("Bail", 92, 1, 1, 1.0), ("ROR", 22, 2, 1, 0.5)]
+    groups = O.rearrest_by_charge_group(cases, run.violent_arrests, run.sources.case_summary, run.sources.charge_catalog)
+    assert [tuple(r) for r in groups.collect()] == [(None, "Felony", 3, 2, "66.67%", 5)]
+
+
+def test_days_at_liberty_per_month(run):
+    months = {r.month: tuple(r)[1:] for r in O.monthly_liberty_rate(O.pending_cases(run.liberty_cases, run.config), run.violent_arrests, run.config).collect()}
+    assert len(months) == 44 and months[date(2018, 1, 1)] == (0, 0, 0, None)
+    assert months[date(2019, 2, 1)] == (1, 28, 1, 100_000 / 28)
+    assert months[date(2019, 7, 1)] == (1, 31, 0, 0.0)  # two cases of one person
+    assert months[date(2020, 2, 1)] == (2, 29 + 28, 0, 0.0)  # p2's time begins after the arraignment day
+    assert months[date(2021, 8, 1)] == (1, 1, 0, 0.0)
+
+
+def test_boroughs_of_both_arrests(run, spark):
+    started = spark.createDataFrame([(1, "m "), (2, None)], "case_id long, arrest_borough string")
+    rows = {tuple(r) for r in O.borough_flow(run.violent_arrests, started).collect()}
+    assert rows == {("M", "M", 1, "100.00%"), (None, "M", 2, "66.67%"), (None, "K", 1, "33.33%")}
+
+
+def test_arrests_left_after_each_rule(run):
+    funnel = Q.arrest_funnel(run.sources.arrest_feed, run.sources.arrest_current, run.violent_rows, run.violent_arrests, run.config)
+    assert [r.arrests for r in funnel.orderBy("stage").collect()] == [12, 12, 11, 11, 10, 9, 8, 7, 4]
+
+
+def test_code_without_a_catalog_variant(run):
+    found = Q.unmatched_charge_codes(run.feed_keys, run.charge_slots(), run.sources.charge_catalog, run.sources.charge_modifiers)
+    assert [tuple(r) for r in found.collect()] == [("PL 1553001", 0, 0, 0, 0, "PL 155.30(1)", 0, 1)]
