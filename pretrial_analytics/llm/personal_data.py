@@ -17,6 +17,7 @@ program that fits the two models.
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -50,6 +51,8 @@ PATTERNS = {
 _BYTE_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])){3}$"
 
 SPAN = "struct<start:int,end:int,value:string,before:string>"
+#: Arrays are built and texts cut in blocks of so many spans.
+BLOCK = 256
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -57,23 +60,73 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _blocks(items: Column) -> Column:
+    """``items``, which must be computed already, in pieces of ``BLOCK``, in order; the last may be empty."""
+    return F.transform(F.sequence(F.lit(0), F.floor(F.size(items) / BLOCK).cast("int")), lambda k: F.slice(items, k * BLOCK + 1, BLOCK))
+
+
+def _running(items: Column, number: Callable[[Column], Column], combine: Callable[[Column, Column], Column]) -> Column:
+    """Each item's ``number`` (none negative) combined with all before it, by a sum or a maximum.
+
+    ``items`` must be computed already, as every block reads them. Arrays grow by being
+    copied, so blocks are combined by themselves first, then carry on from each other.
+    """
+
+    def last(items: Column) -> Column:
+        return F.coalesce(F.get(items, F.size(items) - 1), F.lit(0))
+
+    def grown(own: Column, number: Callable[[Column], Column]) -> Column:
+        return F.aggregate(own, F.array().cast("array<int>"), lambda done, x: F.concat(done, F.array(combine(last(done), number(x)))))
+
+    def carried(blocks: Column) -> Column:
+        before = F.slice(F.concat(F.array(F.lit(0)), grown(blocks, last)), 1, F.size(blocks))
+        return F.flatten(F.zip_with(blocks, before, lambda block, start: F.transform(block, lambda x: combine(start, x))))
+
+    return F.when(F.size(items) <= BLOCK, grown(items, number)).otherwise(_let(F.transform(_blocks(items), lambda block: grown(block, number)), carried))
+
+
 def pattern_spans(text: Column, pattern: str) -> Column:
     """All matches of ``pattern``: start and end in characters, the match, and up to 16 characters before."""
 
     def located(found: Column) -> Column:
-        gaps = F.split(text, pattern, -1)
-        pairs = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
+        gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
+        return _let(F.zip_with(found, gaps, lambda value, gap: F.struct(value.alias("value"), gap.alias("gap"))), placed)
+
+    def placed(pairs: Column) -> Column:
+        ends = _running(pairs, lambda p: F.length(p["gap"]) + F.length(p["value"]), operator.add)
+
+        def span(pair: Column, end: Column) -> Column:
+            start, before = end - F.length(pair["value"]), F.substring(pair["gap"], -16, 16)
+            return F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), before.alias("before")).cast(SPAN)
+
+        return F.zip_with(pairs, ends, span)
+
+    return _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) > 0, located(found)).otherwise(F.array().cast(f"array<{SPAN}>")))
+
+
+def apart_from(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``others``; ``spans`` are in order and apart from each other.
+
+    A span is apart if as many of the others end by its start as begin before its end.
+    All starts and ends are sorted once, so that both counts are running sums.
+    """
+    other_end, start, end, other_start = range(4)  # the order of those at one place
+
+    def marks(items: Column, place: str, kind: int) -> Column:
+        return F.transform(items, lambda s: F.struct(s[place].alias("at"), F.lit(kind).alias("kind")))
 
-        def add(state: Column, pair: Column) -> Column:
-            start = state["at"] + F.length(pair["gap"])
-            end = start + F.length(pair["value"])
-            span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), F.substring(pair["gap"], -16, 16).alias("before"))
-            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span.cast(SPAN))).alias("spans"))
+    def counts(sorted_marks: Column, counted: int, wanted: int) -> Column:
+        sums = _running(sorted_marks, lambda m: (m["kind"] == counted).cast("int"), operator.add)
+        both = F.zip_with(sorted_marks, sums, lambda m, n: F.struct(m["kind"].alias("kind"), n.alias("n")))
+        return F.transform(F.filter(both, lambda b: b["kind"] == wanted), lambda b: b["n"])
 
-        empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-        return F.when(F.size(found) > 0, F.aggregate(pairs, empty, add, lambda state: state["spans"])).otherwise(F.array().cast(f"array<{SPAN}>"))
+    def kept(sorted_marks: Column) -> Column:
+        is_apart = F.zip_with(counts(sorted_marks, other_end, start), counts(sorted_marks, other_start, end), lambda ended, begun: ended == begun)
+        both = F.zip_with(spans, is_apart, lambda s, a: F.struct(s.alias("span"), a.alias("apart")))
+        return F.transform(F.filter(both, lambda b: b["apart"]), lambda b: b["span"])
 
-    return _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)
+    all_marks = F.concat(marks(others, "end", other_end), marks(spans, "start", start), marks(spans, "end", end), marks(others, "start", other_start))
+    return F.when((F.size(spans) == 0) | (F.size(others) == 0), spans).otherwise(_let(F.sort_array(all_marks), kept))
 
 
 def _named(spans: Column, kind: str) -> Column:
@@ -187,20 +240,24 @@ def train_classifier(docs: DataFrame, rounds: int = 300) -> list[float]:
     return weights
 
 
-def all_spans(text: Column, weights: list[float]) -> Column:
-    """The fixed spans, then the accounts beside them: those named as such, and those that the classifier finds."""
+def account_spans(text: Column, fixed: Column, weights: list[float]) -> Column:
+    """The accounts beside the ``fixed`` spans: those named as such, and those that the classifier finds."""
+
+    def accepted(span: Column) -> Column:
+        features = form(span)
+        score = sum((F.when(features[k], w).otherwise(0.0) for k, w in enumerate(weights[:-1])), F.lit(weights[-1]))
+        return F.when(named(span) & ~F.contains(span["value"], F.lit("://")), ~span["value"].rlike(_CALL)).otherwise(score > 0)
 
-    def add_accounts(fixed: Column) -> Column:
-        def accepted(span: Column) -> Column:
-            features = form(span)
-            score = sum((F.when(features[k], w).otherwise(0.0) for k, w in enumerate(weights[:-1])), F.lit(weights[-1]))
-            personal = F.when(named(span) & ~F.contains(span["value"], F.lit("://")), ~span["value"].rlike(_CALL)).otherwise(score > 0)
-            return personal & ~F.exists(fixed, lambda f: (f["start"] < span["end"]) & (span["start"] < f["end"]))
+    return _let(_named(F.filter(candidates(text), accepted), ACCOUNT), lambda spans: apart_from(spans, fixed))
 
-        found = F.filter(candidates(text), accepted)
-        return F.concat(fixed, _named(found, ACCOUNT))
 
-    return _let(fixed_spans(text), add_accounts)
+def with_spans(docs: DataFrame, name: str, weights: list[float]) -> DataFrame:
+    """``docs`` with all spans of ``text`` as column ``name``, the fixed ones first.
+
+    The columns are made one after the other, as a single nested expression would be too deep to resolve.
+    """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return docs.withColumn(name, fixed_spans(text)).withColumn(name, F.concat(name, account_spans(text, F.col(name), weights)))
 
 
 def find_personal_data(docs: DataFrame, weights: list[float] | None = None) -> DataFrame:
@@ -211,8 +268,31 @@ def find_personal_data(docs: DataFrame, weights: list[float] | None = None) -> D
     columns are ignored. Without ``weights``, the classifier is trained on ``docs``.
     """
     weights = weights or train_classifier(docs)
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long"), all_spans(text, weights).alias("spans"))
+    return with_spans(docs.select(F.col("doc_id").cast("long"), "text"), "spans", weights).drop("text")
+
+
+def replace_spans(text: Column, spans: Column) -> Column:
+    """``text`` with each of ``spans`` replaced by its kind in brackets; overlapping ones become one, named for the first."""
+
+    def replaced(spans: Column) -> Column:
+        # Each span that begins after all before it have ended closes a gap, which stays.
+        ends = F.concat(F.array(F.lit(0)), _running(spans, lambda s: s["end"], F.greatest))
+        gaps = F.zip_with(spans, F.slice(ends, 1, F.size(spans)), lambda s, end: F.struct(end.alias("from"), s["start"].alias("to"), s["kind"].alias("kind")))
+        parts = F.flatten(_let(F.filter(gaps, lambda g: g["to"] >= g["from"]), lambda apart: F.transform(_blocks(apart), block_parts)))
+        return F.concat(F.array_join(parts, ""), F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(text)))
+
+    def block_parts(gaps: Column) -> Column:
+        # Finding a place in a text takes time in proportion to it, so a block's gaps are cut from the block's own part.
+        first = F.get(gaps, F.lit(0))["from"]
+        part = F.substring(text, first + 1, F.get(gaps, F.size(gaps) - 1)["to"] - first)
+
+        def kept(own: Column) -> Column:
+            return F.transform(gaps, lambda g: F.concat(F.substring(own, g["from"] - first + 1, g["to"] - g["from"]), F.lit("["), g["kind"], F.lit("]")))
+
+        return _let(part, kept)
+
+    in_order = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    return F.when(F.size(spans) > 0, _let(in_order, replaced)).otherwise(text)
 
 
 def mask_personal_data(docs: DataFrame, weights: list[float] | None = None) -> DataFrame:
@@ -221,18 +301,5 @@ def mask_personal_data(docs: DataFrame, weights: list[float] | None = None) -> D
     Overlapping spans become one, named for the first. All rows and other columns stay.
     """
     weights = weights or train_classifier(docs)
-    text = F.col("text")
-
-    def masked(spans: Column) -> Column:
-        def add(state: Column, span: Column) -> Column:
-            gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-            more = F.struct(span["end"].alias("at"), F.concat(state["parts"], F.array(gap, F.concat(F.lit("["), span["kind"], F.lit("]")))).alias("parts"))
-            over = F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["parts"].alias("parts"))
-            return F.when(span["start"] >= state["at"], more).otherwise(over)
-
-        empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-        in_order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-        join = F.aggregate(in_order, empty, add, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-        return F.when(F.size(spans) > 0, join).otherwise(text)
-
-    return docs.withColumn("text", _let(all_spans(F.coalesce(text, F.lit("")), weights), masked))
+    spans = max(docs.columns, key=len) + "_spans"  # longer than any name in use
+    return with_spans(docs, spans, weights).withColumn("text", replace_spans(F.col("text"), F.col(spans))).drop(spans)

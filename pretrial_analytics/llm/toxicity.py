@@ -22,8 +22,9 @@ LENGTHS = (3, 4, 5)
 TABLE_BITS = 20
 #: The model is fitted on at most this many labelled texts, picked by a hash of their id.
 SAMPLE_TEXTS = 4000
-#: N-grams with a weight, those that tell most.
+#: N-grams with a weight, those that tell most, of those in at least so many labelled texts.
 FEATURES = 4096
+LEAST_TEXTS = 5
 
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
@@ -65,8 +66,11 @@ def distinct_ngrams(column: pa.Array, wanted: np.ndarray | None = None) -> tuple
     return both >> TABLE_BITS, both & ((1 << TABLE_BITS) - 1)
 
 
-def fit(texts: pa.Table, penalty: float = 1.0, rounds: int = 150) -> ToxicityModel:
-    """Fit a model to a table of text and toxic (0 or 1); without both classes it is constant."""
+def fit(texts: pa.Table, features: int = FEATURES, least_texts: int = LEAST_TEXTS, penalty: float = 1.0, rounds: int = 150) -> ToxicityModel:
+    """Fit a model to a table of text and toxic (0 or 1); without both classes it is constant.
+
+    At most ``features`` n-grams get a weight, and none that fewer than ``least_texts`` texts hold.
+    """
     toxic = texts["toxic"].to_numpy() == 1
     size = 1 << TABLE_BITS
     prior = (toxic.sum() + 0.5) / (len(toxic) + 1)
@@ -83,15 +87,16 @@ def fit(texts: pa.Table, penalty: float = 1.0, rounds: int = 150) -> ToxicityMod
     # Rates among toxic and other texts; half a text is added to each.
     rates = [(seen[k] + 0.5) / ((toxic == bool(k)).sum() + 1) for k in (0, 1)]
     ratio = np.log(rates[1] / rates[0])
-    told = np.abs(ratio) * np.sqrt(seen.sum(axis=0) * (seen.sum(axis=0) >= 5))
-    chosen = np.argsort(-told, kind="stable")[:FEATURES]
+    told = np.abs(ratio) * np.sqrt(seen.sum(axis=0) * (seen.sum(axis=0) >= least_texts))
+    chosen = np.argsort(-told, kind="stable")[:features]
+    chosen = chosen[told[chosen] > 0]
     place = np.full(size, -1)
     place[chosen] = np.arange(len(chosen))
     rows, columns, before = [], [], 0
     for part in parts:
         text, gram = distinct_ngrams(part["text"], place >= 0)
         rows.append((text + before).astype(np.int32))
-        columns.append(place[gram].astype(np.int16))
+        columns.append(place[gram].astype(np.min_scalar_type(features)))
         before += len(part)
     row, column = np.concatenate(rows), np.concatenate(columns)
     del rows, columns
@@ -111,16 +116,18 @@ def fit(texts: pa.Table, penalty: float = 1.0, rounds: int = 150) -> ToxicityMod
     return ToxicityModel(weights, float(weight[-1]))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS, features: int = FEATURES, least_texts: int = LEAST_TEXTS) -> ToxicityModel:
     """Fit a model to the labelled texts of ``docs``, at most ``sample_texts`` of them.
 
     ``labels`` has doc_id and toxic; rows where either is null are left out. Only the
-    bounded sample of whole texts is sent to where the model is fitted.
+    bounded sample of whole texts is sent to where the model is fitted. ``features`` and
+    ``least_texts`` bound the n-grams that get a weight, as in ``fit``.
     """
     known = labels.selectExpr("cast(doc_id as long) labelled_id", "cast(toxic as int) toxic").dropna().dropDuplicates(["labelled_id"])
     sample = known.orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(sample_texts)
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
-    return fit(texts.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id")).orderBy("doc_id").select("text", "toxic").toArrow())
+    chosen = texts.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id")).orderBy("doc_id").select("text", "toxic")
+    return fit(chosen.toArrow(), features, least_texts)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
