@@ -25,11 +25,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the lowest id of each group of near-duplicates.
 
-    Of rows that share a doc_id, one stays. Rows without one belong to no group and stay.
+    Of rows that share a doc_id, the one whose text has the lowest hash stays. Rows without
+    a doc_id belong to no group and stay.
     """
     groups = simhash.near_duplicates(docs)
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
-    chosen = docs.join(kept, docs.doc_id == kept.kept_id, "left_semi").dropDuplicates(["doc_id"])
+    rows = docs.join(kept, docs.doc_id == kept.kept_id, "left_semi")
+    chosen = rows.groupBy("doc_id").agg(F.min_by(F.struct(*docs.columns), F.xxhash64("text")).alias("chosen_row")).select("chosen_row.*")
     return chosen.unionByName(docs.where("doc_id is null"))
 
 
