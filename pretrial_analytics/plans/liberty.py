@@ -277,7 +277,9 @@ def yearly_cases(arrests: DataFrame, cases: DataFrame, by: list[str], config: Ru
     both ends included.
 
     ``arrests`` are at-liberty rows of ``violent_arrests``. Each case interval is
-    cut into calendar years, and each part looks for an arrest in its blocks.
+    cut into calendar years, and each part looks for an arrest in its blocks. The
+    blocks are many times larger than the tables they come from, so neither side is
+    ever broadcast.
     """
     days = arrests.filter(F.col("person_id").isNotNull()).select("person_id", *by, "offense_date").distinct()
     seen = days.select("person_id", *by, F.explode(blocks_of_day(F.col("offense_date"))).alias("block")).distinct()
@@ -289,7 +291,7 @@ def yearly_cases(arrests: DataFrame, cases: DataFrame, by: list[str], config: Ru
     hits = (
         spans.withColumn("offense_year", years)
         .withColumn("block", F.explode(blocks_of_span(first, last)))
-        .join(seen, on=["person_id", "block"], how="inner")
+        .join(seen.hint("merge"), on=["person_id", "block"], how="inner")
         .select(*span, "cases", *by, "offense_year")
         .distinct()
     )

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from pretrial_analytics import RunConfig
 from pretrial_analytics.operators import blocks_of_day, blocks_of_span
 from pretrial_analytics.plans import liberty as L
+from pretrial_analytics.plans import reports as P
+from pretrial_analytics.schemas import DERIVED
 
 DAY = date(2018, 1, 1)
 ARRESTS = "arrest_id string, person_id string, offense_date date, offense_ts timestamp_ntz, borough string, has_top int, codes array<string>"
@@ -89,3 +92,15 @@ def test_a_hot_person_never_meets_in_pairs(spark):
     per_block = by_span.select("person_id", "block").distinct()
     assert by_day.join(per_block, ["person_id", "block"]).count() < 20_000
     assert by_span.join(by_day.select("person_id", "block").distinct(), ["person_id", "block"]).count() < 10 * 20_000
+
+
+@pytest.mark.parametrize("report", [P.yearly_at_liberty, P.citywide_summary, P.citywide_summary_zero_filled, P.borough_summaries_all])
+def test_yearly_reports_never_broadcast_blocks(spark, tmp_path, report):
+    """A table that is small as stored can have blocks for gigabytes, which the driver would have to hold."""
+    tables = []
+    for name in ("violent_arrests", "liberty_cases"):
+        spark.createDataFrame([], DERIVED[name]).write.parquet(f"{tmp_path}/{name}")
+        tables.append(spark.read.schema(DERIVED[name]).parquet(f"{tmp_path}/{name}"))
+    plan = report(*tables, RunConfig())._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [" in line and "block#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
