@@ -181,7 +181,8 @@ class Analysis:
 
     @cached_property
     def case_facts(self) -> DataFrame:
-        return L.case_facts(self.pairing_arrests, self.case_spans, self.config)
+        codes = self.kept_rows.select(F.col("charge_code").alias("code"))
+        return L.case_facts(self.pairing_arrests, self.case_spans, self.config, codes)
 
     # -- published tables ------------------------------------------------
     @cached_property

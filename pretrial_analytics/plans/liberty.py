@@ -17,6 +17,7 @@ from pretrial_analytics.config import RunConfig
 from pretrial_analytics.operators import blocks_of_day, blocks_of_span, interval_join
 
 _LAST = 2**31 - 1  # sorts after every real value of an int sort key
+_CODE_BITS = 64  # charge codes that one number can hold as a set
 _CASE_RANGE = 1 << 16  # case ids that one window of next_pending_charge spans
 
 
@@ -102,10 +103,15 @@ def _pending_by_day(days: DataFrame, spans: DataFrame, config: RunConfig) -> Dat
     """
     bail = (F.col("bail_amount") > F.lit(1)) | (F.col("release_status") == F.lit("Bail"))
     best = F.struct(seriousness_key(config).alias("key"), "case_id", "category", "top_mod_id")
-    by_span = _closed(spans).groupBy("person_id", "start_date", "end_date").agg(
-        F.count(F.lit(1)).alias("cases"),
-        F.coalesce(F.max(bail.cast("int")), F.lit(0)).alias("bail"),
-        F.min(best).alias("best"),
+    closed = _closed(spans)
+    by_span = (
+        closed.groupBy("person_id", "start_date", "end_date")
+        .agg(
+            F.count(F.lit(1)).alias("cases"),
+            F.coalesce(F.max(bail.cast("int")), F.lit(0)).alias("bail"),
+            F.min(best).alias("best"),
+        )
+        .join(days.select("person_id").distinct(), on="person_id", how="left_semi")
     )
     first_day = by_span.select(
         "person_id",
@@ -124,8 +130,9 @@ def _pending_by_day(days: DataFrame, spans: DataFrame, config: RunConfig) -> Dat
     combined = [F.sum("cases").alias("cases"), F.max("bail").alias("bail"), F.min("best").alias("best")]
     per_block = first_day.unionByName(later_days).groupBy("person_id", "block").agg(*combined)
     return (
-        days.withColumn("block", F.explode(blocks_of_day(F.col("offense_date"))))
-        .join(per_block, on=["person_id", "block"], how="inner")
+        days.join(closed.select("person_id").distinct(), on="person_id", how="left_semi")
+        .withColumn("block", F.explode(blocks_of_day(F.col("offense_date"))))
+        .join(per_block.hint("merge"), on=["person_id", "block"], how="inner")
         .groupBy("person_id", "offense_date")
         .agg(*combined)
     )
@@ -206,52 +213,74 @@ def next_pending_charge(pairs: DataFrame) -> DataFrame:
     )
 
 
-def case_facts(arrests: DataFrame, spans: DataFrame, config: RunConfig) -> DataFrame:
+def case_facts(arrests: DataFrame, spans: DataFrame, config: RunConfig, codes: DataFrame | None = None) -> DataFrame:
     """Per released case with violent arrests of its person after the
     arraignment day and until it closes: their number, citywide and in the
     focus borough, the day of the first, and their distinct violent codes, sorted,
     joined by `` / `` and cut to ``charge_list_max_chars``.
 
     An arrest's first code stands for the arrest in the counts, so arrests and
-    codes are reduced to person and day in one aggregate.
+    codes are reduced to person and day in one aggregate. Sets of codes are kept as
+    bits of a number, one row per 64 codes, since a person with many arrests has many
+    blocks and cases with nearly all codes. The catalog bounds the number of codes.
+    ``codes`` has every ``code`` of the arrests, where they are at hand.
     """
+    if codes is None:
+        codes = arrests.select(F.explode("codes").alias("code"))
+    names = codes.agg(F.array_sort(F.collect_set("code")).alias("names"))
+    bits = names.select(F.posexplode("names").alias("number", "code")).select(
+        "code",
+        F.floor(F.col("number") / F.lit(_CODE_BITS)).cast("int").alias("code_group"),
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.col("number") % F.lit(_CODE_BITS)).alias("bit"),
+    )
+    closed = _closed(spans)
     timed = arrests.filter(F.col("offense_ts").isNotNull() & F.col("person_id").isNotNull())
     arrest = (F.coalesce(F.col("pos"), F.lit(0)) == F.lit(0)).cast("long")
+    group = F.coalesce(F.col("code_group"), F.lit(0)).alias("code_group")
     per_day = (
         timed.select("person_id", "offense_date", "borough", F.posexplode_outer("codes").alias("pos", "code"))
-        .groupBy("person_id", "offense_date")
+        .join(F.broadcast(bits), on="code", how="left")
+        .groupBy("person_id", "offense_date", group)
         .agg(
             F.sum(arrest).alias("violent_arrests"),
             F.sum(F.when(F.col("borough") == F.lit(config.focus_borough), arrest).otherwise(F.lit(0))).alias("focus_arrests"),
-            F.collect_set("code").alias("codes"),
+            F.bit_or(F.coalesce(F.col("bit"), F.lit(0).cast("long"))).alias("bits"),
         )
         .withColumn("first_arrest", F.col("offense_date"))
+        .join(closed.select("person_id").distinct(), on="person_id", how="left_semi")
     )
-    combined = [
+    counts = [
         F.sum("violent_arrests").alias("violent_arrests"),
         F.sum("focus_arrests").alias("focus_arrests"),
-        F.array_distinct(F.flatten(F.collect_list("codes"))).alias("codes"),
         F.min("first_arrest").alias("first_arrest"),
     ]
     per_block = (
         per_day.withColumn("block", F.explode(blocks_of_day(F.col("offense_date"))))
-        .groupBy("person_id", "block")
-        .agg(*combined)
+        .groupBy("person_id", "block", "code_group")
+        .agg(*counts, F.bit_or("bits").alias("bits"))
     )
     span = ["person_id", "start_date", "end_date"]
     per_span = (
-        _closed(spans).select(*span).distinct()
+        closed.select(*span).distinct()
+        .join(timed.select("person_id").distinct(), on="person_id", how="left_semi")
         .withColumn("block", F.explode(blocks_of_span(F.date_add("start_date", 1), F.col("end_date"))))
-        .join(per_block, on=["person_id", "block"], how="inner")
+        .join(per_block.hint("merge"), on=["person_id", "block"], how="inner")
+        .groupBy(*span, "code_group")
+        .agg(*counts, F.bit_or("bits").alias("bits"))
         .groupBy(*span)
-        .agg(*combined)
+        .agg(*counts, F.array_sort(F.collect_list(F.struct("code_group", "bits"))).alias("found"))
     )
-    listed = F.array_join(F.array_sort("codes"), " / ")
-    return spans.select("case_id", *span).join(per_span, on=span, how="inner").select(
+
+    def named(found: Column) -> Column:
+        of_group = F.slice("names", found["code_group"] * F.lit(_CODE_BITS) + F.lit(1), F.lit(_CODE_BITS))
+        return F.filter(of_group, lambda _, place: F.getbit(found["bits"], place) == F.lit(1))
+
+    listed = per_span.crossJoin(F.broadcast(names)).withColumn("codes", F.flatten(F.transform("found", named)))
+    return spans.select("case_id", *span).join(listed, on=span, how="inner").select(
         "case_id",
         "violent_arrests",
         "focus_arrests",
-        F.when(F.size("codes") > 0, F.substring(listed, 1, config.charge_list_max_chars)).alias("charge_list"),
+        F.when(F.size("codes") > 0, F.substring(F.array_join("codes", " / "), 1, config.charge_list_max_chars)).alias("charge_list"),
         "first_arrest",
     )
 

@@ -104,3 +104,16 @@ def test_yearly_reports_never_broadcast_blocks(spark, tmp_path, report):
     plan = report(*tables, RunConfig())._jdf.queryExecution().sparkPlan().toString()
     joins = [line for line in plan.splitlines() if "Join [" in line and "block#" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_charge_lists_of_many_codes_stay_small_until_the_end(spark):
+    """Blocks and cases carry sets of codes as bits; as lists of texts they would outgrow the tables."""
+    arrests, cases = _hot_person(400, 20)
+    arrests = [(*a[:6], [f"PL {i * 7 % 150:03}", f"PL {i % 150:03}"]) for i, a in enumerate(arrests)]
+    cases = [(*c[:3], c[2] + timedelta(400), *c[4:]) for c in cases]
+    facts = L.case_facts(spark.createDataFrame(arrests, ARRESTS), spark.createDataFrame(cases, SPANS), RunConfig())
+    found = {r.case_id: r.charge_list for r in facts.collect()}
+    for case in cases:
+        during = {code for a in arrests if a[3] and case[2] < a[2] <= case[3] for code in a[6]}
+        assert found.get(case[0]) == (" / ".join(sorted(during)) or None)
+    assert "collect_list(codes" not in facts._jdf.queryExecution().optimizedPlan().toString()
