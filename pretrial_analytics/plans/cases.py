@@ -40,7 +40,6 @@ CASE_COLUMNS = [
     "description",
 ]
 
-
 def normalized_person_ids(case_summary: DataFrame) -> DataFrame:
     """Case person ids trimmed, with inner white space collapsed and blank as NULL."""
     return case_summary.select(
@@ -78,7 +77,8 @@ def case_core(case_summary: DataFrame, arraignments: DataFrame, catalog: DataFra
     """One row per case that has an arraignment and a known top charge.
 
     Keys are unique on every side, so the joins never add rows. ``catalog``
-    is the fixed-size charge catalog.
+    is the fixed-size charge catalog; arraignments grow with the cases and
+    are never broadcast.
     """
     cases = case_summary.select(
         "case_id",
@@ -103,7 +103,7 @@ def case_core(case_summary: DataFrame, arraignments: DataFrame, catalog: DataFra
         "description",
     )
     return (
-        cases.join(arraigned, on="arraignment_id", how="inner")
+        cases.join(arraigned.hint("merge"), on="arraignment_id", how="inner")
         .join(charges, on="top_mod_id", how="inner")
         .withColumn("category", refined_category(F.col("top_category"), F.col("is_vfo")))
         .drop("arraignment_id")
@@ -111,9 +111,12 @@ def case_core(case_summary: DataFrame, arraignments: DataFrame, catalog: DataFra
 
 
 def with_closing_dates(core: DataFrame, closing: DataFrame) -> DataFrame:
-    """One row per case and distinct closing date; NULL when none."""
+    """One row per case and distinct closing date; NULL when none.
+
+    Closing dates grow with the cases but are small as stored, so they are never broadcast.
+    """
     dates = closing.select("case_id", "dispo_date").distinct()
-    return core.join(dates, on="case_id", how="left")
+    return core.join(dates.hint("merge"), on="case_id", how="left")
 
 
 def canonical_status(status: Column, statuses: tuple[str, ...]) -> Column:
@@ -146,12 +149,13 @@ def case_spans(released: DataFrame, closing: DataFrame, config: RunConfig) -> Da
 
     A case's rows share one start, so the union of its intervals is the
     interval to the latest end; pairing arrests with it gives each
-    (arrest, case) pair once, with no de-duplication.
+    (arrest, case) pair once, with no de-duplication. The closing dates are
+    never broadcast, as in ``with_closing_dates``.
     """
     ends = closing.groupBy("case_id").agg(
         F.max(F.coalesce(F.col("dispo_date"), F.lit(config.as_of))).alias("end_date")
     )
-    return released.join(ends, on="case_id", how="left").withColumns(
+    return released.join(ends.hint("merge"), on="case_id", how="left").withColumns(
         {
             "start_date": F.col("arraign_date"),
             "end_date": F.coalesce(F.col("end_date"), F.lit(config.as_of)),

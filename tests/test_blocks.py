@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from pretrial_analytics import RunConfig
 from pretrial_analytics.operators import blocks_of_day, blocks_of_span
+from pretrial_analytics.plans import cases as C
 from pretrial_analytics.plans import liberty as L
 from pretrial_analytics.plans import reports as P
-from pretrial_analytics.schemas import DERIVED
+from pretrial_analytics.schemas import ARRAIGNMENTS, CASE_SUMMARY, CHARGE_CATALOG, DERIVED, DISPOSITIONS
 
 DAY = date(2018, 1, 1)
 ARRESTS = "arrest_id string, person_id string, offense_date date, offense_ts timestamp_ntz, borough string, has_top int, codes array<string>"
@@ -106,6 +107,27 @@ def test_yearly_reports_never_broadcast_blocks(spark, tmp_path, report):
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
+@pytest.mark.parametrize("step", ["arraignments", "closing dates", "spans"])
+def test_building_cases_never_broadcasts_records_that_grow_with_them(spark, tmp_path, step):
+    """Millions of closing dates take few megabytes as stored and hundreds in the driver."""
+
+    def stored(name, schema):
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}")
+        return spark.read.schema(schema).parquet(f"{tmp_path}/{name}")
+
+    cases, arraigned = stored("cases", CASE_SUMMARY), stored("arraignments", ARRAIGNMENTS)
+    core = C.case_core(cases, arraigned, stored("catalog", CHARGE_CATALOG))
+    closing = C.closing_dispositions(stored("dispositions", DISPOSITIONS))
+    frame, key = {
+        "arraignments": (core, "arraignment_id#"),
+        "closing dates": (C.with_closing_dates(core, closing), "case_id#"),
+        "spans": (C.case_spans(core, closing, RunConfig()), "case_id#"),
+    }[step]
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if f"Join [{key}" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_charge_lists_of_many_codes_stay_small_until_the_end(spark):
     """Blocks and cases carry sets of codes as bits; as lists of texts they would outgrow the tables."""
     arrests, cases = _hot_person(400, 20)
