@@ -142,7 +142,9 @@ class Analysis:
 
     @cached_property
     def case_spans(self) -> DataFrame:
-        return C.case_spans(self.released_core, self.closing, self.config)
+        """Pending intervals with what pairing needs of their cases, stored since every fact reads them."""
+        spans = C.case_spans(self.released_core, self.closing, self.config)
+        return self._cut(spans.select(*C.SPAN_COLUMNS))
 
     @cached_property
     def person_cases(self) -> DataFrame:
@@ -169,7 +171,7 @@ class Analysis:
     # -- arrests during cases --------------------------------------------
     @cached_property
     def pairing_arrests(self) -> DataFrame:
-        return L.pairing_arrests(self.kept_rows, self.eligible)
+        return self._cut(L.pairing_arrests(self.kept_rows, self.eligible))
 
     @cached_property
     def pairs(self) -> DataFrame:

@@ -40,6 +40,21 @@ CASE_COLUMNS = [
     "description",
 ]
 
+# What arrests are paired with: the pending interval of a case and what ranks it.
+SPAN_COLUMNS = [
+    "case_id",
+    "person_id",
+    "start_date",
+    "end_date",
+    "release_status",
+    "bail_amount",
+    "category",
+    "class_order",
+    "score",
+    "top_mod_id",
+]
+
+
 def normalized_person_ids(case_summary: DataFrame) -> DataFrame:
     """Case person ids trimmed, with inner white space collapsed and blank as NULL."""
     return case_summary.select(

@@ -142,3 +142,11 @@ def test_stored_facts_spare_reports_the_feed(spark, folder):
     for job in (jobs.rearrest_curve, jobs.rearrest_by_charge_group, jobs.adjusted_rearrest_rates):
         job(spark, folder).collect()
         assert not any("arrest_feed" in path for path in job(spark, folder).inputFiles())
+
+
+def test_what_arrests_are_paired_with_is_computed_once(spark, folder):
+    """Each table reads arrests and pending intervals several times, so both are read from stored rows."""
+    run = Analysis.load(spark, folder)
+    for frame in (run.pairing_arrests, run.case_spans):
+        plan = frame._jdf.queryExecution().optimizedPlan().toString()
+        assert "LogicalRDD" in plan and "Join" not in plan
