@@ -23,6 +23,9 @@ from pretrial_analytics.llm.textbytes import WHITE_SPACE, text_bytes
 #: Words that a Python worker remembers; beyond it the memory starts anew.
 REMEMBERED_WORDS = 1_000_000
 
+#: Words that are encoded at once; the tokenizer's results take far more memory than their ids.
+ENCODED_AT_ONCE = 4096
+
 #: Texts on which a tokenizer must give the ids of the parts between the bars.
 _PROBES = ["one| |two|,| |(|three|)", "|don't|\r\n|it's|!| |x|42|%| |été|,| |a", "a|:| |b|...|c|-|dés|?"]
 
@@ -75,19 +78,20 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.first, self.count = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int32)
-        self.columns = np.zeros((3, 1 << 18), np.uint32)  # ids, starts, ends
+        self.first, self.count = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int32)
+        self.columns = np.zeros((3 if self.offsets else 1, 1 << 18), np.uint32)  # ids; starts and ends, if asked for
         self.used = 0
 
     def _learn(self, words: list[str]) -> None:
-        encoded = self.tokenizer.encode_batch(words, add_special_tokens=False)
+        encode = self.tokenizer.encode_batch if self.offsets else self.tokenizer.encode_batch_fast  # without positions
+        encoded = encode(words, add_special_tokens=False)
         counts = np.fromiter((len(e) for e in encoded), np.int64, len(words))
         size, held = int(counts.sum()), len(self.known)
         if self.used + size > self.columns.shape[1]:
-            self.columns = np.concatenate([self.columns, np.zeros((3, self.used + size), np.uint32)], axis=1)
+            self.columns = np.concatenate([self.columns, np.zeros((len(self.columns), self.used // 2 + size), np.uint32)], axis=1)
         if held + len(words) > len(self.first):
-            self.first = np.concatenate([self.first, np.zeros(held + len(words), np.int64)])
-            self.count = np.concatenate([self.count, np.zeros(held + len(words), np.int32)])
+            self.first = np.concatenate([self.first, np.zeros(held // 2 + len(words), np.int32)])
+            self.count = np.concatenate([self.count, np.zeros(held // 2 + len(words), np.int32)])
         new = self.columns[:, self.used : self.used + size]
         new[0] = np.fromiter((i for e in encoded for i in e.ids), np.uint32, size)
         if self.offsets:
@@ -122,8 +126,9 @@ class WordEncoder:
         if len(self.known) + len(distinct) > REMEMBERED_WORDS:
             self._forget()
         known = self.known
-        if new := [w for w in dict.fromkeys(distinct) if w not in known]:
-            self._learn(new)
+        new = [w for w in dict.fromkeys(distinct) if w not in known]
+        for start in range(0, len(new), ENCODED_AT_ONCE):
+            self._learn(new[start : start + ENCODED_AT_ONCE])
         entry = np.fromiter((known[w] for w in distinct), np.int64, len(distinct))[parts.indices.to_numpy()]
         counts = self.count[entry]
         ends = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
