@@ -275,7 +275,7 @@ def case_facts(arrests: DataFrame, spans: DataFrame, config: RunConfig, codes: D
         of_group = F.slice("names", found["code_group"] * F.lit(_CODE_BITS) + F.lit(1), F.lit(_CODE_BITS))
         return F.filter(of_group, lambda _, place: F.getbit(found["bits"], place) == F.lit(1))
 
-    listed = per_span.crossJoin(F.broadcast(names)).withColumn("codes", F.flatten(F.transform("found", named)))
+    listed = per_span.withColumn("names", names.scalar()).withColumn("codes", F.flatten(F.transform("found", named)))
     return spans.select("case_id", *span).join(listed, on=span, how="inner").select(
         "case_id",
         "violent_arrests",
